@@ -38,11 +38,11 @@ def riders_of(bands=BAND_COLUMNS) -> Column:
     return total
 
 
-def typed_line_values(rows: DataFrame, file_prefix: str = "ridership_") -> DataFrame:
-    """Per-line typed values, before any line is dropped or de-duplicated."""
-    return rows.select(
-        "file_name",
-        "line_no",
+def typed_columns(file_prefix: str = "ridership_") -> list[Column]:
+    """Expressions typing one raw ridership line into record columns."""
+    return [
+        F.col("file_name"),
+        F.col("line_no"),
         year_after(F.col("file_name"), file_prefix).alias("file_year"),
         parse_service_date(clean_key("service_date")).alias("service_date"),
         lenient_int(clean_key("station_no")).alias("station_no"),
@@ -50,7 +50,12 @@ def typed_line_values(rows: DataFrame, file_prefix: str = "ridership_") -> DataF
         clean_key("direction").alias("direction"),
         *[count_to_bigint(b).alias(b) for b in BAND_COLUMNS],
         count_to_bigint("total").alias("total"),
-    )
+    ]
+
+
+def typed_line_values(rows: DataFrame, file_prefix: str = "ridership_") -> DataFrame:
+    """Per-line typed values, before any line is dropped or de-duplicated."""
+    return rows.select(*typed_columns(file_prefix))
 
 
 def dedupe_lines(values: DataFrame, columns=RECORD_COLUMNS) -> DataFrame:

@@ -20,8 +20,21 @@ def _count(c: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
 
 
+def leading_number_sql(text: str) -> str:
+    """The leading number of a text as a double, 0 when there is none."""
+    return f"coalesce(TRY_CAST(regexp_extract({text}, '{_LEADING_NUMBER}', 1) AS DOUBLE), 0)"
+
+
+LEADING_NUMBER_SQL = _LEADING_NUMBER
+
+
+def lenient_int_sql(text: str) -> str:
+    """Leading number rounded half away from zero and clamped to int; NULL stays NULL."""
+    return _lenient_int(text)
+
+
 def _lenient_int(text: str) -> str:
-    num = f"coalesce(TRY_CAST(regexp_extract({text}, '{_LEADING_NUMBER}', 1) AS DOUBLE), 0)"
+    num = leading_number_sql(text)
     return (
         f"CASE WHEN {text} IS NULL THEN NULL ELSE "
         f"CAST(least(greatest(round({num}), -2147483648), 2147483647) AS INTEGER) END"
@@ -46,9 +59,9 @@ _FILLED = " + ".join(
     + BAND_COLUMNS + ["total"]
 )
 
-# Typed values of every raw line, before lines are dropped or de-duplicated.
-TYPED_LINES_SQL = f"""
-SELECT file_name, line_no,
+# Select list typing one raw line (reads the raw columns of ridership_rows).
+TYPED_SELECT_SQL = f"""
+       file_name, line_no,
        TRY_CAST(regexp_extract(file_name, 'ridership_([0-9]{{4}})', 1) AS INTEGER) AS file_year,
        {_date(_key('service_date'))} AS service_date,
        {_lenient_int(_key('station_no'))} AS station_no,
@@ -56,9 +69,11 @@ SELECT file_name, line_no,
        {_key('direction')} AS direction,
        {_BANDS},
        {_count('total')} AS total
-FROM ridership_rows
 """
 
+# Typed values of every raw line, before lines are dropped or de-duplicated.
+TYPED_LINES_SQL = f"SELECT {TYPED_SELECT_SQL} FROM ridership_rows"
+
 # One record per distinct (file_name, line_no) with a real service date.
 CLEAN_RECORDS_SQL = f"""
 SELECT * EXCLUDE (_filled, _rn) FROM (
