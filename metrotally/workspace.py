@@ -42,6 +42,22 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions run by ``applyInPandas`` and friends are pickled by reference
+    when their module is importable on the driver; workers that do not have
+    this package installed could not load them.  Pickling the module by
+    value makes the job self-contained.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
