@@ -31,4 +31,5 @@ def parse_service_date(c) -> Column:
 
 def year_after(c, prefix: str) -> Column:
     """The four digits that follow ``prefix`` in a file name, as an int."""
-    return F.regexp_extract(_col(c), prefix + r"([0-9]{4})", 1).try_cast("int")
+    digits = F.regexp_extract(_col(c), prefix + r"([0-9]{4})", 1)
+    return F.when(digits != "", digits.cast("int"))

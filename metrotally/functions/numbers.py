@@ -3,7 +3,7 @@
 Ridership exports store counts as text with grouping commas and stray
 quotes, and station numbers as text that an integer column must accept
 without failing.  These expressions never raise under ANSI mode: every
-cast is a ``try_cast`` guarded by a pattern.
+cast only sees text that a pattern has already validated.
 """
 
 from pyspark.sql import Column
@@ -30,12 +30,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def digits_to_bigint(text: Column) -> Column:
+    """A text of ASCII digits as a bigint, NULL for anything else or an overflow.
+
+    Up to 18 digits always fit, so they take a plain cast; ``try_cast``
+    (slow when it fails) only sees the rare longer texts.
+    """
+    return (
+        F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("bigint"))
+        .when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    )
+
+
 def leading_number(c) -> Column:
     """The leading number of a text as a double; 0 when there is none, NULL for NULL."""
-    col = _col(c)
-    text = F.regexp_extract(col, LEADING_NUMBER_PATTERN, 1)
-    value = F.coalesce(text.try_cast("double"), F.lit(0.0))
-    return F.when(col.isNotNull(), value)
+    # NULL input gives a NULL match, which stays NULL through the cast.
+    text = F.regexp_extract(_col(c), LEADING_NUMBER_PATTERN, 1)
+    return F.when(text == "", F.lit(0.0)).otherwise(text.cast("double"))
 
 
 def lenient_int(c) -> Column:
@@ -45,15 +56,19 @@ def lenient_int(c) -> Column:
     0 when there is no leading number and NULL for NULL.
     """
     rounded = F.round(leading_number(c), 0)
-    # greatest/least skip NULLs, so NULL must be kept explicitly.
-    clamped = F.least(F.greatest(rounded, F.lit(float(INT_MIN))), F.lit(float(INT_MAX)))
-    return F.when(rounded.isNotNull(), clamped.cast("int"))
+    # Comparisons with NULL are never true, so NULL falls through unchanged.
+    clamped = (
+        F.when(rounded > F.lit(float(INT_MAX)), F.lit(float(INT_MAX)))
+        .when(rounded < F.lit(float(INT_MIN)), F.lit(float(INT_MIN)))
+        .otherwise(rounded)
+    )
+    return clamped.cast("int")
 
 
 def count_to_bigint(c) -> Column:
     """A rider count: commas, quotes and outer spaces removed, digits only, else NULL."""
-    text = F.trim(F.translate(_col(c), ',"', ""), F.lit(" "))
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    text = F.trim(F.replace(F.replace(_col(c), F.lit(","), F.lit("")), F.lit('"'), F.lit("")))
+    return digits_to_bigint(text)
 
 
 def is_grouped_integer(c) -> Column:
@@ -71,10 +86,14 @@ def is_boolean_text(c) -> Column:
 def grouped_to_bigint(c) -> Column:
     """``1,234`` -> 1234; anything that is not a grouped integer -> NULL."""
     col = _col(c)
-    return F.when(is_grouped_integer(col), F.translate(col, ",", "").try_cast("bigint"))
+    digits = F.regexp_replace(F.replace(col, F.lit(","), F.lit("")), r"^\+", "")
+    negative = digits.startswith("-")
+    magnitude = digits_to_bigint(F.regexp_replace(digits, "^-", ""))
+    value = F.when(negative, -magnitude).otherwise(magnitude)
+    return F.when(is_grouped_integer(col), value)
 
 
 def grouped_to_double(c) -> Column:
     """``36.5``, ``1,234.5`` -> double; anything else -> NULL."""
     col = _col(c)
-    return F.when(is_grouped_decimal(col), F.translate(col, ",", "").try_cast("double"))
+    return F.when(is_grouped_decimal(col), F.replace(col, F.lit(","), F.lit("")).cast("double"))

@@ -16,19 +16,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Byte-level substring replacement is several times faster than translate(),
+# which looks up every character in a map.
+
 def strip_quotes(c) -> Column:
     """Remove every double quote, inner ones included. NULL stays NULL."""
-    return F.translate(_col(c), '"', "")
+    return F.replace(_col(c), F.lit('"'), F.lit(""))
 
 
 def trim_spaces(c) -> Column:
     """Remove leading and trailing U+0020 only; tabs and U+3000 stay."""
-    return F.trim(_col(c), F.lit(" "))
+    return F.trim(_col(c))
 
 
 def strip_separators(c) -> Column:
     """Remove every comma, leaving the value as text."""
-    return F.translate(_col(c), ",", "")
+    return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
 def strip_padding(c) -> Column:

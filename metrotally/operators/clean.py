@@ -76,8 +76,15 @@ def dedupe_lines(values: DataFrame, columns=RECORD_COLUMNS) -> DataFrame:
 
 
 def clean_records(rows: DataFrame) -> DataFrame:
-    """Records of ``ridership_rows``: one per distinct file line with a real date."""
-    values = typed_line_values(rows).where(F.col("service_date").isNotNull())
+    """Records of ``ridership_rows``: one per distinct file line with a real date.
+
+    The raw lines are hash-partitioned on the line key first.  That is the
+    exchange the de-duplication needs anyway (the aggregate reuses it), and
+    placing it before the cleaning spreads the per-line expressions over all
+    shuffle partitions even when the input arrives as a few large splits.
+    """
+    spread = rows.repartition("file_name", "line_no")
+    values = typed_line_values(spread).where(F.col("service_date").isNotNull())
     return dedupe_lines(values).select(*RECORD_COLUMNS)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS
 from metrotally.functions import leading_number, lenient_int
-from metrotally.functions.text import clean_key
+from metrotally.functions.text import strip_quotes as strip_quotes_expr
+from metrotally.functions.text import strip_separators as strip_separators_expr
 from metrotally.operators.clean import (
     RECORD_COLUMNS,
     clean_records,
@@ -191,7 +192,7 @@ FROM l LEFT JOIN r USING (file_name)
 
 def _bad_count(c: str):
     """True when a count field holds text that is neither a number nor a missing marker."""
-    text = F.trim(F.translate(F.col(c), ',"', ""), F.lit(" "))
+    text = F.trim(strip_quotes_expr(strip_separators_expr(F.col(c))))
     return (text != "") & ~text.rlike(r"^[0-9]+$") & ~text.isin("NA", "NULL")
 
 

@@ -42,6 +42,20 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group scans as a single task;
+    spreading it first lets the per-row work that follows use every core.
+    A large input already scans as many splits and is left untouched, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value.
 
