@@ -1,21 +1,30 @@
 """Largest great-circle distance between the points of a group.
 
 Comparing every pair of points would grow with the square of a group's
-size.  Instead each group's distinct points are projected gnomonically
-around their mean direction, where great circles become straight lines, so
-the farthest pair lies among the vertices of the planar convex hull.  Only
-hull vertices are compared.  The projection is valid for points within one
-hemisphere around the centre; a group spread wider falls back to comparing
-all its points in blocks.
+size.  Instead the points are projected gnomonically around the group's
+mean direction, where great circles become straight lines, so the farthest
+pair lies among the vertices of the planar convex hull.  Hulls merge: the
+hull of a union is the hull of the parts' hulls.  So a group is first cut
+into sub-groups (by a hash of the point) whose hulls are computed in
+parallel, and only their vertices meet in the group's final step; no task
+ever holds more than one sub-group's points or one group's hull vertices.
+
+The projection is valid for points within one hemisphere around the centre;
+a group spread wider falls back to comparing its points block by block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metrotally.functions.geo import EARTH_RADIUS_M
 
+POINT_SCHEMA = "station_no bigint, latitude double, longitude double, cx double, cy double, cz double"
+SPREAD_SCHEMA = "station_no bigint, max_m double"
+
 
 def _unit_vectors(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
     p, q = np.radians(lat), np.radians(lng)
@@ -41,58 +50,91 @@ def _hull_indices(xy: np.ndarray) -> np.ndarray:
         while len(upper) >= 2 and cross(upper[-2], upper[-1], i) <= 0:
             upper.pop()
         upper.append(i)
-    return np.array(lower[:-1] + upper[:-1], dtype=int)
-
-
-def _max_pair_distance(v: np.ndarray, block: int = 2048) -> float:
-    """Largest distance between unit vectors, compared block by block."""
-    best = 1.0
-    for s in range(0, len(v), block):
-        dots = v[s:s + block] @ v.T
-        best = min(best, float(dots.min()))
-    return float(EARTH_RADIUS_M * np.arccos(np.clip(best, -1.0, 1.0)))
+    hull = np.array(lower[:-1] + upper[:-1], dtype=int)
+    return hull if len(hull) else np.arange(min(n, 1))
 
 
-def max_distance_m(lat: np.ndarray, lng: np.ndarray) -> float:
-    """Largest haversine distance in metres between any two of the points."""
-    if len(lat) < 2:
-        return 0.0
-    v = _unit_vectors(lat, lng)
-    centre = v.sum(axis=0)
+def _projection(v: np.ndarray, centre: np.ndarray) -> np.ndarray | None:
+    """Gnomonic coordinates around ``centre``; None when a point is 90 degrees or more away."""
     norm = np.linalg.norm(centre)
     if norm == 0:
-        return _max_pair_distance(v)
-    centre = centre / norm
-    if float((v @ centre).min()) <= 1e-9:
-        return _max_pair_distance(v)
-    # Tangent-plane basis at the centre, then gnomonic projection.
-    helper = np.array([0.0, 0.0, 1.0]) if abs(centre[2]) < 0.9 else np.array([1.0, 0.0, 0.0])
-    e1 = np.cross(helper, centre)
+        return None
+    c = centre / norm
+    scale = v @ c
+    if float(scale.min()) <= 1e-9:
+        return None
+    helper = np.array([0.0, 0.0, 1.0]) if abs(c[2]) < 0.9 else np.array([1.0, 0.0, 0.0])
+    e1 = np.cross(helper, c)
     e1 /= np.linalg.norm(e1)
-    e2 = np.cross(centre, e1)
-    scale = v @ centre
-    xy = np.stack([(v @ e1) / scale, (v @ e2) / scale], axis=1)
-    hull = _hull_indices(xy)
-    # Haversine form for precision at short distances.
-    p = np.radians(lat[hull])
-    q = np.radians(lng[hull])
+    e2 = np.cross(c, e1)
+    return np.stack([(v @ e1) / scale, (v @ e2) / scale], axis=1)
+
+
+def _haversine_max(lat: np.ndarray, lng: np.ndarray, block: int = 1024) -> float:
+    """Largest haversine distance among the points, compared block by block."""
+    p, q = np.radians(lat), np.radians(lng)
     best = 0.0
-    for i in range(len(hull)):
-        dphi = p - p[i]
-        dlmb = q - q[i]
-        a = np.sin(dphi / 2) ** 2 + np.cos(p[i]) * np.cos(p) * np.sin(dlmb / 2) ** 2
-        d = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(a)))
-        best = max(best, float(d.max()))
+    for s in range(0, len(p), block):
+        dphi = p[s:s + block, None] - p[None, :]
+        dlmb = q[s:s + block, None] - q[None, :]
+        a = np.sin(dphi / 2) ** 2 + np.cos(p[s:s + block, None]) * np.cos(p[None, :]) * np.sin(dlmb / 2) ** 2
+        best = max(best, float((2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(a)))).max()))
     return best
 
 
-def group_spread(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one group's distinct points: the count and the largest distance."""
+def hull_points(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The points of one sub-group that lie on its convex hull (all of them when
+    the projection does not apply)."""
+    if len(pdf) < 3:
+        return pdf[["station_no", "latitude", "longitude", "cx", "cy", "cz"]]
+    lat = pdf["latitude"].to_numpy(float)
+    lng = pdf["longitude"].to_numpy(float)
+    centre = pdf[["cx", "cy", "cz"]].iloc[0].to_numpy(float)
+    xy = _projection(_unit_vectors(lat, lng), centre)
+    if xy is None:
+        return pdf[["station_no", "latitude", "longitude", "cx", "cy", "cz"]]
+    keep = _hull_indices(xy)
+    return pdf.iloc[keep][["station_no", "latitude", "longitude", "cx", "cy", "cz"]]
+
+
+def group_max_distance(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The largest distance among one group's (hull) points."""
     key = pdf["station_no"].iloc[0]
-    lat = pdf["latitude"].to_numpy(dtype=float)
-    lng = pdf["longitude"].to_numpy(dtype=float)
-    return pd.DataFrame({
-        "station_no": [key],
-        "points": [len(pdf)],
-        "max_m": [max_distance_m(lat, lng)],
-    })
+    if len(pdf) < 2:
+        return pd.DataFrame({"station_no": [key], "max_m": [0.0]})
+    reduced = hull_points(pdf)
+    lat = reduced["latitude"].to_numpy(float)
+    lng = reduced["longitude"].to_numpy(float)
+    return pd.DataFrame({"station_no": [key], "max_m": [_haversine_max(lat, lng)]})
+
+
+def max_distance_m(lat: np.ndarray, lng: np.ndarray) -> float:
+    """Largest haversine distance in metres between any two of the points."""
+    if len(lat) < 2:
+        return 0.0
+    v = _unit_vectors(lat, lng)
+    xy = _projection(v, v.sum(axis=0))
+    if xy is None:
+        return _haversine_max(lat, lng)
+    keep = _hull_indices(xy)
+    return _haversine_max(lat[keep], lng[keep])
+
+
+def point_spread(points: DataFrame, sub_groups: int = 64) -> DataFrame:
+    """Per station: the largest distance in metres among its distinct points.
+
+    ``points`` holds distinct (station_no, latitude, longitude) rows.
+    """
+    lat, lng = F.radians("latitude"), F.radians("longitude")
+    xyz = points.select(
+        "station_no", "latitude", "longitude",
+        (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"),
+    )
+    centres = xyz.groupBy("station_no").agg(
+        F.sum("x").alias("cx"), F.sum("y").alias("cy"), F.sum("z").alias("cz")
+    )
+    located = xyz.join(centres, "station_no").withColumn(
+        "_sub", F.pmod(F.xxhash64("latitude", "longitude"), F.lit(sub_groups))
+    )
+    hulls = located.groupBy("station_no", "_sub").applyInPandas(hull_points, POINT_SCHEMA)
+    return hulls.groupBy("station_no").applyInPandas(group_max_distance, SPREAD_SCHEMA)

@@ -19,7 +19,7 @@ from metrotally.operators.clean import clean_records, station_records
 from metrotally.operators.indexing import dense_index, prefixed_id
 from metrotally.operators.reshape import unpivot_bands
 from metrotally.operators import spread as spread_module
-from metrotally.operators.spread import group_spread
+from metrotally.operators.spread import point_spread
 from metrotally.plans.records_sql import BAND_STRUCTS_SQL, CLEAN_RECORDS_SQL, STATION_RECORDS_SQL
 from metrotally.plans.tables import VersionedTable, read_if_exists
 from metrotally.plans.uploads import coordinate_rows
@@ -197,12 +197,15 @@ def markers_in_bounds(spark: SparkSession, source_dir: str, window=DEFAULT_WINDO
 
 def stations_without_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations with ridership but no coordinate, which the map silently drops."""
-    records = station_records(_rows(spark, source_dir))
+    # Aggregate per station first: the anti-join then sees one row per
+    # station, whatever share of the records a station holds.
+    per_station = station_records(_rows(spark, source_dir)).groupBy("station_no").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("station_name").alias("names")
+    )
     coords = coordinate_rows(spark, source_dir).where(F.col("station_no").isNotNull()) \
         .select(F.col("station_no").alias("_key")).distinct()
-    missing = records.join(coords, records["station_no"].cast("bigint") == coords["_key"], "left_anti")
-    return missing.groupBy("station_no").agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("station_name").alias("names")
+    return per_station.join(
+        coords, per_station["station_no"].cast("bigint") == coords["_key"], "left_anti"
     )
 
 
@@ -218,10 +221,9 @@ def coordinate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(counts.select("station_no"), "station_no", "left_semi")
     )
     ship_by_value(spread_module)
-    spread = points.groupBy("station_no").applyInPandas(
-        group_spread, "station_no bigint, points bigint, max_m double"
-    )
-    return counts.join(spread, "station_no", "left").select(
+    n_points = points.groupBy("station_no").agg(F.count(F.lit(1)).alias("points"))
+    spread = point_spread(points)
+    return counts.join(n_points, "station_no", "left").join(spread, "station_no", "left").select(
         "station_no", "rows_n",
         F.coalesce("points", F.lit(0).cast("bigint")).alias("points"), "max_m",
     )
