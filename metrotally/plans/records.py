@@ -18,7 +18,6 @@ from metrotally.functions.text import strip_separators as strip_separators_expr
 from metrotally.operators.clean import (
     RECORD_COLUMNS,
     clean_records,
-    dedupe_lines,
     load_transform as load_transform_op,
     remove_band_quotes,
     riders_of,
@@ -40,7 +39,7 @@ from metrotally.plans.records_sql import (
     lenient_int_sql,
 )
 from metrotally.sources.tables import read_table
-from metrotally.workspace import job_folder
+from metrotally.workspace import ensure_parallelism, job_folder
 
 MARKER_PREFIX = "subway-"
 RECORD_ORDER_NAMES = ["service_date", "station_no", "direction", "file_name", "line_no"]
@@ -50,6 +49,11 @@ def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "ridership_rows")
 
 
+def _spread_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows for per-row jobs, spread over all cores when the scan yields few splits."""
+    return ensure_parallelism(_rows(spark, source_dir))
+
+
 def record_order():
     """The stated total order of records: date, station, direction (NULLs first), line."""
     return [F.col(c).asc_nulls_first() for c in RECORD_ORDER_NAMES]
@@ -317,7 +321,7 @@ _KEYS = ["service_date", "station_no", "station_name", "direction"]
 
 def load_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unquote and trim keys, lenient station numbers, commas out of counts."""
-    return load_transform_op(_rows(spark, source_dir))
+    return load_transform_op(_spread_rows(spark, source_dir))
 
 
 LOAD_TRANSFORM_SQL = f"""
@@ -341,7 +345,7 @@ def update_columns(spark: SparkSession, source_dir: str, out_dir: str | None = N
     from metrotally.plans.tables import VersionedTable
 
     table = VersionedTable(out_dir or job_folder(spark, "loaded_lines"))
-    table.replace(spark, load_transform_op(_rows(spark, source_dir)))
+    table.replace(spark, load_transform_op(_spread_rows(spark, source_dir)))
     table.replace(spark, remove_band_quotes(table.read(spark)))
     return table.read(spark)
 
@@ -359,7 +363,7 @@ FROM ridership_rows
 
 def strip_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key fields without any double quote."""
-    return strip_key_quotes(_rows(spark, source_dir))
+    return strip_key_quotes(_spread_rows(spark, source_dir))
 
 
 STRIP_QUOTES_SQL = f"""
@@ -370,7 +374,7 @@ FROM ridership_rows
 
 def trim_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key fields without leading and trailing ASCII spaces."""
-    return trim_key_spaces(_rows(spark, source_dir))
+    return trim_key_spaces(_spread_rows(spark, source_dir))
 
 
 TRIM_SPACES_SQL = f"""
@@ -381,7 +385,7 @@ FROM ridership_rows
 
 def strip_separators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Band fields without grouping commas, still text."""
-    return strip_band_separators(_rows(spark, source_dir))
+    return strip_band_separators(_spread_rows(spark, source_dir))
 
 
 STRIP_SEPARATORS_SQL = f"""
@@ -392,7 +396,7 @@ FROM ridership_rows
 
 def truthy_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Service dates whose text counts as true: a present, non-zero leading number."""
-    rows = _rows(spark, source_dir)
+    rows = _spread_rows(spark, source_dir)
     return rows.where(leading_number("service_date") != 0).select("service_date")
 
 
@@ -405,7 +409,7 @@ WHERE service_date IS NOT NULL
 
 def lenient_int_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw station-number text stored in an int column without failing."""
-    rows = _rows(spark, source_dir)
+    rows = _spread_rows(spark, source_dir)
     return rows.select(
         "file_name", "line_no", F.col("station_no").alias("station_no_text"),
         lenient_int("station_no").alias("station_no"),

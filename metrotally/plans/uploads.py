@@ -29,7 +29,6 @@ from metrotally.sources.uploads import (
     null_token_fields,
     stripped_headers,
     upload_fields,
-    upload_headers,
 )
 from metrotally.workspace import job_folder
 

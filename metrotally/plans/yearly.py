@@ -32,7 +32,7 @@ from metrotally.sources.ridership_csv import (
     ridership_line_fields,
 )
 from metrotally.sources.tables import read_table
-from metrotally.workspace import job_folder
+from metrotally.workspace import ensure_parallelism, job_folder
 
 YEAR_TABLE_DDL = ", ".join(
     ["file_name string", "line_no bigint", "service_date string", "station_no int",
@@ -47,7 +47,7 @@ YEAR_TABLE_COLUMNS = (
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ridership_lines")
+    return ensure_parallelism(read_table(spark, source_dir, "ridership_lines"))
 
 
 def csv_load_positional(spark: SparkSession, source_dir: str) -> DataFrame:
