@@ -88,6 +88,44 @@ def clean_records(rows: DataFrame) -> DataFrame:
     return dedupe_lines(values).select(*RECORD_COLUMNS)
 
 
+def line_outcomes(rows: DataFrame) -> DataFrame:
+    """One row per distinct line: its record (NULL without a real date) and its copy count.
+
+    Serves both the clean records and the count of left-out lines from one
+    shuffle: ``_record`` holds the chosen copy as a struct, ``copies`` the
+    number of times the line was delivered.
+    """
+    spread = rows.repartition("file_name", "line_no")
+    values = typed_line_values(spread)
+    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
+    filled = sum(F.col(c).isNotNull().cast("int") for c in payload)
+    chosen = F.when(
+        F.col("service_date").isNotNull(),
+        F.struct(filled.alias("_filled"), *[F.col(c) for c in payload]),
+    )
+    return values.groupBy("file_name", "line_no").agg(
+        F.max(chosen).alias("_record"), F.count(F.lit(1)).alias("copies")
+    )
+
+
+def records_of(outcomes: DataFrame) -> DataFrame:
+    """The clean records among ``line_outcomes``."""
+    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
+    return outcomes.where(F.col("_record").isNotNull()).select(
+        "file_name", "line_no", *[F.col(f"_record.{c}").alias(c) for c in payload]
+    )
+
+
+def left_out_counts(outcomes: DataFrame) -> DataFrame:
+    """Lines left out of the records per file and reason: extra copies
+    (``repeat``) and distinct lines without a real date (``bad_date``)."""
+    per_file = outcomes.groupBy("file_name").agg(
+        F.sum(F.col("copies") - 1).alias("repeat"),
+        F.count(F.when(F.col("_record").isNull(), True)).alias("bad_date"),
+    )
+    return per_file.unpivot(["file_name"], ["repeat", "bad_date"], "reason", "lines")
+
+
 def station_records(rows: DataFrame) -> DataFrame:
     """Clean records that name a station (station_no neither NULL nor 0)."""
     records = clean_records(rows)

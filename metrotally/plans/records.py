@@ -18,14 +18,16 @@ from metrotally.functions.text import strip_separators as strip_separators_expr
 from metrotally.operators.clean import (
     RECORD_COLUMNS,
     clean_records,
+    left_out_counts,
+    line_outcomes,
     load_transform as load_transform_op,
+    records_of,
     remove_band_quotes,
     riders_of,
     strip_band_separators,
     strip_key_quotes,
     trim_key_spaces,
     typed_columns,
-    typed_line_values,
 )
 from metrotally.operators.indexing import dense_index as dense_index_op, prefixed_id as prefixed_id_op
 from metrotally.operators.reshape import unpivot_bands as unpivot_bands_op
@@ -39,7 +41,7 @@ from metrotally.plans.records_sql import (
     lenient_int_sql,
 )
 from metrotally.sources.tables import read_table
-from metrotally.workspace import ensure_parallelism, job_folder
+from metrotally.workspace import ensure_parallelism, job_folder, materialize
 
 MARKER_PREFIX = "subway-"
 RECORD_ORDER_NAMES = ["service_date", "station_no", "direction", "file_name", "line_no"]
@@ -63,24 +65,6 @@ def record_order():
 # Clean records table
 
 
-def left_out_lines(rows: DataFrame) -> DataFrame:
-    """Lines left out of the clean records, per file and reason.
-
-    ``repeat`` counts extra copies of a line; ``bad_date`` counts distinct
-    lines of which no copy has a real service date.
-    """
-    typed = typed_line_values(rows)
-    per_line = typed.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(F.col("service_date").isNotNull()).alias("dated"),
-    )
-    per_file = per_line.groupBy("file_name").agg(
-        F.sum(F.col("copies") - 1).alias("repeat"),
-        F.count(F.when(~F.col("dated"), True)).alias("bad_date"),
-    )
-    return per_file.unpivot(["file_name"], ["repeat", "bad_date"], "reason", "lines")
-
-
 def write_clean_records(records: DataFrame, path: str) -> None:
     """Write records partitioned by file year, replacing any earlier table."""
     records.write.mode("overwrite").partitionBy("file_year").parquet(path)
@@ -94,9 +78,10 @@ def ridership_clean(spark: SparkSession, source_dir: str, out_dir: str | None =
     and returns the written records.
     """
     out = out_dir or job_folder(spark, "ridership_clean")
-    rows = _rows(spark, source_dir)
-    write_clean_records(clean_records(rows), f"{out}/records")
-    left_out_lines(rows).write.mode("overwrite").parquet(f"{out}/left_out")
+    # One shuffle and one checkpoint feed both the records and the report.
+    outcomes = materialize(line_outcomes(_rows(spark, source_dir)))
+    write_clean_records(records_of(outcomes), f"{out}/records")
+    left_out_counts(outcomes).write.mode("overwrite").parquet(f"{out}/left_out")
     return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS)
 
 

@@ -32,3 +32,16 @@ CASES = [
 def test_matches_reference_sql(spark, small_dir, job, sql):
     n = assert_same_bag(job(spark, small_dir), small_dir, sql)
     assert n > 0
+
+
+def test_clean_reports_left_out_lines(spark, medium_dir, tmp_path):
+    out = str(tmp_path / "clean")
+    first = sorted(tuple(r) for r in R.ridership_clean(spark, medium_dir, out_dir=out).collect())
+    left = {(r.file_name, r.reason): r.lines for r in spark.read.parquet(f"{out}/left_out").collect()}
+    report = R.ridership_quality_report(spark, medium_dir).collect()
+    for r in report:
+        assert left[(r.file_name, "repeat")] == r.lines - r.distinct_lines
+        assert left[(r.file_name, "bad_date")] == r.bad_date
+    # A rerun into the same folder gives the same table.
+    again = sorted(tuple(r) for r in R.ridership_clean(spark, medium_dir, out_dir=out).collect())
+    assert again == first
