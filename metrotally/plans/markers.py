@@ -11,7 +11,7 @@ broadcasts a side only once its measured size is under the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS, KO_LATITUDE, KO_LONGITUDE, KO_STATION_NAME, KO_STATION_NO
@@ -28,6 +28,8 @@ from metrotally.workspace import job_folder, materialize, ship_by_value
 
 MARKER_PREFIX = "subway-"
 SUMMARY_KEYS = ["station_no", "station_name", "band"]
+# Catalog name of the summary table the map query reads.
+SUMMARY_TABLE = "station_timeband_summary"
 
 # The map service's statement, over the summary and coordinate tables.
 MAP_QUERY = (
@@ -54,9 +56,17 @@ def timeband_summary(records: DataFrame, extra_keys: list[str] | None = None) ->
 
 
 def summary_table_refresh(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the station time-band summary table over all years; returns the table."""
-    table = VersionedTable(folder or job_folder(spark, "station_timeband_summary"))
-    table.replace(spark, timeband_summary(clean_records(_rows(spark, source_dir))))
+    """Rebuild the station time-band summary table over all years; returns the table.
+
+    The number of rows written is kept next to the table in ``report``.
+    """
+    out = folder or job_folder(spark, SUMMARY_TABLE)
+    table = VersionedTable(f"{out}/table", name=SUMMARY_TABLE)
+    observation = Observation("summary_write")
+    summary = timeband_summary(clean_records(_rows(spark, source_dir)))
+    table.replace(spark, summary.observe(observation, F.count(F.lit(1)).alias("rows")))
+    spark.createDataFrame([(int(observation.get["rows"]),)], "rows_written bigint") \
+        .write.mode("overwrite").parquet(f"{out}/report")
     return table.read(spark).select("station_no", "station_name", "band", "riders")
 
 
@@ -80,7 +90,7 @@ class SummaryStore:
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
         self.contributions = f"{self.folder}/contributions"
-        self.summary = VersionedTable(f"{self.folder}/summary")
+        self.summary = VersionedTable(f"{self.folder}/summary", name=SUMMARY_TABLE)
 
     def merged_files(self, spark: SparkSession) -> DataFrame | None:
         current = read_if_exists(spark, self.contributions)
@@ -146,8 +156,13 @@ def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     summary.createOrReplaceTempView("station_timeband_summary")
     coords.createOrReplaceTempView("coordinate")
-    result = spark.sql(MAP_QUERY)
-    return result.toDF("station_name", "latitude", "longitude")
+    try:
+        # The statement is analysed here; the views are not needed afterwards.
+        result = spark.sql(MAP_QUERY).toDF("station_name", "latitude", "longitude")
+    finally:
+        spark.catalog.dropTempView("station_timeband_summary")
+        spark.catalog.dropTempView("coordinate")
+    return result
 
 
 def marker_records(spark: SparkSession, source_dir: str, prefix: str = MARKER_PREFIX) -> DataFrame:

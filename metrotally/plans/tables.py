@@ -107,6 +107,7 @@ class YearTable:
     def __init__(self, folder: str, name: str | None = None):
         self.folder = folder.rstrip("/")
         self.name = name or _new_table_name("ridership_years")
+        self.loads = 0
 
     def create_if_missing(self, spark: SparkSession, schema_ddl: str) -> None:
         spark.sql(

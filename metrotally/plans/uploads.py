@@ -32,8 +32,12 @@ from metrotally.sources.uploads import (
 )
 from metrotally.workspace import job_folder
 
+# Reasons a request fails, in the order the checks apply.
 REASONS = ["unsafe_path", "unknown_column", "duplicate_target", "no_file"]
 
+# Catalog name of the table the upload service maintains.
+COORDINATE_TABLE = "coordinate"
+
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return (read_table(spark, source_dir, "upload_manifest"),
@@ -108,13 +112,18 @@ def request_status(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
 
 
 def mapped_values(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
-    """Per request, file, data line and target: the text of the mapped source field."""
+    """Per request, file, data line and mapping pair: the text of the mapped
+    source field (NULL when a short line lacks it).  Pairs whose source the
+    header lacks give no rows."""
     headers = stripped_headers(upload_lines).groupBy("file_name", F.col("header").alias("source_col")) \
         .agg(F.min("position").alias("field_no"))
     pairs = manifest.join(headers, ["file_name", "source_col"])
+    lines = data_lines(upload_lines).select("file_name", "line_no")
     fields = upload_fields(upload_lines).select("file_name", "line_no", "field_no", "value")
-    return pairs.join(fields, ["file_name", "field_no"]).select(
-        "request_id", "file_name", "line_no", "pair_no", "source_col", "target_col", "value"
+    return (
+        pairs.join(lines, "file_name")
+        .join(fields, ["file_name", "line_no", "field_no"], "left")
+        .select("request_id", "file_name", "line_no", "pair_no", "source_col", "target_col", "value")
     )
 
 
@@ -216,7 +225,7 @@ def run_coordinate_upload(spark: SparkSession, source_dir: str, folder: str | No
     chosen.where("bad_bytes").select("request_id", "file_name", "line_no") \
         .write.mode("overwrite").parquet(f"{out}/undecodable_lines")
     rows = typed_coordinates(chosen).select(*PREVIEW_ORDER)
-    table = VersionedTable(f"{out}/table")
+    table = VersionedTable(f"{out}/table", name=COORDINATE_TABLE)
     observation = Observation("coordinate_write")
     table.replace(spark, rows.observe(observation, F.count(F.lit(1)).alias("rows")))
     written = int(observation.get["rows"])

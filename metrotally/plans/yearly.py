@@ -88,7 +88,8 @@ def load_flagged(lines: DataFrame) -> DataFrame:
 def build_year_table(spark: SparkSession, source_dir: str, folder: str | None = None,
                      years: list[int] | None = None) -> YearTable:
     """Create the year table if missing and load the given years (all by default)."""
-    table = YearTable(folder or job_folder(spark, "ridership_years"))
+    root = (folder or job_folder(spark, "ridership_years")).rstrip("/")
+    table = YearTable(f"{root}/table")
     table.create_if_missing(spark, YEAR_TABLE_DDL)
     load_into(spark, table, _lines(spark, source_dir), years)
     return table
@@ -96,13 +97,27 @@ def build_year_table(spark: SparkSession, source_dir: str, folder: str | None =
 
 def load_into(spark: SparkSession, table: YearTable, lines: DataFrame,
               years: list[int] | None = None) -> DataFrame:
-    """Load the lines of ``years`` (every year when None); returns rows written per year."""
+    """Load the lines of ``years`` (every year when None) into ``table``.
+
+    Rows written per year are counted while writing and kept as a report
+    beside the table (``reports/load-<n>``); the report is returned.
+    """
     rows = load_flagged(lines)
     if years is not None:
         rows = rows.where(F.col("year").isin([int(y) for y in years]))
-    written = rows.groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
     table.load_years(spark, rows)
-    return written
+    # The loaded partitions were replaced whole, so their counts are the rows written.
+    loaded_years = lines.select(year_after(F.col("file_name"), "subway_").alias("year")).distinct()
+    written = (
+        table.read(spark).join(loaded_years, "year", "left_semi")
+        .groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
+    )
+    if years is not None:
+        written = written.where(F.col("year").isin([int(y) for y in years]))
+    table.loads += 1
+    report = f"{table.folder.rsplit('/', 1)[0]}/reports/load-{table.loads}"
+    written.write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
 
 
 def yearly_ridership_load(spark: SparkSession, source_dir: str) -> DataFrame:
