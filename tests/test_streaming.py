@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from metrotally.plans import analytics, records
 from metrotally.sources.tables import read_table
 from metrotally.streaming import ridership as S
-from tests.compare import assert_same_bag
 
 
 def _bag(df):
