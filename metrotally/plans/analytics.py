@@ -454,3 +454,40 @@ FROM (SELECT station_no, min(service_date) AS first_date, max(service_date) AS l
              count(*) AS records FROM r GROUP BY 1) b
 LEFT JOIN top ON top.station_no = b.station_no AND top.rn = 1
 """
+
+
+def weekend_weekday_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and year, average daily riders on weekends against weekdays.
+
+    Commuter stations fall well below 1, leisure and shopping stations rise
+    above it.  Averages are over the days with records; ``ratio`` is NULL
+    without weekday riders.
+    """
+    daily = _station_daily(station_records(_rows(spark, source_dir)))
+    weekend = F.weekday("service_date") >= 5
+    out = daily.groupBy("station_no", F.year("service_date").alias("year")).agg(
+        F.avg(F.when(~weekend, F.col("riders"))).alias("weekday_avg"),
+        F.avg(F.when(weekend, F.col("riders"))).alias("weekend_avg"),
+        F.count(F.when(~weekend, True)).alias("weekdays"),
+        F.count(F.when(weekend, True)).alias("weekend_days"),
+    )
+    return out.withColumn(
+        "ratio",
+        F.when(F.col("weekday_avg") > 0, F.col("weekend_avg") / F.col("weekday_avg")),
+    )
+
+
+WEEKEND_WEEKDAY_RATIO_SQL = f"""
+WITH d AS (
+  SELECT station_no, service_date, CAST(sum({RIDERS_SQL}) AS BIGINT) AS riders,
+         isodow(service_date) >= 6 AS weekend
+  FROM ({STATION_RECORDS_SQL}) GROUP BY 1, 2)
+SELECT station_no, CAST(year(service_date) AS INTEGER) AS year,
+       avg(riders) FILTER (WHERE NOT weekend) AS weekday_avg,
+       avg(riders) FILTER (WHERE weekend) AS weekend_avg,
+       count(*) FILTER (WHERE NOT weekend) AS weekdays,
+       count(*) FILTER (WHERE weekend) AS weekend_days,
+       CASE WHEN avg(riders) FILTER (WHERE NOT weekend) > 0
+            THEN avg(riders) FILTER (WHERE weekend) / avg(riders) FILTER (WHERE NOT weekend) END AS ratio
+FROM d GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     (A.total_reconciliation, A.TOTAL_RECONCILIATION_SQL),
     (A.station_name_variants, A.STATION_NAME_VARIANTS_SQL),
     (A.station_catalog, A.STATION_CATALOG_SQL),
+    (A.weekend_weekday_ratio, A.WEEKEND_WEEKDAY_RATIO_SQL),
 ]
 
 
