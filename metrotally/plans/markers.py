@@ -115,10 +115,12 @@ def summary_merge(spark: SparkSession, source_dir: str, folder: str | None = Non
                   repeat_first: int = 3) -> DataFrame:
     """Merge every file into an empty summary, then the first files again (no change)."""
     store = SummaryStore(folder or job_folder(spark, "summary_merge"))
-    records = clean_records(_rows(spark, source_dir))
-    store.merge(spark, records)
-    first = records.select("file_name").distinct().orderBy("file_name").limit(repeat_first)
-    store.merge(spark, records.join(first, "file_name", "left_semi"))
+    rows = _rows(spark, source_dir)
+    store.merge(spark, clean_records(rows))
+    # A few file names (not rows) come to the driver; the filter reaches the scan.
+    first = [r.file_name for r in
+             rows.select("file_name").distinct().orderBy("file_name").limit(repeat_first).collect()]
+    store.merge(spark, clean_records(rows.where(F.col("file_name").isin(first))))
     return store.summary.read(spark).select("station_no", "station_name", "band", "riders")
 
 
