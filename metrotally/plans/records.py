@@ -196,7 +196,8 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
     any_bad_count = F.lit(False)
     for c in BAND_COLUMNS + ["total"]:
         any_bad_count = any_bad_count | F.coalesce(_bad_count(c), F.lit(False))
-    values = rows.select(
+    # Spread on the line key first: the per-line aggregate reuses the partitioning.
+    values = rows.repartition("file_name", "line_no").select(
         *typed_columns(),
         F.col("service_date").alias("raw_date"),
         F.col("station_no").alias("raw_station"),
@@ -221,23 +222,30 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
     return lines.select(
         "file_name", "line_no", b("raw_date").alias("service_date"),
         b("raw_station").alias("station_no"), reason.alias("reason"),
+        *[b(c).alias(f"_rec_{c}") for c in payload],
     )
 
 
+QUARANTINE_COLUMNS = ["file_name", "line_no", "service_date", "station_no", "reason"]
+
+
 def quarantine_bad_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside unusable lines, each with one reason; usable lines go on as records.
 
-    Writes the quarantined lines and the clean records of the passing lines
-    to their own tables and returns the quarantined lines.
+    One shuffle classifies every distinct line; the result is checkpointed
+    and feeds both the quarantine table and the clean records of the
+    passing lines.  Returns the quarantined lines.
     """
     out = out_dir or job_folder(spark, "quarantine")
-    rows = _rows(spark, source_dir)
-    split = quarantine_split(rows)
-    split.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    passing = split.where(F.col("reason").isNull()).select("file_name", "line_no")
-    write_clean_records(clean_records(rows).join(passing, ["file_name", "line_no"], "left_semi"),
-                        f"{out}/passed")
-    return spark.read.parquet(f"{out}/quarantine")
+    split = materialize(quarantine_split(_rows(spark, source_dir)))
+    split.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
+    passed = split.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", *[F.col(f"_rec_{c}").alias(c) for c in payload]
+    )
+    write_clean_records(passed, f"{out}/passed")
+    return spark.read.parquet(f"{out}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def _bad_count_sql(c: str) -> str:

@@ -34,6 +34,15 @@ def test_matches_reference_sql(spark, small_dir, job, sql):
     assert n > 0
 
 
+def test_quarantine_passes_the_rest_on(spark, medium_dir, tmp_path):
+    out = str(tmp_path / "q")
+    bad = {(r.file_name, r.line_no) for r in R.quarantine_bad_rows(spark, medium_dir, out_dir=out).collect()}
+    passed = {(r.file_name, r.line_no) for r in spark.read.parquet(f"{out}/passed").collect()}
+    clean = {(r.file_name, r.line_no) for r in R.ridership_clean(spark, medium_dir).collect()}
+    assert not (bad & passed)
+    assert passed == clean - bad
+
+
 def test_clean_reports_left_out_lines(spark, medium_dir, tmp_path):
     out = str(tmp_path / "clean")
     first = sorted(tuple(r) for r in R.ridership_clean(spark, medium_dir, out_dir=out).collect())
