@@ -1,7 +1,10 @@
 """Ridership analyses over the clean records.
 
-Every job starts from ``ridership_rows``, cleans it (``clean_records``) and
-aggregates.  Aggregations use partial (map-side) aggregation, so a station
+Every job cleans ``ridership_rows`` (``clean_records``) and aggregates.  A
+job also accepts ``records``: the clean records already written by the
+cleaning job, so that a set of analyses reads the cleaned, year-partitioned
+table (pruned to the columns and years it needs) instead of cleaning the
+raw lines again.  Aggregations use partial (map-side) aggregation, so a station
 that carries a large share of all rows costs no more than its number of
 distinct groups after the map side.  Windows only ever run over data that
 is already aggregated to one row per station and day or coarser, and are
@@ -25,8 +28,19 @@ from metrotally.plans.records_sql import (
 from metrotally.sources.tables import read_table
 
 
-def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ridership_rows")
+def _records(spark: SparkSession, source_dir: str, records: DataFrame | None) -> DataFrame:
+    """Clean records: the given ones (for example the table written by the
+    cleaning job), else cleaned from the raw rows."""
+    if records is not None:
+        return records
+    return clean_records(read_table(spark, source_dir, "ridership_rows"))
+
+
+def _station_records(spark: SparkSession, source_dir: str, records: DataFrame | None) -> DataFrame:
+    """Clean records that name a station (station number neither NULL nor 0)."""
+    if records is None:
+        return station_records(read_table(spark, source_dir, "ridership_rows"))
+    return records.where(F.col("station_no").isNotNull() & (F.col("station_no") != 0))
 
 
 def _station_daily(records: DataFrame) -> DataFrame:
@@ -47,9 +61,9 @@ def _band_sums(records: DataFrame, keys: list[str]) -> DataFrame:
 # Daily, monthly and yearly totals
 
 
-def station_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_daily_totals(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Daily riders per station and direction, late corrections and gate groups included."""
-    records = station_records(_rows(spark, source_dir))
+    records = _station_records(spark, source_dir, records)
     return records.groupBy("station_no", "service_date", "direction").agg(
         F.sum(riders_of()).alias("riders"), F.count(F.lit(1)).alias("records")
     )
@@ -63,9 +77,9 @@ GROUP BY station_no, service_date, direction
 """
 
 
-def station_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_monthly_totals(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Monthly boardings, alightings and all riders per station."""
-    records = station_records(_rows(spark, source_dir))
+    records = _station_records(spark, source_dir, records)
     riders = riders_of()
     zero = F.lit(0).cast("bigint")
     return records.groupBy("station_no", F.trunc("service_date", "month").alias("month")).agg(
@@ -91,9 +105,10 @@ def _station_yearly(records: DataFrame) -> DataFrame:
     )
 
 
-def station_yearly_rank(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def station_yearly_rank(spark: SparkSession, source_dir: str, top: int = 10,
+                        records: DataFrame | None = None) -> DataFrame:
     """The ``top`` busiest stations of each calendar year by riders."""
-    yearly = _station_yearly(station_records(_rows(spark, source_dir)))
+    yearly = _station_yearly(_station_records(spark, source_dir, records))
     order = Window.partitionBy("year").orderBy(F.desc("riders"), F.asc("station_no"))
     return (
         yearly.withColumn("rank", F.row_number().over(order))
@@ -113,9 +128,9 @@ SELECT year, rank, station_no, riders FROM (
 """
 
 
-def boarding_alighting_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def boarding_alighting_balance(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Per station and year, boardings against alightings."""
-    records = station_records(_rows(spark, source_dir))
+    records = _station_records(spark, source_dir, records)
     riders = riders_of()
     zero = F.lit(0).cast("bigint")
     out = records.groupBy("station_no", F.year("service_date").alias("year")).agg(
@@ -139,9 +154,9 @@ FROM (
 """
 
 
-def year_over_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def year_over_year_change(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Per station, each year's riders against the previous calendar year."""
-    yearly = _station_yearly(station_records(_rows(spark, source_dir)))
+    yearly = _station_yearly(_station_records(spark, source_dir, records))
     w = Window.partitionBy("station_no").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev = F.when(prev_year == F.col("year") - 1, F.lag("riders").over(w))
@@ -167,9 +182,9 @@ FROM y a LEFT JOIN y b ON a.station_no = b.station_no AND b.year = a.year - 1
 """
 
 
-def rolling_7day_riders(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_7day_riders(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Per station and day, the day's riders and the trailing seven-day total."""
-    daily = _station_daily(station_records(_rows(spark, source_dir)))
+    daily = _station_daily(_station_records(spark, source_dir, records))
     day_no = F.unix_date("service_date")
     w = Window.partitionBy("station_no").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select(
@@ -188,9 +203,9 @@ FROM d
 """
 
 
-def busiest_day_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def busiest_day_per_year(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """The single busiest service date of the whole network in each year."""
-    records = clean_records(_rows(spark, source_dir))
+    records = _records(spark, source_dir, records)
     daily = records.groupBy("service_date").agg(F.sum(riders_of()).alias("riders"))
     w = Window.partitionBy("year").orderBy(F.desc("riders"), F.asc("service_date"))
     return (
@@ -215,9 +230,9 @@ SELECT year, service_date, riders FROM (
 # Hour-band profiles
 
 
-def peak_band_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
+def peak_band_per_station(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Each station's busiest hour band over the whole history."""
-    sums = _band_sums(station_records(_rows(spark, source_dir)), ["station_no"])
+    sums = _band_sums(_station_records(spark, source_dir, records), ["station_no"])
     peak = F.greatest(*[F.col(b) for b in BAND_COLUMNS])
     # First band, in file order, whose total equals the peak.
     label = F.when(F.col(BAND_COLUMNS[0]) == F.col("peak_riders"), F.lit(BAND_LABELS[0]))
@@ -250,9 +265,9 @@ FROM r WHERE rn = 1
 """
 
 
-def band_share_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+def band_share_by_station(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Each station's riders per hour band with the band's share of its total."""
-    sums = _band_sums(station_records(_rows(spark, source_dir)), ["station_no"])
+    sums = _band_sums(_station_records(spark, source_dir, records), ["station_no"])
     total = sum(F.col(b) for b in BAND_COLUMNS)
     long = unpivot_bands(sums.withColumn("_all", total), ["station_no", "_all"])
     return long.select(
@@ -273,9 +288,9 @@ FROM b
 """
 
 
-def network_band_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def network_band_totals(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Riders of the whole network per year and hour band, with each band's share."""
-    records = clean_records(_rows(spark, source_dir))
+    records = _records(spark, source_dir, records)
     sums = _band_sums(records.withColumn("year", F.year("service_date")), ["year"])
     total = sum(F.col(b) for b in BAND_COLUMNS)
     long = unpivot_bands(sums.withColumn("_all", total), ["year", "_all"])
@@ -298,9 +313,9 @@ FROM b
 """
 
 
-def weekday_band_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekday_band_profile(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Average riders per station, weekday (1 = Monday) and hour band."""
-    records = station_records(_rows(spark, source_dir))
+    records = _station_records(spark, source_dir, records)
     # Day level first: one row per station and date, then per weekday.
     daily = _band_sums(records, ["station_no", "service_date"])
     per_weekday = daily.groupBy(
@@ -335,10 +350,10 @@ FROM b JOIN d USING (station_no, weekday)
 
 
 def ridership_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0,
-                        min_days: int = 8) -> DataFrame:
+                        min_days: int = 8, records: DataFrame | None = None) -> DataFrame:
     """Days on which a station's riders lie over ``threshold`` sample deviations
     from its mean for that weekday and year (groups of at least ``min_days`` days)."""
-    daily = _station_daily(station_records(_rows(spark, source_dir)))
+    daily = _station_daily(_station_records(spark, source_dir, records))
     group = Window.partitionBy(
         "station_no", F.year("service_date"), F.weekday("service_date")
     )
@@ -370,9 +385,9 @@ FROM s WHERE n >= 8 AND sd > 0 AND abs(riders - mean) > 3 * sd
 """
 
 
-def total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def total_reconciliation(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Published row totals of older files against the sum of their bands."""
-    records = clean_records(_rows(spark, source_dir)).where(F.col("total").isNotNull())
+    records = _records(spark, source_dir, records).where(F.col("total").isNotNull())
     riders = riders_of()
     return records.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
@@ -394,9 +409,9 @@ GROUP BY file_name
 # Station reference data
 
 
-def station_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_name_variants(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Differing name spellings of one station number with how often each occurs."""
-    records = station_records(_rows(spark, source_dir)).where(F.col("station_name").isNotNull())
+    records = _station_records(spark, source_dir, records).where(F.col("station_name").isNotNull())
     names = records.groupBy("station_no", "station_name").agg(F.count(F.lit(1)).alias("records"))
     per_station = Window.partitionBy("station_no")
     return (
@@ -416,9 +431,9 @@ SELECT station_no, station_name, records FROM (
 """
 
 
-def station_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def station_catalog(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """One row per station: usual name, first and last service date, record count."""
-    records = station_records(_rows(spark, source_dir))
+    records = _station_records(spark, source_dir, records)
     base = records.groupBy("station_no").agg(
         F.min("service_date").alias("first_date"),
         F.max("service_date").alias("last_date"),
@@ -456,14 +471,14 @@ LEFT JOIN top ON top.station_no = b.station_no AND top.rn = 1
 """
 
 
-def weekend_weekday_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekend_weekday_ratio(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """Per station and year, average daily riders on weekends against weekdays.
 
     Commuter stations fall well below 1, leisure and shopping stations rise
     above it.  Averages are over the days with records; ``ratio`` is NULL
     without weekday riders.
     """
-    daily = _station_daily(station_records(_rows(spark, source_dir)))
+    daily = _station_daily(_station_records(spark, source_dir, records))
     weekend = F.weekday("service_date") >= 5
     out = daily.groupBy("station_no", F.year("service_date").alias("year")).agg(
         F.avg(F.when(~weekend, F.col("riders"))).alias("weekday_avg"),

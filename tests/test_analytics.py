@@ -3,6 +3,7 @@
 import pytest
 
 from metrotally.plans import analytics as A
+from metrotally.plans import records as R
 from tests.compare import assert_same_bag
 
 CASES = [
@@ -29,3 +30,11 @@ CASES = [
 def test_matches_reference_sql(spark, medium_dir, job, sql):
     n = assert_same_bag(job(spark, medium_dir), medium_dir, sql)
     assert n > 0
+
+
+def test_jobs_read_the_written_clean_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "clean")
+    R.ridership_clean(spark, small_dir, out_dir=out)
+    table = spark.read.parquet(f"{out}/records")
+    for job, sql in CASES:
+        assert_same_bag(job(spark, small_dir, records=table), small_dir, sql)
