@@ -50,8 +50,13 @@ def stream_rows(spark: SparkSession, source_dir: str, name: str = "ridership_row
 
 
 def stream_records(rows: DataFrame) -> DataFrame:
-    """Clean records of a stream: valid dates only, each file line once."""
-    typed = rows.select(*typed_columns()).where(F.col("service_date").isNotNull())
+    """Clean records of a stream: valid dates only, each file line once.
+
+    Lines are hash-partitioned on the line key before the cleaning; the
+    de-duplication state is partitioned the same way and reuses it.
+    """
+    spread = rows.repartition("file_name", "line_no")
+    typed = spread.select(*typed_columns()).where(F.col("service_date").isNotNull())
     return typed.dropDuplicates(["file_name", "line_no"]).select(*RECORD_COLUMNS)
 
 
