@@ -141,7 +141,11 @@ def flag_late(max_lag_days: int):
     State per file is the latest date and the highest line number seen, so
     lines must arrive in line order within a file (files may interleave).
     A line number at or below the highest one seen is a repeat and dropped.
+    Among copies of a line in one batch, the copy the batch cleaning keeps
+    wins: most filled fields, then the greatest values in column order.
     """
+    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
+
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
@@ -149,7 +153,11 @@ def flag_late(max_lag_days: int):
             prev_day = int(_to_days([prev_date])[0]) if prev_date is not None else None
         else:
             prev_day, prev_line = None, None
-        pdf = pdf.sort_values("line_no").drop_duplicates("line_no", keep="first")
+        pdf["_filled"] = pdf[payload].notna().sum(axis=1)
+        pdf = pdf.sort_values(
+            ["line_no", "_filled", *payload],
+            ascending=[True, False, *([False] * len(payload))], na_position="last",
+        ).drop_duplicates("line_no", keep="first")
         if prev_line is not None:
             pdf = pdf[pdf["line_no"] > prev_line]
         if pdf.empty:
@@ -179,11 +187,9 @@ def late_flagged_stream(rows: DataFrame, max_lag_days: int = 7) -> DataFrame:
     """Clean records of a stream with their file's prior latest date and a late flag."""
     ship_by_value(sys.modules[__name__])
     typed = rows.select(*typed_columns()).where(F.col("service_date").isNotNull())
-    slim = typed.select(
-        "file_name", "line_no", "file_year", "service_date", "station_no", "station_name",
-        "direction", riders_of().alias("riders"),
-    )
-    return slim.groupBy("file_name").applyInPandasWithState(
+    # All record columns travel along so the state function can choose between copies.
+    with_riders = typed.withColumn("riders", riders_of())
+    return with_riders.groupBy("file_name").applyInPandasWithState(
         flag_late(max_lag_days), LATE_OUTPUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

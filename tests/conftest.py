@@ -47,6 +47,12 @@ def medium_dir() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys whose copies differ."""
+    return str(data_root() / "odd")
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -2,8 +2,10 @@
 
 import shutil
 import uuid
+from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from metrotally.plans import analytics, records
@@ -12,7 +14,7 @@ from metrotally.streaming import ridership as S
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 def _split_input(spark, source_dir: str, folder: Path, parts: int) -> list[Path]:
@@ -51,11 +53,14 @@ def test_daily_totals_stream_matches_batch(spark, small_dir, tmp_path):
     assert _bag(result) == _bag(analytics.station_daily_totals(spark, small_dir))
 
 
-def test_late_drop_matches_batch_report(spark, small_dir, tmp_path):
-    # Stream lines in file and line order, several files per batch.
-    result = S.stream_late_drop(spark, small_dir, out_dir=str(tmp_path / "out"))
-    late = records.late_row_report(spark, small_dir).where(F.col("lag_days") > 7)
-    clean = records.ridership_clean(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_late_drop_matches_batch_report(spark, request, tmp_path, which):
+    # Stream lines in file and line order, several files per batch; the odd
+    # tables repeat lines with differing copies.
+    source = request.getfixturevalue(which)
+    result = S.stream_late_drop(spark, source, out_dir=str(tmp_path / "out"))
+    late = records.late_row_report(spark, source).where(F.col("lag_days") > 7)
+    clean = records.ridership_clean(spark, source)
     kept = clean.join(late.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     kept = kept.where(F.col("station_no").isNotNull() & (F.col("station_no") != 0))
     from metrotally.operators.clean import riders_of
