@@ -35,6 +35,8 @@ from metrotally.operators.sequence import prior_max
 from metrotally.plans.records_sql import (
     BAND_STRUCTS_SQL,
     CLEAN_RECORDS_SQL,
+    COPY_ORDER_SQL,
+    FILLED_SQL,
     LEADING_NUMBER_SQL,
     RIDERS_SQL,
     TYPED_SELECT_SQL,
@@ -257,12 +259,15 @@ QUARANTINE_BAD_ROWS_SQL = f"""
 WITH t AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY file_name, line_no
-                                 ORDER BY service_date IS NOT NULL DESC) AS rn
+                                 ORDER BY service_date IS NOT NULL DESC, {COPY_ORDER_SQL},
+                                          raw_date DESC NULLS LAST, raw_station DESC NULLS LAST,
+                                          bad_count DESC) AS rn
     FROM (
-      SELECT {TYPED_SELECT_SQL},
-             ridership_rows.service_date AS raw_date, ridership_rows.station_no AS raw_station,
-             ({" OR ".join(_bad_count_sql(f"ridership_rows.{c}") for c in BAND_COLUMNS + ["total"])}) AS bad_count
-      FROM ridership_rows)
+      SELECT *, {FILLED_SQL} AS _filled FROM (
+        SELECT {TYPED_SELECT_SQL},
+               ridership_rows.service_date AS raw_date, ridership_rows.station_no AS raw_station,
+               ({" OR ".join(_bad_count_sql(f"ridership_rows.{c}") for c in BAND_COLUMNS + ["total"])}) AS bad_count
+        FROM ridership_rows))
   ) WHERE rn = 1)
 SELECT file_name, line_no, raw_date AS service_date, raw_station AS station_no,
        CASE WHEN service_date IS NULL THEN 'bad_date'

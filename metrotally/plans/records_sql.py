@@ -71,13 +71,24 @@ TYPED_SELECT_SQL = f"""
        {_count('total')} AS total
 """
 
+# Number of filled record fields of a typed line.
+FILLED_SQL = _FILLED
+
+# Which copy of a repeated line counts: most filled fields, then the greatest
+# values in column order (NULL below any value).
+COPY_ORDER_SQL = "_filled DESC, " + ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["file_year", "service_date", "station_no", "station_name", "direction"]
+    + BAND_COLUMNS + ["total"]
+)
+
 # Typed values of every raw line, before lines are dropped or de-duplicated.
 TYPED_LINES_SQL = f"SELECT {TYPED_SELECT_SQL} FROM ridership_rows"
 
 # One record per distinct (file_name, line_no) with a real service date.
 CLEAN_RECORDS_SQL = f"""
 SELECT * EXCLUDE (_filled, _rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY _filled DESC) AS _rn
+  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY {COPY_ORDER_SQL}) AS _rn
   FROM (SELECT *, {_FILLED} AS _filled FROM ({TYPED_LINES_SQL}) WHERE service_date IS NOT NULL)
 ) WHERE _rn = 1
 """
