@@ -52,6 +52,18 @@ def test_markers_are_gap_free_and_ordered(spark, medium_dir):
     assert len(keys) == len(rows)
 
 
+def test_marker_export_keeps_null_fields(spark, medium_dir, tmp_path):
+    import json
+
+    out = str(tmp_path / "markers")
+    rows = M.station_markers(spark, medium_dir, out_dir=out).collect()
+    lines = [json.loads(t.value) for t in spark.read.text(out).collect()]
+    assert len(lines) == len(rows)
+    keys = {"id", "lat", "lng", "title", "station_name", "band", "riders"}
+    assert all(set(doc) == keys for doc in lines)
+    assert {doc["id"] for doc in lines} == {r.id for r in rows}
+
+
 def test_marker_records_keep_fields(spark, medium_dir):
     rows = M.marker_records(spark, medium_dir).collect()
     assert sorted(int(r.id[len("subway-"):]) for r in rows) == list(range(len(rows)))
