@@ -230,7 +230,14 @@ def run_coordinate_upload(spark: SparkSession, source_dir: str, folder: str | No
     table.replace(spark, rows.observe(observation, F.count(F.lit(1)).alias("rows")))
     written = int(observation.get["rows"])
     read_back = table.read(spark).count()
-    return UploadRun(table, status, last, written, read_back)
+    run = UploadRun(table, status, last, written, read_back)
+    # The load's log: counts written and read back, and the first rows.
+    last.select(
+        "request_id", F.lit(written).cast("bigint").alias("rows_written"),
+        F.lit(read_back).cast("bigint").alias("rows_read"),
+    ).write.mode("overwrite").parquet(f"{out}/report")
+    run.preview(spark).write.mode("overwrite").parquet(f"{out}/preview")
+    return run
 
 
 def coordinate_upload(spark: SparkSession, source_dir: str) -> DataFrame:
