@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", f"{checkpoints}/warehouse")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
