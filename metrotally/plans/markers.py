@@ -117,7 +117,7 @@ def summary_merge(spark: SparkSession, source_dir: str, folder: str | None = Non
     store = SummaryStore(folder or job_folder(spark, "summary_merge"))
     rows = _rows(spark, source_dir)
     store.merge(spark, clean_records(rows))
-    # A few file names (not rows) come to the driver; the filter reaches the scan.
+    # A few file names (not rows) come to the Spark driver; the filter reaches the scan.
     first = [r.file_name for r in
              rows.select("file_name").distinct().orderBy("file_name").limit(repeat_first).collect()]
     store.merge(spark, clean_records(rows.where(F.col("file_name").isin(first))))

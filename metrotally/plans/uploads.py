@@ -9,7 +9,7 @@ are skipped, and a request with no present file fails.  Requests run in
 table, so the table holds the rows of the last successful request.
 
 All checks are joins and aggregates over the manifest and the parsed
-files; no file content passes through the driver.
+files; no file content passes through the Spark driver.
 """
 
 from __future__ import annotations

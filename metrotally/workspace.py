@@ -60,7 +60,7 @@ def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value.
 
     Functions run by ``applyInPandas`` and friends are pickled by reference
-    when their module is importable on the driver; workers that do not have
+    when their module is importable on the Spark driver; workers that do not have
     this package installed could not load them.  Pickling the module by
     value makes the job self-contained.
     """
