@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.operators.indexing import dense_index
+from metrotally.workspace import broadcast_if_small
 
 
 def _new_table_name(prefix: str) -> str:
@@ -79,7 +80,7 @@ def batch_numbers(df: DataFrame, batch_col: str, name: str) -> DataFrame:
     small aggregate, not a sort of the rows.
     """
     batches = df.select(batch_col).distinct()
-    numbered = dense_index(batches, [F.col(batch_col)], "_b", start=1)
+    numbered = broadcast_if_small(dense_index(batches, [F.col(batch_col)], "_b", start=1))
     return df.join(numbered, batch_col).withColumn(name, F.col("_b").cast("int")).drop("_b")
 
 

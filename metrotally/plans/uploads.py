@@ -30,7 +30,7 @@ from metrotally.sources.uploads import (
     stripped_headers,
     upload_fields,
 )
-from metrotally.workspace import job_folder
+from metrotally.workspace import broadcast_if_small, job_folder
 
 # Reasons a request fails, in the order the checks apply.
 REASONS = ["unsafe_path", "unknown_column", "duplicate_target", "no_file"]
@@ -117,7 +117,8 @@ def mapped_values(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
     header lacks give no rows."""
     headers = stripped_headers(upload_lines).groupBy("file_name", F.col("header").alias("source_col")) \
         .agg(F.min("position").alias("field_no"))
-    pairs = manifest.join(headers, ["file_name", "source_col"])
+    # Mapping pairs are request metadata: broadcast them after a size check.
+    pairs = broadcast_if_small(manifest.join(headers, ["file_name", "source_col"]))
     lines = data_lines(upload_lines).select("file_name", "line_no")
     fields = upload_fields(upload_lines).select("file_name", "line_no", "field_no", "value")
     return (
@@ -138,7 +139,7 @@ def ingest_requests(manifest: DataFrame, upload_lines: DataFrame,
         .join(ok, "request_id", "left_semi")
         .where(~unsafe_path())
     )
-    lines = files.join(data_lines(upload_lines), "file_name")
+    lines = broadcast_if_small(files).join(data_lines(upload_lines), "file_name")
     values = mapped_values(manifest.join(ok, "request_id", "left_semi"), upload_lines)
     pivoted = values.groupBy("request_id", "file_name", "line_no").agg(
         *[F.max(F.when(F.col("target_col") == ko, F.col("value"))).alias(en)

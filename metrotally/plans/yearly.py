@@ -32,7 +32,7 @@ from metrotally.sources.ridership_csv import (
     ridership_line_fields,
 )
 from metrotally.sources.tables import read_table
-from metrotally.workspace import ensure_parallelism, job_folder
+from metrotally.workspace import broadcast_if_small, ensure_parallelism, job_folder
 
 YEAR_TABLE_DDL = ", ".join(
     ["file_name string", "line_no bigint", "service_date string", "station_no int",
@@ -66,7 +66,10 @@ def load_flagged(lines: DataFrame) -> DataFrame:
     The ragged flag compares the field count of the same parse with the
     file's header count (a small per-file table), so lines are parsed once.
     """
-    fields = ridership_line_fields(lines).join(header_counts(lines), "file_name", "left")
+    # One row per file: broadcast after a size check, so a large file's
+    # lines are never shuffled on their (skewed) file name.
+    headers = broadcast_if_small(header_counts(lines))
+    fields = ridership_line_fields(lines).join(headers, "file_name", "left")
     n = F.size("fields")
     malformed = (n < len(POSITIONAL_COLUMNS)) | F.coalesce(n > F.col("header_count"), F.lit(False))
     raw = {}

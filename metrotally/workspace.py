@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,6 +57,23 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a join side for broadcast only after counting it.
+
+    Used for per-file, per-request or per-station tables that are small in
+    practice but not bounded by construction: below ``max_rows`` they are
+    broadcast, so the large side (which may hold one file or station many
+    times over) is never shuffled on a skewed key; above it the join is
+    left to a shuffle join with adaptive skew handling.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value.
 
