@@ -92,6 +92,8 @@ def test_spread_matches_all_pairs(spark):
         2: [(36.4 + 0.001 * i, 127.4 + 0.002 * i) for i in range(20)],
         3: [(36.40, 127.40), (36.41, 127.42)],
         4: [(36.0, 127.0)],
+        # Spread over more than a hemisphere: the exhaustive fallback applies.
+        5: [(60.0, 0.0), (-60.0, 179.0), (0.0, 90.0), (10.0, -100.0), (-45.0, -45.0)],
     }
     rows = [(k, a, b) for k, pts in groups.items() for a, b in pts]
     df = spark.createDataFrame(rows, "station_no bigint, latitude double, longitude double")
