@@ -141,27 +141,27 @@ GROUP BY file_name, line_no HAVING sum(n) > 1
 
 
 def ridership_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per file: lines, repeats, unusable dates, missing stations and missing counts."""
-    rows = _rows(spark, source_dir)
-    per_line = rows.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    lines = per_line.groupBy("file_name").agg(
-        F.sum("_copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
-    )
-    records = clean_records(rows)
-    no_station = F.col("station_no").isNull() | (F.col("station_no") == 0)
-    missing = sum(F.col(b).isNull().cast("bigint") for b in BAND_COLUMNS)
-    kept = records.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(no_station, True)).alias("no_station"),
-        F.sum(missing).alias("missing_cells"),
+    """Per file: lines, repeats, unusable dates, missing stations and missing counts.
+
+    One shuffle on the line key gives every distinct line with its copy
+    count and chosen record; the per-file counts are a map-side-combined
+    aggregate of that.
+    """
+    outcomes = line_outcomes(_rows(spark, source_dir))
+    kept = F.col("_record").isNotNull()
+    station = F.col("_record.station_no")
+    missing = sum(F.col(f"_record.{b}").isNull().cast("bigint") for b in BAND_COLUMNS)
+    per_file = outcomes.groupBy("file_name").agg(
+        F.sum("copies").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count(F.when(kept, True)).alias("records"),
+        F.count(F.when(kept & (station.isNull() | (station == 0)), True)).alias("no_station"),
+        F.coalesce(F.sum(F.when(kept, missing)), F.lit(0).cast("bigint")).alias("missing_cells"),
     )
-    zero = F.lit(0).cast("bigint")
-    return lines.join(kept, "file_name", "left").select(
-        "file_name", "lines", "distinct_lines",
-        F.coalesce("records", zero).alias("records"),
-        (F.col("distinct_lines") - F.coalesce("records", zero)).alias("bad_date"),
-        F.coalesce("no_station", zero).alias("no_station"),
-        F.coalesce("missing_cells", zero).alias("missing_cells"),
+    return per_file.select(
+        "file_name", "lines", "distinct_lines", "records",
+        (F.col("distinct_lines") - F.col("records")).alias("bad_date"),
+        "no_station", "missing_cells",
     )
 
 
