@@ -124,8 +124,10 @@ FROM ({CLEAN_RECORDS_SQL}) WHERE station_no IS NOT NULL
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines delivered more than once, with their copy count and whether all copies agree."""
     rows = _rows(spark, source_dir)
-    # Group by every column first (NULLs group together), then per line.
-    variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Group by every column first (NULLs group together), then per line.  Both
+    # groupings are clustered by the line key, so one exchange serves both.
+    spread = rows.repartition("file_name", "line_no")
+    variants = spread.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         variants.groupBy("file_name", "line_no")
         .agg(F.sum("_n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"))
