@@ -434,24 +434,23 @@ SELECT station_no, station_name, records FROM (
 def station_catalog(spark: SparkSession, source_dir: str, records: DataFrame | None = None) -> DataFrame:
     """One row per station: usual name, first and last service date, record count."""
     records = _station_records(spark, source_dir, records)
-    base = records.groupBy("station_no").agg(
+    # One pass: per (station, name) first, then per station.
+    per_name = records.groupBy("station_no", "station_name").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("service_date").alias("first_date"),
         F.max("service_date").alias("last_date"),
-        F.count(F.lit(1)).alias("records"),
-    )
-    names = (
-        records.where(F.col("station_name").isNotNull())
-        .groupBy("station_no", "station_name").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("station_no").agg(
-            # Most frequent name; ties go to the smallest name.
-            F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("station_name"))).alias("_top"),
-            F.count(F.lit(1)).alias("names"),
-        )
     )
-    return base.join(names, "station_no", "left").select(
-        "station_no",
-        F.col("_top.station_name").alias("name"),
-        F.coalesce(F.col("names"), F.lit(0).cast("bigint")).alias("names"),
+    named = F.col("station_name").isNotNull()
+    # Most frequent name; ties go to the smallest name.
+    top = F.min(F.when(named, F.struct((-F.col("n")).alias("neg_n"), F.col("station_name"))))
+    return per_name.groupBy("station_no").agg(
+        top.alias("_top"),
+        F.count(F.when(named, True)).alias("names"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("n").alias("records"),
+    ).select(
+        "station_no", F.col("_top.station_name").alias("name"), "names",
         "first_date", "last_date", "records",
     )
 

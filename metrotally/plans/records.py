@@ -286,9 +286,11 @@ def late_row_report(spark: SparkSession, source_dir: str, max_lag_days: int = 7)
     Late means dated over ``max_lag_days`` before the latest date of the
     file's earlier lines, or dated in another year than the file.
     """
-    records = clean_records(_rows(spark, source_dir)).select(
+    # The running maximum reads the records twice (within blocks and per
+    # block); a slim written copy keeps the cleaning to one pass.
+    records = materialize(clean_records(_rows(spark, source_dir)).select(
         "file_name", "line_no", "file_year", "service_date"
-    )
+    ))
     with_prior = prior_max(records, "file_name", "line_no", "service_date", "prior_max")
     lag = F.datediff("prior_max", "service_date")
     other_year = F.year("service_date") != F.col("file_year")
