@@ -98,7 +98,8 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], passes: int = 2, seed:
 
     A document that holds over 1/200 of its pattern's tokens could miss a
     quota by much if it lay where a stretch ends.  Such documents are drawn
-    beforehand and lie at the start of the line or at its end.
+    beforehand and lie at the start of the line, largest first, or at its end,
+    largest last.
     """
     drawn = docs.withColumn("pattern", F.array_sort(F.array_distinct("sources"))).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id"))
@@ -126,7 +127,8 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], passes: int = 2, seed:
 
     large = F.col("size") * 200 > F.col("tokens")
     lucky = F.pmod(F.shiftright("draw", 20), F.lit(1 << 20)) < F.col("part") * (1 << 20)
-    place = F.when(~large, 1).when(lucky, 0).otherwise(2) * CELLS + F.pmod("draw", F.lit(CELLS))
+    rank = F.floor(F.col("size") * (CELLS - 1) / F.col("tokens"))
+    place = F.when(~large, CELLS + F.pmod("draw", F.lit(CELLS))).when(lucky, CELLS - rank).otherwise(2 * CELLS + rank)
     placed = drawn.withColumn("pattern", F.coalesce("pattern", F.array().cast(f"array<{kind}>"))).join(
         F.broadcast(plan), "pattern").withColumn("cell", place)  # at most MOST_PATTERNS rows
     before = Window.partitionBy("pattern").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
