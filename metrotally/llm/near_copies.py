@@ -130,13 +130,25 @@ def may_link(percent: int) -> F.Column:
     return sizes & (F.least("a.common", "b.common") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose shingle sets are similar enough."""
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose shingle sets are similar enough.
+
+    Only the texts of classes in ``pairs`` are read again for their full sets.
+    """
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    wanted = stored(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
+        .select("node", "doc_id", "digest"), "compared")
+    texts = docs.join(broadcast_ids(wanted.select("doc_id")), docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+    sets = stored(
+        shingle_sets(texts, width).join(broadcast_ids(wanted.select("digest", "node")), "digest")
+        .select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
-    return both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("all")).where(
-        F.col("shared") * 100 >= F.col("all") * percent).select("a", "b")
+    compared = both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+    close = F.col("shared") * (100 + percent) >= F.col("sizes") * percent
+    return stored(compared.where(close).select("a", "b"), "verified")
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,19 +178,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         F.count("*").alias("holders"),
         F.min(F.struct(((F.col("n") - F.col("common")) / F.col("n")).alias("alone"), "node", "n", "common")).alias("pivot"),
     ).where("holders > 1").select("shingle", "pivot.*")
-    to_pivot = stored(
-        active.alias("a").join(pivots.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
-        .where((F.col("a.node") != F.col("b.node")) & may_link(percent))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pivot-pairs")
-
-    wanted = active.select("node").distinct().join(classes, "node").select("node", "doc_id", "digest")
-    wanted = stored(wanted, "compared")
-    texts = docs.join(broadcast_ids(wanted.select("doc_id")), docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    sets = stored(
-        shingle_sets(texts, width).join(broadcast_ids(wanted.select("digest", "node")), "digest")
-        .select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
-
-    links = stored(verified(to_pivot, sets, percent), "pivot-links")
+    to_pivot = active.alias("a").join(pivots.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
+        (F.col("a.node") != F.col("b.node")) & may_link(percent)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    links = verified(to_pivot, classes, docs, width, percent)
     groups = connected_components(links)
 
     placed = active.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -189,8 +192,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_link(percent))
     pairs = across.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
         F.count("*").alias("shared"), F.min(F.least("a.matches", "b.matches")).alias("needed")).where("shared >= needed")
-    more = stored(verified(pairs.select("a", "b"), sets, percent), "other-links")
-    groups = connected_components(links.union(more))
+    groups = connected_components(links.union(verified(pairs, classes, docs, width, percent)))
 
     members = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
