@@ -10,7 +10,7 @@ without comparing all pairs:
    picks its own k: frequent shingles in its prefix promise many candidates,
    and then a longer prefix with more required matches is cheaper.
 3. Every list of classes that share a prefix shingle is compared with one
-   pivot, the class with the fewest shingles of its own.  That joins groups
+   pivot, the class with the fewest rarer shingles.  That joins groups
    of copies at a cost linear in their size.
 4. Only classes that still lie in different groups are paired with each
    other, and verified once enough prefix shingles match.
@@ -64,9 +64,10 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[n
     """A set's rarest shingles, and how many of them a similar set must share.
 
     ``frequency`` estimates how many other sets hold a shingle of each bucket.
-    Reading their lists costs one unit an entry; verifying a candidate costs a
-    share of the set's size.  A candidate needs k matches, so k more shingles
-    divide the number of candidates by about k.
+    Pairing with an entry of their lists costs one unit.  A candidate that is
+    verified costs a fifth of the set's size, but only one in a hundred passes
+    the bounds on size and place.  A candidate needs k matches, so asking for k
+    divides the number of candidates by about k.
     """
     n = len(shingles)
     needed = -(-percent * n // 100)
@@ -74,7 +75,7 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[n
     order = np.lexsort((shingles, others))
     listed = np.cumsum(others[order])
     options = range(1, min(MOST_MATCHES, needed) + 1)
-    matches = min(options, key=lambda k: listed[n - needed + k - 1] * (1 + n / 16 / k))
+    matches = min(options, key=lambda k: listed[n - needed + k - 1] * (1 + n / 500 / k))
     return shingles[order[: n - needed + matches]], matches
 
 
@@ -124,10 +125,20 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "digest binary, shingles array<long>")
 
 
+def needed() -> F.Column:
+    return F.least("a.matches", "b.matches")
+
+
 def may_link(percent: int) -> F.Column:
-    """Whether sets a and b are close enough in size and have enough shingles that others hold too."""
+    """Whether classes a and b, which share a shingle, can be similar enough.
+
+    ``at`` is the shingle's place in each set's order.  If it is among the
+    first ones that they share, as many as are ``needed``, they cannot share
+    more than what follows it and the few before.
+    """
     sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    return sizes & (F.least("a.common", "b.common") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
+    most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + needed() - 1
+    return sizes & (most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -141,8 +152,8 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
         .select("node", "doc_id", "digest"), "compared")
     texts = docs.join(broadcast_ids(wanted.select("doc_id")), docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     sets = stored(
-        shingle_sets(texts, width).join(broadcast_ids(wanted.select("digest", "node")), "digest")
-        .select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
+        shingle_sets(texts, width).join(broadcast_ids(wanted.select("digest", "node")), "digest").select("node", "shingles"),
+        "shingle-sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
@@ -165,19 +176,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         "classes")
 
     first = signed.join(broadcast_ids(classes.select(F.col("node").alias("row"))), "row", "left_semi")
-    postings = first.select(F.col("row").alias("node"), F.explode("prefix").alias("shingle"))
+    postings = first.select(F.col("row").alias("node"), F.posexplode("prefix").alias("at", "shingle"))
     repeated = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
-    listed = stored(postings.join(repeated, "shingle"), "postings")
-
-    sizes = signed.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("own"))
-    common = listed.groupBy("node").agg(F.count("*").alias("held")).join(sizes, "node").select(
-        "node", "n", "matches", (F.col("n") - F.col("own") + F.col("held")).alias("common"))
-    active = stored(listed.join(common.where(F.col("common") * 100 >= F.col("n") * percent), "node"), "candidates")
+    sizes = signed.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "matches")
+    active = stored(postings.join(repeated, "shingle").join(sizes, "node"), "postings")
 
-    pivots = active.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min(F.struct(((F.col("n") - F.col("common")) / F.col("n")).alias("alone"), "node", "n", "common")).alias("pivot"),
-    ).where("holders > 1").select("shingle", "pivot.*")
+    # The pivot has the fewest rarer shingles before the common one.
+    pivots = active.groupBy("shingle").agg(F.min(
+        F.struct((F.col("at") / F.col("n")).alias("rare"), "node", "n", "at", "matches")).alias("pivot")).select("shingle", "pivot.*")
     to_pivot = active.alias("a").join(pivots.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.node") != F.col("b.node")) & may_link(percent)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
@@ -191,7 +197,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     across = open_lists.alias("a").join(open_lists.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_link(percent))
     pairs = across.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("a.matches", "b.matches")).alias("needed")).where("shared >= needed")
+        F.count("*").alias("shared"), F.min(needed()).alias("needed")).where("shared >= needed")
     groups = connected_components(links.union(verified(pairs, classes, docs, width, percent)))
 
     members = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
