@@ -34,6 +34,7 @@ from metrotally.llm.shingles import shingle_hashes, text_chunks
 from metrotally.llm.tables import broadcast_ids, read_table, stored
 
 BUCKET_BITS = 18
+PROFILE_BITS = 6
 MOST_MATCHES = 4
 
 
@@ -84,11 +85,16 @@ def digest(shingles: np.ndarray) -> bytes:
 
 
 def list_column(arrays: list[np.ndarray]) -> pa.Array:
-    values = np.concatenate([np.empty(0, dtype=np.uint64), *arrays]).view(np.int64)
+    values = np.concatenate([np.empty(0, dtype=np.uint64), *arrays], dtype=np.uint64, casting="unsafe").view(np.int64)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), pa.array(values))
 
 
-SIGNED = "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>"
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles have each value of their top bits; two sets share at most the smaller counts."""
+    return np.bincount((shingles >> np.uint64(64 - PROFILE_BITS)).astype(np.int64), minlength=1 << PROFILE_BITS)
+
+
+SIGNED = "doc_id long, n_shingles long, digest binary, matches int, prefix array<long>, profile array<long>"
 
 
 def sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -107,7 +113,8 @@ def sign(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array([digest(s) for s in sets], pa.binary()),
                     pa.array([k for _, k in prefixes], pa.int32()),
                     list_column([p for p, _ in prefixes]),
-                ], ["doc_id", "n_shingles", "digest", "matches", "prefix"])
+                    list_column([profile(s) for s in sets]),
+                ], ["doc_id", "n_shingles", "digest", "matches", "prefix", "profile"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signatures, SIGNED)
 
@@ -138,15 +145,26 @@ def may_link(percent: int) -> F.Column:
     """
     sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
     most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + needed() - 1
-    return sizes & (most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
+    return sizes & close(most, F.col("a.n") + F.col("b.n"), percent)
+
+
+def close(shared: F.Column, sizes: F.Column, percent: int) -> F.Column:
+    """Whether ``shared`` is ``percent`` of the union of two sets whose sizes add up to ``sizes``."""
+    return shared * (100 + percent) >= sizes * percent
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, signed: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose shingle sets are similar enough.
 
-    Only the texts of classes in ``pairs`` are read again for their full sets.
+    The profiles rule out most pairs that only share a passage.  For the
+    others, texts are read again for their full sets.
     """
-    pairs = stored(pairs.select("a", "b"), "pairs")
+    profiles = [signed.select(F.col("row").alias(x), F.col("profile").alias(f"profile_{x}")) for x in "ab"]
+    least = F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b))
+    both = F.concat("profile_a", "profile_b")
+    shared, sizes = (F.aggregate(x, F.lit(0).cast("long"), lambda total, n: total + n) for x in (least, both))
+    pairs = stored(
+        pairs.join(profiles[0], "a").join(profiles[1], "b").where(close(shared, sizes, percent)).select("a", "b"), "pairs")
     wanted = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
         .select("node", "doc_id", "digest"), "compared")
@@ -158,8 +176,7 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
     compared = both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    close = F.col("shared") * (100 + percent) >= F.col("sizes") * percent
-    return stored(compared.where(close).select("a", "b"), "verified")
+    return stored(compared.where(close(F.col("shared"), F.col("sizes"), percent)).select("a", "b"), "verified")
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -187,7 +204,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     to_pivot = active.alias("a").join(pivots.alias("b"), F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.node") != F.col("b.node")) & may_link(percent)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    links = verified(to_pivot, classes, docs, width, percent)
+    links = verified(to_pivot, signed, classes, docs, width, percent)
     groups = connected_components(links)
 
     placed = active.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -198,7 +215,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_link(percent))
     pairs = across.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
         F.count("*").alias("shared"), F.min(needed()).alias("needed")).where("shared >= needed")
-    groups = connected_components(links.union(verified(pairs, classes, docs, width, percent)))
+    groups = connected_components(links.union(verified(pairs, signed, classes, docs, width, percent)))
 
     members = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
