@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # One field after a comma: a "-enclosed field (doubled quotes inside) that
 # ends at a comma or the line end, or else any run of non-comma characters.
-_FIELD = r'("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive groups: a backtracking one needs stack for every character.
+_FIELD = r'("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
 
 def _col(c) -> Column:
@@ -31,7 +32,7 @@ def split_csv_fields(line, skip_space_after_delimiter: bool = False) -> Column:
     fields = F.regexp_extract_all(prefixed, F.lit(pattern), 1)
     if skip_space_after_delimiter:
         # The first field follows no delimiter: keep its leading spaces.
-        first = F.regexp_extract(col, r'^("(?:[^"]|"")*"(?=,|$)|[^,]*)', 1)
+        first = F.regexp_extract(col, r'^("(?:[^"]++|"")*+"(?=,|$)|[^,]*)', 1)
         fields = F.when(
             F.size(fields) > 0,
             F.concat(F.array(first), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))),
@@ -42,6 +43,6 @@ def split_csv_fields(line, skip_space_after_delimiter: bool = False) -> Column:
 def unquote_field(c) -> Column:
     """Remove enclosing quotes and turn doubled quotes inside into one."""
     col = _col(c)
-    enclosed = col.rlike(r'^"(?:[^"]|"")*"$')
+    enclosed = col.rlike(r'^"(?:[^"]++|"")*+"$')
     inner = F.regexp_replace(F.regexp_extract(col, r'(?s)^"(.*)"$', 1), '""', '"')
     return F.when(enclosed, inner).otherwise(col)

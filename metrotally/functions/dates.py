@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 # Date layouts found in the ridership exports, tried in this order.
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
-    (r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$", "yyyy.MM.dd"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{8}\z", "yyyyMMdd"),
+    (r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z", "yyyy.MM.dd"),
 ]
 
 

@@ -9,18 +9,19 @@ cast only sees text that a pattern has already validated.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading number of a text: optional white space, sign, digits with an
-# optional fraction (or a fraction alone) and an optional exponent.
-LEADING_NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+# Leading number of a text: optional spaces, sign, digits with an optional
+# fraction (or a fraction alone); then an optional exponent.
+PLAIN_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
+EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 # An optional sign then digits, commas allowed between digits (1,234).
-GROUPED_INTEGER_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)*$"
+GROUPED_INTEGER_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)*\z"
 # A decimal with optional grouping commas, fraction and exponent.
 GROUPED_DECIMAL_PATTERN = (
-    r"^[+-]?(?:[0-9]+(?:,[0-9]+)*(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+    r"^[+-]?(?:[0-9]+(?:,[0-9]+)*(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 )
 # Spellings read as booleans.
 BOOLEAN_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
@@ -37,25 +38,28 @@ def digits_to_bigint(text: Column) -> Column:
     (slow when it fails) only sees the rare longer texts.
     """
     return (
-        F.when(text.rlike(r"^[0-9]{1,18}$"), text.cast("bigint"))
-        .when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+        F.when(text.rlike(r"^[0-9]{1,18}\z"), text.cast("bigint"))
+        .when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     )
 
 
-def leading_number(c) -> Column:
-    """The leading number of a text as a double; 0 when there is none, NULL for NULL."""
+def leading_number(c, exponent: bool = True) -> Column:
+    """The leading number of a text as a double; 0 when there is none, NULL for NULL.
+
+    Without ``exponent``, ``1e3`` is 1.
+    """
     # NULL input gives a NULL match, which stays NULL through the cast.
-    text = F.regexp_extract(_col(c), LEADING_NUMBER_PATTERN, 1)
+    text = F.regexp_extract(_col(c), f"^ *({PLAIN_NUMBER}{EXPONENT if exponent else ''})", 1)
     return F.when(text == "", F.lit(0.0)).otherwise(text.cast("double"))
 
 
-def lenient_int(c) -> Column:
+def lenient_int(c, exponent: bool = True) -> Column:
     """Store text in an int column without failing.
 
     Leading number, rounded half away from zero, clamped to the int range,
     0 when there is no leading number and NULL for NULL.
     """
-    rounded = F.round(leading_number(c), 0)
+    rounded = F.round(leading_number(c, exponent), 0)
     # Comparisons with NULL are never true, so NULL falls through unchanged.
     clamped = (
         F.when(rounded > F.lit(float(INT_MAX)), F.lit(float(INT_MAX)))

@@ -142,7 +142,7 @@ def load_transform(rows: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         clean_key("service_date").alias("service_date"),
-        lenient_int(clean_key("station_no")).alias("station_no"),
+        lenient_int(clean_key("station_no"), exponent=False).alias("station_no"),
         clean_key("station_name").alias("station_name"),
         clean_key("direction").alias("direction"),
         *[strip_separators(b).alias(b) for b in BAND_COLUMNS],

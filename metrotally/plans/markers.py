@@ -32,9 +32,10 @@ SUMMARY_KEYS = ["station_no", "station_name", "band"]
 SUMMARY_TABLE = "station_timeband_summary"
 
 # The map service's statement, over the summary and coordinate tables.
+# {summary} and {coordinate} stand for the tables' names.
 MAP_QUERY = (
     f"select s.`{KO_STATION_NAME}`, c.`{KO_LATITUDE}`, c.`{KO_LONGITUDE}` "
-    f"from station_timeband_summary as s join coordinate as c "
+    f"from {{summary}} as s join {{coordinate}} as c "
     f"on s.`{KO_STATION_NO}` = c.`{KO_STATION_NO}`"
 )
 
@@ -156,15 +157,8 @@ def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME),
         F.col("latitude").alias(KO_LATITUDE), F.col("longitude").alias(KO_LONGITUDE),
     )
-    summary.createOrReplaceTempView("station_timeband_summary")
-    coords.createOrReplaceTempView("coordinate")
-    try:
-        # The statement is analysed here; the views are not needed afterwards.
-        result = spark.sql(MAP_QUERY).toDF("station_name", "latitude", "longitude")
-    finally:
-        spark.catalog.dropTempView("station_timeband_summary")
-        spark.catalog.dropTempView("coordinate")
-    return result
+    # Spark puts private views in place of the names, so the caller's own views stay.
+    return spark.sql(MAP_QUERY, summary=summary, coordinate=coords).toDF("station_name", "latitude", "longitude")
 
 
 def marker_records(spark: SparkSession, source_dir: str, prefix: str = MARKER_PREFIX) -> DataFrame:

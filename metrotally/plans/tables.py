@@ -37,7 +37,8 @@ class VersionedTable:
     def replace(self, spark: SparkSession, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and point the table at it."""
         self.version += 1
-        path = f"{self.folder}/v{self.version:05d}"
+        # A name of its own, so that a later process can replace the table in the same folder.
+        path = f"{self.folder}/{_new_table_name(f'v{self.version:05d}')}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -42,11 +42,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def stream_rows(spark: SparkSession, source_dir: str, name: str = "ridership_rows",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The raw table's files in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The raw table in ``source_dir`` as a stream, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 def stream_records(rows: DataFrame) -> DataFrame:
