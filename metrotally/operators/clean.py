@@ -24,6 +24,7 @@ from metrotally.functions import (
     year_after,
 )
 
+LINE_KEY = ["file_name", "line_no"]
 RECORD_COLUMNS = (
     ["file_name", "line_no", "file_year", "service_date", "station_no",
      "station_name", "direction"] + BAND_COLUMNS + ["total"]
@@ -53,67 +54,44 @@ def typed_columns(file_prefix: str = "ridership_") -> list[Column]:
     ]
 
 
-def typed_line_values(rows: DataFrame, file_prefix: str = "ridership_") -> DataFrame:
-    """Per-line typed values, before any line is dropped or de-duplicated."""
-    return rows.select(*typed_columns(file_prefix))
+def one_copy_per_line(rows: DataFrame) -> DataFrame:
+    """Distinct lines of ``ridership_rows``, each with ``copies``, how often it was delivered.
 
-
-def dedupe_lines(values: DataFrame, columns=RECORD_COLUMNS) -> DataFrame:
-    """Keep one copy per ``(file_name, line_no)``.
-
-    Copies are normally identical.  When they are not, the copy with the
-    most filled fields wins and the remaining tie goes to the greatest
-    values, so the choice never depends on partitioning or arrival order.
+    Copies are normally identical.  When they are not, the one with the most
+    non-NULL columns counts, then the greatest by its columns in table order,
+    so the choice never depends on partitioning or arrival order.
     """
-    payload = [c for c in columns if c not in ("file_name", "line_no")]
+    payload = [c for c in rows.columns if c not in LINE_KEY]
     filled = sum(F.col(c).isNotNull().cast("int") for c in payload)
-    best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in payload]))
-    return (
-        values.groupBy("file_name", "line_no")
-        .agg(best.alias("_best"))
-        .select("file_name", "line_no", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    )
+    best = F.max(F.struct(filled.alias("_filled"), *payload)).alias("_best")
+    lines = rows.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(best, F.count(F.lit(1)).alias("copies"))
+    return lines.select(*LINE_KEY, *[F.col(f"_best.{c}").alias(c) for c in payload], "copies")
 
 
 def clean_records(rows: DataFrame) -> DataFrame:
     """Records of ``ridership_rows``: one per distinct file line with a real date.
 
-    The raw lines are hash-partitioned on the line key first.  That is the
-    exchange the de-duplication needs anyway (the aggregate reuses it), and
-    placing it before the cleaning spreads the per-line expressions over all
-    shuffle partitions even when the input arrives as a few large splits.
+    The exchange that brings the copies of a line together also spreads the
+    per-line expressions over all shuffle partitions, even when the input
+    arrives as a few large splits.
     """
-    spread = rows.repartition("file_name", "line_no")
-    values = typed_line_values(spread).where(F.col("service_date").isNotNull())
-    return dedupe_lines(values).select(*RECORD_COLUMNS)
+    return one_copy_per_line(rows).select(*typed_columns()).where(F.col("service_date").isNotNull())
 
 
 def line_outcomes(rows: DataFrame) -> DataFrame:
     """One row per distinct line: its record (NULL without a real date) and its copy count.
 
     Serves both the clean records and the count of left-out lines from one
-    shuffle: ``_record`` holds the chosen copy as a struct, ``copies`` the
-    number of times the line was delivered.
+    shuffle.
     """
-    spread = rows.repartition("file_name", "line_no")
-    values = typed_line_values(spread)
-    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
-    filled = sum(F.col(c).isNotNull().cast("int") for c in payload)
-    chosen = F.when(
-        F.col("service_date").isNotNull(),
-        F.struct(filled.alias("_filled"), *[F.col(c) for c in payload]),
-    )
-    return values.groupBy("file_name", "line_no").agg(
-        F.max(chosen).alias("_record"), F.count(F.lit(1)).alias("copies")
-    )
+    payload = [c for c in RECORD_COLUMNS if c not in LINE_KEY]
+    record = F.when(F.col("service_date").isNotNull(), F.struct(*payload))
+    return one_copy_per_line(rows).select(*typed_columns(), "copies").select(*LINE_KEY, record.alias("_record"), "copies")
 
 
 def records_of(outcomes: DataFrame) -> DataFrame:
     """The clean records among ``line_outcomes``."""
-    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
-    return outcomes.where(F.col("_record").isNotNull()).select(
-        "file_name", "line_no", *[F.col(f"_record.{c}").alias(c) for c in payload]
-    )
+    return outcomes.where(F.col("_record").isNotNull()).select(*LINE_KEY, "_record.*")
 
 
 def left_out_counts(outcomes: DataFrame) -> DataFrame:
@@ -126,12 +104,16 @@ def left_out_counts(outcomes: DataFrame) -> DataFrame:
     return per_file.unpivot(["file_name"], ["repeat", "bad_date"], "reason", "lines")
 
 
-def station_records(rows: DataFrame) -> DataFrame:
-    """Clean records that name a station (station_no neither NULL nor 0)."""
-    records = clean_records(rows)
+def named_stations(records: DataFrame) -> DataFrame:
+    """The records that name a station (station_no neither NULL nor 0)."""
     return records.where(F.col("station_no").isNotNull() & (F.col("station_no") != 0))
 
 
+def station_records(rows: DataFrame) -> DataFrame:
+    """Clean records that name a station."""
+    return named_stations(clean_records(rows))
+
+
 def load_transform(rows: DataFrame) -> DataFrame:
     """The yearly load's per-column cleaning, one output row per input row.
 

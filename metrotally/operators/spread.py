@@ -9,8 +9,9 @@ into sub-groups (by a hash of the point) whose hulls are computed in
 parallel, and only their vertices meet in the group's final step; no task
 ever holds more than one sub-group's points or one group's hull vertices.
 
-The projection is valid for points within one hemisphere around the centre;
-a group spread wider falls back to comparing its points block by block.
+A farthest point is sure to be a vertex only where no two points lie over 90
+degrees apart.  The extents in latitude and longitude tell; a group spread
+wider has its points compared block by block.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def max_distance_m(lat: np.ndarray, lng: np.ndarray) -> float:
     if len(lat) < 2:
         return 0.0
     v = _unit_vectors(lat, lng)
-    xy = _projection(v, v.sum(axis=0))
+    xy = _projection(v, v.sum(axis=0)) if np.ptp(lat) + np.ptp(lng) <= 90 else None
     if xy is None:
         return _haversine_max(lat, lng)
     keep = _hull_indices(xy)
@@ -130,9 +131,10 @@ def point_spread(points: DataFrame, sub_groups: int = 64) -> DataFrame:
         "station_no", "latitude", "longitude",
         (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"),
     )
-    centres = xyz.groupBy("station_no").agg(
-        F.sum("x").alias("cx"), F.sum("y").alias("cy"), F.sum("z").alias("cz")
-    )
+    extent = sum(F.max(c) - F.min(c) for c in ("latitude", "longitude"))
+    # A centre of zeros has no projection.
+    centres = xyz.groupBy("station_no").agg(*(
+        F.when(extent <= 90, F.sum(c)).otherwise(0.0).alias(f"c{c}") for c in "xyz"))
     located = xyz.join(centres, "station_no").withColumn(
         "_sub", F.pmod(F.xxhash64("latitude", "longitude"), F.lit(sub_groups))
     )

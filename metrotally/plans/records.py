@@ -21,6 +21,7 @@ from metrotally.operators.clean import (
     left_out_counts,
     line_outcomes,
     load_transform as load_transform_op,
+    one_copy_per_line,
     records_of,
     remove_band_quotes,
     riders_of,
@@ -34,9 +35,8 @@ from metrotally.operators.reshape import unpivot_bands as unpivot_bands_op
 from metrotally.operators.sequence import prior_max
 from metrotally.plans.records_sql import (
     BAND_STRUCTS_SQL,
+    CHOSEN_LINES_SQL,
     CLEAN_RECORDS_SQL,
-    COPY_ORDER_SQL,
-    FILLED_SQL,
     LEADING_NUMBER_SQL,
     RIDERS_SQL,
     TYPED_SELECT_SQL,
@@ -200,33 +200,19 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
     any_bad_count = F.lit(False)
     for c in BAND_COLUMNS + ["total"]:
         any_bad_count = any_bad_count | F.coalesce(_bad_count(c), F.lit(False))
-    # Spread on the line key first: the per-line aggregate reuses the partitioning.
-    values = rows.repartition("file_name", "line_no").select(
-        *typed_columns(),
-        F.col("service_date").alias("raw_date"),
-        F.col("station_no").alias("raw_station"),
-        any_bad_count.alias("bad_count"),
+    typed = one_copy_per_line(rows).select(
+        *typed_columns(), F.col("service_date").alias("raw_date"),
+        F.col("station_no").alias("raw_station"), any_bad_count.alias("bad_count"),
     )
-    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
-    filled = sum(F.col(c).isNotNull().cast("int") for c in payload)
-    best = F.max(F.struct(
-        F.col("service_date").isNotNull().alias("_dated"), filled.alias("_filled"),
-        *[F.col(c) for c in payload], "raw_date", "raw_station", "bad_count",
-    ))
-    lines = values.groupBy("file_name", "line_no").agg(best.alias("_b"))
-
-    def b(c: str):
-        return F.col(f"_b.{c}")
-
     reason = (
-        F.when(b("service_date").isNull(), "bad_date")
-        .when(b("station_no").isNull() | (b("station_no") == 0), "no_station")
-        .when(b("bad_count"), "bad_count")
+        F.when(F.col("service_date").isNull(), "bad_date")
+        .when(F.col("station_no").isNull() | (F.col("station_no") == 0), "no_station")
+        .when(F.col("bad_count"), "bad_count")
     )
-    return lines.select(
-        "file_name", "line_no", b("raw_date").alias("service_date"),
-        b("raw_station").alias("station_no"), reason.alias("reason"),
-        *[b(c).alias(f"_rec_{c}") for c in payload],
+    return typed.select(
+        "file_name", "line_no", F.col("raw_date").alias("service_date"),
+        F.col("raw_station").alias("station_no"), reason.alias("reason"),
+        *[F.col(c).alias(f"_rec_{c}") for c in RECORD_COLUMNS if c not in ("file_name", "line_no")],
     )
 
 
@@ -259,18 +245,9 @@ def _bad_count_sql(c: str) -> str:
 
 QUARANTINE_BAD_ROWS_SQL = f"""
 WITH t AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_name, line_no
-                                 ORDER BY service_date IS NOT NULL DESC, {COPY_ORDER_SQL},
-                                          raw_date DESC NULLS LAST, raw_station DESC NULLS LAST,
-                                          bad_count DESC) AS rn
-    FROM (
-      SELECT *, {FILLED_SQL} AS _filled FROM (
-        SELECT {TYPED_SELECT_SQL},
-               ridership_rows.service_date AS raw_date, ridership_rows.station_no AS raw_station,
-               ({" OR ".join(_bad_count_sql(f"ridership_rows.{c}") for c in BAND_COLUMNS + ["total"])}) AS bad_count
-        FROM ridership_rows))
-  ) WHERE rn = 1)
+  SELECT {TYPED_SELECT_SQL}, l.service_date AS raw_date, l.station_no AS raw_station,
+         ({" OR ".join(_bad_count_sql(f"l.{c}") for c in BAND_COLUMNS + ["total"])}) AS bad_count
+  FROM ({CHOSEN_LINES_SQL}) AS l)
 SELECT file_name, line_no, raw_date AS service_date, raw_station AS station_no,
        CASE WHEN service_date IS NULL THEN 'bad_date'
             WHEN station_no IS NULL OR station_no = 0 THEN 'no_station'

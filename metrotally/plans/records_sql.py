@@ -53,12 +53,6 @@ def _date(text: str) -> str:
 
 
 _BANDS = ", ".join(f"{_count(b)} AS {b}" for b in BAND_COLUMNS)
-_FILLED = " + ".join(
-    f"CAST({c} IS NOT NULL AS INTEGER)"
-    for c in ["file_year", "service_date", "station_no", "station_name", "direction"]
-    + BAND_COLUMNS + ["total"]
-)
-
 # Select list typing one raw line (reads the raw columns of ridership_rows).
 TYPED_SELECT_SQL = f"""
        file_name, line_no,
@@ -71,26 +65,23 @@ TYPED_SELECT_SQL = f"""
        {_count('total')} AS total
 """
 
-# Number of filled record fields of a typed line.
-FILLED_SQL = _FILLED
-
-# Which copy of a repeated line counts: most filled fields, then the greatest
-# values in column order (NULL below any value).
-COPY_ORDER_SQL = "_filled DESC, " + ", ".join(
-    f"{c} DESC NULLS LAST"
-    for c in ["file_year", "service_date", "station_no", "station_name", "direction"]
-    + BAND_COLUMNS + ["total"]
-)
-
-# Typed values of every raw line, before lines are dropped or de-duplicated.
-TYPED_LINES_SQL = f"SELECT {TYPED_SELECT_SQL} FROM ridership_rows"
+_RAW = ["service_date", "station_no", "station_name", "direction", *BAND_COLUMNS, "total"]
+
+# One copy of every raw line: most non-NULL columns, then the greatest values
+# in table order (NULL below any value).
+CHOSEN_LINES_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY file_name, line_no
+      ORDER BY {" + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _RAW)} DESC,
+               {", ".join(f"{c} DESC NULLS LAST" for c in _RAW)}) AS _rn
+  FROM ridership_rows
+) WHERE _rn = 1
+"""
 
 # One record per distinct (file_name, line_no) with a real service date.
 CLEAN_RECORDS_SQL = f"""
-SELECT * EXCLUDE (_filled, _rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY {COPY_ORDER_SQL}) AS _rn
-  FROM (SELECT *, {_FILLED} AS _filled FROM ({TYPED_LINES_SQL}) WHERE service_date IS NOT NULL)
-) WHERE _rn = 1
+SELECT * FROM (SELECT {TYPED_SELECT_SQL} FROM ({CHOSEN_LINES_SQL})) WHERE service_date IS NOT NULL
 """
 
 STATION_RECORDS_SQL = f"""

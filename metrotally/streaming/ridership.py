@@ -1,43 +1,30 @@
 """Streaming ingestion, running daily totals and late-record dropping.
 
-Lines are cleaned exactly as the batch cleaning does (the same column
-expressions), and each ``(file_name, line_no)`` counts once across all
-batches through Spark's streaming de-duplication state.  Sinks are
-exactly-once: the Parquet file sink commits through its own log, and the
-``foreachBatch`` sinks write each batch to a folder named by its batch id,
-so a replayed batch replaces its own output instead of adding to it.
+Lines may arrive in any batch and more than once, and a later copy of a line
+may be better than the one already counted.  So each batch stores its raw
+lines under its batch id and then derives the tables of the file years it
+touched anew, from all lines stored for those years and with the rules of the
+batch cleaning.  A replayed batch replaces its own lines; there is no state
+besides the stored lines and the stream's own progress.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from metrotally.operators.clean import RECORD_COLUMNS, riders_of, typed_columns
+from metrotally.functions import year_after
+from metrotally.operators.clean import RECORD_COLUMNS, clean_records, named_stations, one_copy_per_line, riders_of
+from metrotally.operators.sequence import prior_max
 from metrotally.plans.records_sql import CLEAN_RECORDS_SQL, RIDERS_SQL, STATION_RECORDS_SQL
+from metrotally.plans.tables import read_if_exists
 from metrotally.sources.tables import TABLES
-from metrotally.workspace import checkpoint_root, job_folder, ship_by_value
+from metrotally.workspace import checkpoint_root, job_folder, materialize
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to disk) unless configured otherwise.
-
-    The de-duplication state holds one key per line ever seen, which can far
-    exceed executor memory.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+DAY_KEYS = ["station_no", "service_date", "direction"]
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def stream_rows(spark: SparkSession, source_dir: str, name: str = "ridership_rows",
@@ -49,182 +36,93 @@ def stream_rows(spark: SparkSession, source_dir: str, name: str = "ridership_row
     return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
-def stream_records(rows: DataFrame) -> DataFrame:
-    """Clean records of a stream: valid dates only, each file line once.
+def run_batches(rows: DataFrame, out: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand every new batch of ``rows`` to ``apply``, from the progress saved in ``out`` on."""
+    rows.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(apply).trigger(
+        availableNow=True).start().awaitTermination()
 
-    Lines are hash-partitioned on the line key before the cleaning; the
-    de-duplication state is partitioned the same way and reuses it.
-    """
-    spread = rows.repartition("file_name", "line_no")
-    typed = spread.select(*typed_columns()).where(F.col("service_date").isNotNull())
-    return typed.dropDuplicates(["file_name", "line_no"]).select(*RECORD_COLUMNS)
 
+def keep_by_year(spark: SparkSession, rows: DataFrame, out: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``derive(clean records)`` of all lines ever streamed, one part a file year; returns the table."""
+    stored = f"{out}/lines"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = one_copy_per_line(batch).drop("copies").withColumn("file_year", year_after(F.col("file_name"), "ridership_"))
+        lines.write.mode("overwrite").partitionBy("file_year").parquet(f"{stored}/batch={batch_id}")
+        every = spark.read.schema(f"{TABLES['ridership_rows']}, batch bigint, file_year int").parquet(stored)
+        # One row a year, read from the names of the partitions.
+        for year, in every.where(F.col("batch") == batch_id).select("file_year").distinct().collect():
+            of_year = every.where(F.col("file_year").eqNullSafe(year)).drop("batch", "file_year")
+            derive(clean_records(of_year)).drop("file_year").write.mode("overwrite").parquet(
+                f"{out}/table/file_year={NO_YEAR if year is None else year}")
 
-def ingest(rows: DataFrame, table_path: str, checkpoint: str):
-    """Start appending clean records to a table partitioned by file year."""
-    use_rocksdb_state(rows.sparkSession)
-    return (
-        stream_records(rows).writeStream.format("parquet")
-        .option("path", table_path).option("checkpointLocation", checkpoint)
-        .partitionBy("file_year").outputMode("append")
-        .trigger(availableNow=True).start()
-    )
+    run_batches(rows, out, apply)
+    return spark.read.parquet(f"{out}/table")
 
 
 def ridership_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
     """Ingest ridership lines as a stream into the clean year table; returns the table."""
+    rows = stream_rows(spark, source_dir, files_per_batch=files_per_batch)
     out = out_dir or job_folder(spark, "stream_ingest")
-    query = ingest(stream_rows(spark, source_dir, files_per_batch=files_per_batch),
-                   f"{out}/records", f"{out}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS)
+    return keep_by_year(spark, rows, out, lambda records: records).select(*RECORD_COLUMNS)
 
 
-# ---------------------------------------------------------------------------
-# Running daily totals
-
-
-def daily_totals_stream(rows: DataFrame) -> DataFrame:
-    """Riders and records per station, date and direction, updated per batch."""
-    records = stream_records(rows).where(
-        F.col("station_no").isNotNull() & (F.col("station_no") != 0)
-    )
-    return records.groupBy("station_no", "service_date", "direction").agg(
-        F.sum(riders_of()).alias("riders"), F.count(F.lit(1)).alias("records")
-    )
-
-
-def _overwrite_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def daily_totals(records: DataFrame) -> DataFrame:
+    """Riders and records per station, date and direction."""
+    return named_stations(records).groupBy(*DAY_KEYS).agg(
+        F.sum(riders_of()).alias("riders"), F.count(F.lit(1)).alias("records"))
 
 
 def stream_daily_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Maintain daily riders per station and direction from a stream of lines.
 
-    The aggregate's state survives restarts in the checkpoint; every batch
-    rewrites the full totals table from that state.
+    Totals are kept per file year; a date that several years' files mention
+    is added up on reading.
     """
+    rows = stream_rows(spark, source_dir, files_per_batch=files_per_batch)
     out = out_dir or job_folder(spark, "stream_daily_totals")
-    use_rocksdb_state(spark)
-    totals = daily_totals_stream(stream_rows(spark, source_dir, files_per_batch=files_per_batch))
-    query = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(_overwrite_batch(f"{out}/totals"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/totals")
-
-
-# ---------------------------------------------------------------------------
-# Dropping late records
-
-LATE_OUTPUT = (
-    "file_name string, line_no bigint, file_year int, service_date date, station_no int, "
-    "station_name string, direction string, riders bigint, prior_max date, lag_days int, late boolean"
-)
-LATE_STATE = "max_date date, max_line bigint"
-
-
-def _to_days(values) -> np.ndarray:
-    return pd.to_datetime(pd.Series(values)).to_numpy().astype("datetime64[D]").astype(np.int64)
-
-
-def flag_late(max_lag_days: int):
-    """Per file: flag records dated over ``max_lag_days`` before the file's progress.
-
-    State per file is the latest date and the highest line number seen, so
-    lines must arrive in line order within a file (files may interleave).
-    A line number at or below the highest one seen is a repeat and dropped.
-    Among copies of a line in one batch, the copy the batch cleaning keeps
-    wins: most filled fields, then the greatest values in column order.
-    """
-    payload = [c for c in RECORD_COLUMNS if c not in ("file_name", "line_no")]
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            prev_date, prev_line = state.get
-            prev_day = int(_to_days([prev_date])[0]) if prev_date is not None else None
-        else:
-            prev_day, prev_line = None, None
-        pdf["_filled"] = pdf[payload].notna().sum(axis=1)
-        pdf = pdf.sort_values(
-            ["line_no", "_filled", *payload],
-            ascending=[True, False, *([False] * len(payload))], na_position="last",
-        ).drop_duplicates("line_no", keep="first")
-        if prev_line is not None:
-            pdf = pdf[pdf["line_no"] > prev_line]
-        if pdf.empty:
-            return
-        days = _to_days(pdf["service_date"])
-        running = np.maximum.accumulate(days)
-        prior = np.empty(len(days), dtype=np.float64)
-        prior[0] = np.nan if prev_day is None else prev_day
-        if len(days) > 1:
-            prior[1:] = running[:-1]
-            if prev_day is not None:
-                prior[1:] = np.maximum(prior[1:], prev_day)
-        lag = prior - days
-        out = pdf.assign(
-            prior_max=[None if np.isnan(p) else dt.date(1970, 1, 1) + dt.timedelta(days=int(p)) for p in prior],
-            lag_days=pd.array([None if np.isnan(x) else int(x) for x in lag], dtype="Int32"),
-            late=np.nan_to_num(lag, nan=-1) > max_lag_days,
-        )
-        top = int(running[-1]) if prev_day is None else max(int(running[-1]), prev_day)
-        state.update((dt.date(1970, 1, 1) + dt.timedelta(days=top), int(pdf["line_no"].max())))
-        yield out[[c.split()[0] for c in LATE_OUTPUT.split(", ")]]
-
-    return fn
-
-
-def late_flagged_stream(rows: DataFrame, max_lag_days: int = 7) -> DataFrame:
-    """Clean records of a stream with their file's prior latest date and a late flag."""
-    ship_by_value(sys.modules[__name__])
-    typed = rows.select(*typed_columns()).where(F.col("service_date").isNotNull())
-    # All record columns travel along so the state function can choose between copies.
-    with_riders = typed.withColumn("riders", riders_of())
-    return with_riders.groupBy("file_name").applyInPandasWithState(
-        flag_late(max_lag_days), LATE_OUTPUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _split_batch(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~F.col("late")).write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
-        batch.where(F.col("late")).write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
-    return write
+    return keep_by_year(spark, rows, out, daily_totals).groupBy(*DAY_KEYS).agg(
+        F.sum("riders").alias("riders"), F.sum("records").alias("records"))
 
 
 def stream_late_drop(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                      files_per_batch: int | None = None, max_lag_days: int = 7) -> DataFrame:
     """Daily riders per station and direction over the streamed records that are not late.
 
+    Late means dated over ``max_lag_days`` before the latest date of the
+    file's earlier lines.  Lines must arrive in line order within a file; one
+    at or before the last line of an earlier batch is a repeat and dropped.
+    Every batch leaves each file's latest date and line for the next ones.
     Late records are written to their own table as the report of dropped lines.
     """
     out = out_dir or job_folder(spark, "stream_late_drop")
     checkpoint_root(spark)
-    use_rocksdb_state(spark)
-    flagged = late_flagged_stream(stream_rows(spark, source_dir, files_per_batch=files_per_batch),
-                                  max_lag_days)
-    query = (
-        flagged.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(_split_batch(out))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    kept = spark.read.parquet(f"{out}/kept").where(
-        F.col("station_no").isNotNull() & (F.col("station_no") != 0)
-    )
-    return kept.groupBy("station_no", "service_date", "direction").agg(
-        F.sum("riders").alias("riders"), F.count(F.lit(1)).alias("records")
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        records = clean_records(batch).select("file_name", "line_no", *DAY_KEYS, riders_of().alias("riders"))
+        progress = read_if_exists(batch.sparkSession, f"{out}/progress")
+        if progress is None:
+            records = records.withColumn("max_date", F.lit(None).cast("date"))
+        else:
+            reached = progress.where(F.col("batch") < batch_id).groupBy("file_name").agg(
+                F.max("max_date").alias("max_date"), F.max("max_line").alias("max_line"))
+            records = records.join(reached, "file_name", "left").where(
+                F.col("max_line").isNull() | (F.col("line_no") > F.col("max_line"))).drop("max_line")
+        records = materialize(records)
+        placed = prior_max(records, "file_name", "line_no", "service_date", "earlier")
+        lag = F.datediff(F.greatest("earlier", "max_date"), "service_date")
+        flagged = placed.withColumn("late", F.coalesce(lag > max_lag_days, F.lit(False))).drop("earlier", "max_date")
+        flagged.where(~F.col("late")).write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
+        flagged.where("late").write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
+        records.groupBy("file_name").agg(
+            F.max("service_date").alias("max_date"), F.max("line_no").alias("max_line")
+        ).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
+
+    run_batches(stream_rows(spark, source_dir, files_per_batch=files_per_batch), out, apply)
+    return named_stations(spark.read.parquet(f"{out}/kept")).groupBy(*DAY_KEYS).agg(
+        F.sum("riders").alias("riders"), F.count(F.lit(1)).alias("records"))
 
 
 # Reference SQL: the streams end with the batch results over the same table.
