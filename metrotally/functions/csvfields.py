@@ -18,25 +18,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_csv_fields(line, skip_space_after_delimiter: bool = False) -> Column:
+def split_csv_fields(line, skip_spaces: bool = False) -> Column:
     """Split a line at commas outside quotes; returns the raw fields, quotes kept.
 
-    A line with no comma gives one field.  With
-    ``skip_space_after_delimiter`` spaces that follow a comma are dropped
-    before the next field starts.
+    A line with no comma gives one field.  With ``skip_spaces`` the spaces
+    before each field, the first included, are dropped.
     """
-    pattern = (", *" if skip_space_after_delimiter else ",") + _FIELD
+    pattern = (", *" if skip_spaces else ",") + _FIELD
     col = _col(line)
     # Prefixing a comma gives every field, the first included, a delimiter to match.
     prefixed = F.concat(F.lit(","), col)
     fields = F.regexp_extract_all(prefixed, F.lit(pattern), 1)
-    if skip_space_after_delimiter:
-        # The first field follows no delimiter: keep its leading spaces.
-        first = F.regexp_extract(col, r'^("(?:[^"]++|"")*+"(?=,|$)|[^,]*)', 1)
-        fields = F.when(
-            F.size(fields) > 0,
-            F.concat(F.array(first), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))),
-        ).otherwise(fields)
     return F.when(col.isNotNull(), fields)
 
 

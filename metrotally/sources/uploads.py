@@ -44,7 +44,7 @@ def decoded_upload_lines(upload_lines: DataFrame) -> DataFrame:
 
 def _split(decoded: DataFrame) -> DataFrame:
     """One row per field: position from 1 and text with enclosing quotes removed."""
-    fields = split_csv_fields(F.col("text"), skip_space_after_delimiter=True)
+    fields = split_csv_fields(F.col("text"), skip_spaces=True)
     return decoded.select(
         "file_name", "line_no", "bad_bytes", F.posexplode(fields).alias("pos", "raw_field")
     ).select(

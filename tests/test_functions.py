@@ -80,6 +80,6 @@ def test_csv_fields(spark):
     fields = _apply(spark, lines, split_csv_fields)
     assert fields == [["a", "b", '"c,d"', "", '"x""y"'], ["a"], ["a", ""], ['"a"x', "b"],
                       ["x", ' "q', 'r"', " s"]]
-    skipped = _apply(spark, lines[-1:], lambda c: split_csv_fields(c, skip_space_after_delimiter=True))
+    skipped = _apply(spark, lines[-1:], lambda c: split_csv_fields(c, skip_spaces=True))
     assert skipped == [["x", '"q,r"', "s"]]
     assert _apply(spark, ['"a""b"', '"a"x', "plain", '""'], unquote_field) == ['a"b', '"a"x', "plain", ""]

@@ -23,9 +23,9 @@ TARGETS = ["역번호", "역명", "위도", "경도"]
 
 
 def split_line(line: str, skip_space: bool = True) -> list[str]:
-    fields, i, n, first = [], 0, len(line), True
+    fields, i, n = [], 0, len(line)
     while True:
-        if not first and skip_space:
+        if skip_space:
             while i < n and line[i] == " ":
                 i += 1
         if i < n and line[i] == '"':
@@ -55,7 +55,6 @@ def split_line(line: str, skip_space: bool = True) -> list[str]:
         if i >= n:
             return fields
         i += 1
-        first = False
 
 
 def read_files(source_dir: str) -> dict[str, dict[int, tuple[list[str], bool]]]:
