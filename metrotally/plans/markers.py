@@ -11,18 +11,24 @@ broadcasts a side only once its measured size is under the threshold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS, KO_LATITUDE, KO_LONGITUDE, KO_STATION_NAME, KO_STATION_NO
-from metrotally.operators.clean import clean_records, station_records
+from metrotally.operators.clean import clean_records, one_copy_per_line, station_records, typed_columns
 from metrotally.operators.indexing import dense_index, prefixed_id
 from metrotally.operators.reshape import unpivot_bands
 from metrotally.operators import spread as spread_module
 from metrotally.operators.spread import point_spread
-from metrotally.plans.records_sql import BAND_STRUCTS_SQL, CLEAN_RECORDS_SQL, STATION_RECORDS_SQL
+from metrotally.plans.records import write_clean_records
+from metrotally.plans.records_sql import BAND_STRUCTS_SQL, CLEAN_RECORDS_SQL, STATION_RECORDS_SQL, TYPED_SELECT_SQL
 from metrotally.plans.tables import VersionedTable, read_if_exists
-from metrotally.plans.uploads import coordinate_rows
+from metrotally.plans.uploads import COORDINATE_TABLE, coordinate_rows, run_requests
+from metrotally.plans.yearly import CSV_LOAD_POSITIONAL_SQL
+from metrotally.sources.files import ridership_files, upload_files
+from metrotally.sources.ridership_csv import positional_fields
 from metrotally.sources.tables import read_table
 from metrotally.workspace import job_folder, materialize, ship_by_value
 
@@ -32,10 +38,9 @@ SUMMARY_KEYS = ["station_no", "station_name", "band"]
 SUMMARY_TABLE = "station_timeband_summary"
 
 # The map service's statement, over the summary and coordinate tables.
-# {summary} and {coordinate} stand for the tables' names.
 MAP_QUERY = (
     f"select s.`{KO_STATION_NAME}`, c.`{KO_LATITUDE}`, c.`{KO_LONGITUDE}` "
-    f"from {{summary}} as s join {{coordinate}} as c "
+    f"from {SUMMARY_TABLE} as s join {COORDINATE_TABLE} as c "
     f"on s.`{KO_STATION_NO}` = c.`{KO_STATION_NO}`"
 )
 
@@ -44,6 +49,12 @@ def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "ridership_rows")
 
 
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Clean records of yearly CSV lines, one per line number; these files have no published total."""
+    fields = positional_fields(lines).withColumn("total", F.lit(None).cast("string"))
+    return one_copy_per_line(fields).select(*typed_columns("subway_")).where(F.col("service_date").isNotNull())
+
+
 def timeband_summary(records: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Riders per station number, name and band label (NULL when every count is NULL).
 
@@ -80,30 +91,40 @@ GROUP BY 1, 2, 3
 
 
 class SummaryStore:
-    """The summary kept current by merging files in.
+    """The summary kept current part by part, a part being a file or a file year.
 
-    Each merged file's contribution is stored in its own partition of a
-    contributions table; merging writes only the partitions of new files,
+    Each part's contribution is stored in its own partition of a
+    contributions table; merging writes only the partitions of new parts,
     so a file merged twice counts once.  The summary table is then replaced
     by the sum of all contributions.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, part: str = "file_name"):
         self.folder = folder.rstrip("/")
+        self.part = part
         self.contributions = f"{self.folder}/contributions"
         self.summary = VersionedTable(f"{self.folder}/summary", name=SUMMARY_TABLE)
 
-    def merged_files(self, spark: SparkSession) -> DataFrame | None:
+    def merged_parts(self, spark: SparkSession) -> DataFrame | None:
         current = read_if_exists(spark, self.contributions)
-        return None if current is None else current.select("file_name").distinct()
+        return None if current is None else current.select(self.part).distinct()
 
     def merge(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """Merge the records' files that are not merged yet; returns the summary."""
-        done = self.merged_files(spark)
+        """Merge the records' parts that are not merged yet; returns the summary."""
+        done = self.merged_parts(spark)
         if done is not None:
-            records = records.join(done, "file_name", "left_anti")
-        contribution = materialize(timeband_summary(records, ["file_name"]))
-        contribution.write.mode("append").partitionBy("file_name").parquet(self.contributions)
+            records = records.join(done, self.part, "left_anti")
+        contribution = materialize(timeband_summary(records, [self.part]))
+        contribution.write.mode("append").partitionBy(self.part).parquet(self.contributions)
+        return self.refresh(spark)
+
+    def replace_part(self, spark: SparkSession, value: int | str, records: DataFrame) -> DataFrame:
+        """Let ``records`` stand for everything merged before as part ``value``; returns the summary."""
+        materialize(timeband_summary(records)).write.mode("overwrite").parquet(f"{self.contributions}/{self.part}={value}")
+        return self.refresh(spark)
+
+    def refresh(self, spark: SparkSession) -> DataFrame:
+        """Replace the summary table by the sum of all contributions."""
         all_rows = spark.read.parquet(self.contributions)
         total = all_rows.groupBy("station_no", "station_name", "band").agg(
             F.sum("riders").alias("riders")
@@ -128,6 +149,39 @@ def summary_merge(spark: SparkSession, source_dir: str, folder: str | None = Non
 SUMMARY_MERGE_SQL = SUMMARY_TABLE_REFRESH_SQL
 
 
+def year_correction_refresh(spark: SparkSession, source_dir: str, folder: str | None = None,
+                            year: int = 2016) -> DataFrame:
+    """Replace one file year of the stored records by its newly delivered files and update the summary.
+
+    Only that year's partition of the records and of the summary's
+    contributions is written again.
+    """
+    out = folder or job_folder(spark, "year_correction")
+    write_clean_records(clean_records(_rows(spark, source_dir)), f"{out}/records")
+    store = SummaryStore(f"{out}/summary", part="file_year")
+    store.merge(spark, spark.read.parquet(f"{out}/records"))
+
+    lines = read_table(spark, source_dir, "ridership_lines")
+    delivered = lines.where(F.col("file_name").startswith(f"subway_{year}_"))
+    # Read in full before the old partition goes.
+    records = materialize(records_from_lines(delivered).drop("file_year"))
+    records.write.mode("overwrite").parquet(f"{out}/records/file_year={year}")
+    return store.replace_part(spark, year, records).select(*SUMMARY_KEYS, "riders")
+
+
+YEAR_CORRECTION_REFRESH_SQL = f"""
+WITH records AS (
+    SELECT * FROM ({CLEAN_RECORDS_SQL}) WHERE file_year IS DISTINCT FROM 2016
+    UNION ALL BY NAME
+    SELECT * FROM (SELECT {TYPED_SELECT_SQL} FROM (
+        SELECT DISTINCT *, NULL::VARCHAR AS total FROM ({CSV_LOAD_POSITIONAL_SQL}) WHERE file_name LIKE 'subway\\_2016\\_%' ESCAPE '\\'))
+    WHERE service_date IS NOT NULL)
+SELECT station_no, station_name, s.band AS band, CAST(sum(s.riders) AS BIGINT) AS riders
+FROM (SELECT station_no, station_name, unnest({BAND_STRUCTS_SQL}) AS s FROM records WHERE station_no IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+
 def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeband_summary(clean_records(_rows(spark, source_dir)))
 
@@ -147,8 +201,25 @@ def station_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("station_no", "station_name", "band", "riders", "lat", "lng")
 
 
-def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The map service's SQL text over the summary and coordinate tables."""
+def map_from_files(spark: SparkSession, ridership_path: str, upload_path: str, manifest: DataFrame,
+                   folder: str | None = None) -> DataFrame:
+    """The positioned summary rows of the map, from yearly CSV files and coordinate uploads on disk.
+
+    Loads the records into a table partitioned by year and overwrites the
+    summary and coordinate tables.  Requested files that are absent are
+    skipped and listed in ``coordinate/skipped_files``.
+    """
+    out = folder or job_folder(spark, "map_from_files")
+    write_clean_records(records_from_lines(ridership_files(spark, ridership_path)), f"{out}/records")
+    summary = VersionedTable(f"{out}/summary", name=SUMMARY_TABLE)
+    summary.replace(spark, timeband_summary(spark.read.parquet(f"{out}/records")))
+    uploads = run_requests(spark, manifest, upload_files(spark, upload_path), f"{out}/coordinate")
+    return join_coordinates(summary.read(spark), uploads.table.read(spark)).select(
+        *SUMMARY_KEYS, "riders", "lat", "lng")
+
+
+def service_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The summary and coordinate tables, with the column names that the service's statements use."""
     summary = _summary(spark, source_dir).select(
         F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME),
         "band", "riders",
@@ -157,8 +228,48 @@ def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME),
         F.col("latitude").alias(KO_LATITUDE), F.col("longitude").alias(KO_LONGITUDE),
     )
-    # Spark puts private views in place of the names, so the caller's own views stay.
-    return spark.sql(MAP_QUERY, summary=summary, coordinate=coords).toDF("station_name", "latitude", "longitude")
+    return {SUMMARY_TABLE: summary, COORDINATE_TABLE: coords}
+
+
+def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The map service's SQL text over the summary and coordinate tables."""
+    return run_select(spark, MAP_QUERY, service_tables(spark, source_dir)).toDF("station_name", "latitude", "longitude")
+
+
+def run_select(spark: SparkSession, statement: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run a caller's SELECT over ``tables``, whose names it uses like those of any table.
+
+    The names hold for this statement alone, so tables and views of the same
+    name that the caller has stay as they are.
+    """
+    text = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    names = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+    return spark.sql(f"WITH {names} (\n{text}\n)", **tables)
+
+
+def select_records(spark: SparkSession, statements: list[str], tables: dict[str, DataFrame]) -> DataFrame:
+    """Every result row of every statement as a JSON object, NULL fields kept."""
+    results = [
+        run_select(spark, text, tables).select(
+            F.lit(n).alias("statement_no"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+        for n, text in enumerate(statements, 1)]
+    return reduce(DataFrame.unionAll, results)
+
+
+# Riders per station, stations without a full position, and how many stations the map lacks per band.
+SERVICE_STATEMENTS = [
+    f"select `{KO_STATION_NO}`, sum(riders) as `합계` from {SUMMARY_TABLE} group by `{KO_STATION_NO}`",
+    f"select `{KO_STATION_NAME}`, `{KO_LATITUDE}`, `{KO_LONGITUDE}` from {COORDINATE_TABLE} "
+    f"where `{KO_LATITUDE}` is null or `{KO_LONGITUDE}` is null",
+    f"select s.band, count(distinct s.`{KO_STATION_NO}`) as n from {SUMMARY_TABLE} s left join {COORDINATE_TABLE} c "
+    f"on s.`{KO_STATION_NO}` = c.`{KO_STATION_NO}` where c.`{KO_STATION_NO}` is null group by s.band",
+]
+
+
+def caller_select(spark: SparkSession, source_dir: str, statements: list[str] = SERVICE_STATEMENTS) -> DataFrame:
+    """Run SELECT statements over the service's tables; every row as a record keyed by column name."""
+    tables = {name: materialize(table) for name, table in service_tables(spark, source_dir).items()}
+    return select_records(spark, statements, tables)
 
 
 def marker_records(spark: SparkSession, source_dir: str, prefix: str = MARKER_PREFIX) -> DataFrame:

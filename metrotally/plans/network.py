@@ -6,15 +6,20 @@ or ordered, so a station with many records costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS
+from metrotally.functions import grouped_to_bigint, null_if_token, strip_padding, trim_spaces
+from metrotally.functions.geo import EARTH_RADIUS_M, haversine_m
 from metrotally.operators.clean import riders_of, station_records
 from metrotally.operators.reshape import unpivot_bands
 from metrotally.plans.records_sql import BAND_STRUCTS_SQL, STATION_RECORDS_SQL
 from metrotally.plans.uploads import ingest_requests, typed_coordinates
 from metrotally.sources.tables import read_table
+from metrotally.sources.uploads import upload_fields
 from metrotally.workspace import job_folder, materialize
 
 # Web map tiles end short of the poles.
@@ -49,6 +54,80 @@ def coordinate_register(spark: SparkSession, source_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
+# Edges of the cells searched one after the other, in metres; the last cell holds the whole globe.
+CELL_EDGES = [2_000.0, 16_000.0, 128_000.0, 1_024_000.0, 4 * EARTH_RADIUS_M]
+
+
+def nearest(points: DataFrame, count: int = 3) -> DataFrame:
+    """The ``count`` nearest other stations of each station, from one row per station.
+
+    Space is cut into cells, and a station meets only those in its own and the
+    adjacent cells.  Whatever lies within a cell's edge is among them, so a
+    station is done once its last neighbour is that near.  The few remote ones
+    search again with larger cells.
+    """
+    phi, lam = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    placed = materialize(points.select(
+        "station_no", "latitude", "longitude", *(((at + 1) * EARTH_RADIUS_M).alias(axis) for axis, at in axes.items())))
+    waiting, found = placed, []
+    order = Window.partitionBy("station_no").orderBy("distance_m", "neighbour_no")
+    for edge in CELL_EDGES:
+        cells = {axis: F.floor(F.col(axis) / edge) for axis in axes}
+        others = placed.select(
+            F.col("station_no").alias("neighbour_no"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
+            *(cell.alias(f"cell_{axis}") for axis, cell in cells.items()))
+        asked = waiting
+        for axis, cell in cells.items():
+            asked = asked.withColumn(f"cell_{axis}", F.explode(F.array(cell - 1, cell, cell + 1)))
+        met = asked.join(others, [f"cell_{axis}" for axis in axes]).where("station_no != neighbour_no")
+        ranked = met.select("station_no", "neighbour_no", haversine_m("latitude", "longitude", "lat", "lng").alias("distance_m")) \
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= count)
+        near = materialize(ranked.select("station_no", "position", "neighbour_no", "distance_m"))
+        if edge == CELL_EDGES[-1]:
+            found.append(near)
+            break
+        # A little less than the edge, for rounding.
+        done = near.where((F.col("position") == count) & (F.col("distance_m") < 0.999 * edge)).select("station_no")
+        found.append(near.join(done, "station_no", "left_semi"))
+        waiting = materialize(waiting.join(done, "station_no", "left_anti"))
+        if waiting.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, found)
+
+
+def nearest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three nearest other stations of each station, to direct riders elsewhere when it closes."""
+    return nearest(coordinate_register(spark, source_dir))
+
+
+# Header names of the columns that hold a station's line and its number.
+LINE_HEADERS = ["노선", "line"]
+NUMBER_HEADERS = ["고유역번호", "역번호", "station_id"]
+
+
+def stations_of_lines(upload_lines: DataFrame) -> DataFrame:
+    """(line, station_no), each once, from the uploaded files that have both columns."""
+    header = strip_padding("header")
+
+    def field(names: list[str]) -> Column:
+        return null_if_token(trim_spaces(F.min(F.when(header.isin(names), F.struct("field_no", "value")))["value"]))
+
+    listed = upload_fields(upload_lines).where(~F.col("bad_bytes")).groupBy("file_name", "line_no").agg(
+        field(LINE_HEADERS).alias("line"), grouped_to_bigint(field(NUMBER_HEADERS)).alias("station_no"))
+    return listed.select("line", "station_no").dropna().distinct()
+
+
+def line_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly stations and riders of each subway line; stations on no line count under NULL."""
+    yearly = _station_records(spark, source_dir).groupBy(
+        F.col("station_no").cast("bigint").alias("station_no"), F.year("service_date").alias("year")).agg(
+        F.sum(riders_of()).alias("riders"))
+    lines = stations_of_lines(read_table(spark, source_dir, "upload_lines"))
+    return yearly.join(lines, "station_no", "left").groupBy("line", "year").agg(
+        F.count("*").alias("stations"), F.sum("riders").alias("riders"))
+
+
 def tiles(points: DataFrame, zooms: range) -> DataFrame:
     """Stations, riders and mean position per map tile, from one row per station."""
     phi = F.radians("latitude")

@@ -68,8 +68,12 @@ def record_order():
 
 
 def write_clean_records(records: DataFrame, path: str) -> None:
-    """Write records partitioned by file year, replacing any earlier table."""
-    records.write.mode("overwrite").partitionBy("file_year").parquet(path)
+    """Write records partitioned by file year, replacing any earlier table.
+
+    Gathering a year's records first keeps the number of files in line with
+    the amount of data, not with the number of tasks.
+    """
+    records.hint("rebalance", F.col("file_year")).write.mode("overwrite").partitionBy("file_year").parquet(path)
 
 
 def ridership_clean(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,7 +107,7 @@ def ridership_history_build(spark: SparkSession, source_dir: str,
         "station_no", "direction", riders_of().alias("riders_day"),
         F.col("total").alias("total_published"),
     )
-    history.write.mode("overwrite").partitionBy("year").parquet(out)
+    history.hint("rebalance", F.col("year")).write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.parquet(out).select(
         "year", "file_name", "line_no", "service_date", "station_no", "direction",
         "riders_day", "total_published",

@@ -45,6 +45,10 @@ class VersionedTable:
         writer.parquet(path)
         if spark.catalog.tableExists(self.name):
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+            known = {c.lower() for c in spark.table(self.name).columns}
+            added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in known]
+            if added:
+                spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
             spark.catalog.refreshTable(self.name)
         else:
             spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
@@ -52,6 +56,13 @@ class VersionedTable:
             spark.sql(f"MSCK REPAIR TABLE {self.name}")
         return self.version
 
+    def append(self, spark: SparkSession, df: DataFrame) -> None:
+        """Add rows to the table's present version, or start the table with them."""
+        if spark.catalog.tableExists(self.name):
+            df.select(*spark.table(self.name).columns).write.insertInto(self.name)
+        else:
+            self.replace(spark, df)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from metrotally.bands import COORDINATE_TARGETS
 from metrotally.functions import grouped_to_bigint, grouped_to_double, null_if_token, trim_spaces
-from metrotally.plans.tables import VersionedTable, append_rows
+from metrotally.plans.tables import VersionedTable
 from metrotally.sources.tables import read_table
 from metrotally.sources.uploads import (
     decoded_upload_lines,
@@ -30,7 +30,7 @@ from metrotally.sources.uploads import (
     stripped_headers,
     upload_fields,
 )
-from metrotally.workspace import broadcast_if_small, job_folder
+from metrotally.workspace import broadcast_if_small, job_folder, materialize
 
 # Reasons a request fails, in the order the checks apply.
 REASONS = ["unsafe_path", "unknown_column", "duplicate_target", "no_file"]
@@ -203,18 +203,21 @@ class UploadRun:
 
 def preview_rows(table: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in (station_no, station_name, latitude, longitude) order, NULLs first."""
-    return table.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
+    return table.select(*PREVIEW_ORDER).orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
 
 
 def run_coordinate_upload(spark: SparkSession, source_dir: str, folder: str | None = None) -> UploadRun:
+    """Run the stored upload requests and overwrite the coordinate table."""
+    return run_requests(spark, *_inputs(spark, source_dir), folder or job_folder(spark, "coordinate"))
+
+
+def run_requests(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out: str) -> UploadRun:
     """Run the upload requests and overwrite the coordinate table.
 
     Writes the request audit, the skipped files and the lines with
     undecodable bytes next to the table, then reads the table back and
     counts it.
     """
-    out = folder or job_folder(spark, "coordinate")
-    manifest, lines = _inputs(spark, source_dir)
     status = request_status(manifest, lines)
     status.write.mode("overwrite").parquet(f"{out}/requests")
     checks = file_checks(manifest, lines)
@@ -345,12 +348,68 @@ def upload_request_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coordinate_append(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every successful request's rows appended to the coordinate table, tagged by request."""
+    """Every successful request's rows appended to the coordinate table, tagged by request.
+
+    The table starts from an empty version, so another run gives the same rows.
+    """
     manifest, lines = _inputs(spark, source_dir)
-    out = out_dir or job_folder(spark, "coordinate_append")
+    table = VersionedTable(f"{out_dir or job_folder(spark, 'coordinate_append')}/table", name=COORDINATE_TABLE)
     rows = typed_coordinates(ingest_requests(manifest, lines))
-    append_rows(rows, out)
-    return spark.read.parquet(out).select("request_id", *PREVIEW_ORDER)
+    table.replace(spark, spark.createDataFrame([], rows.schema))
+    table.append(spark, rows)
+    return table.read(spark).select("request_id", *PREVIEW_ORDER)
+
+
+def write_uploads(spark: SparkSession, rows: DataFrame, choices: DataFrame, folder: str) -> list[str]:
+    """Write each request's rows to the table and in the mode chosen for it; returns the tables' names.
+
+    ``choices`` has request_id, requested_at, table_name and mode (``overwrite``
+    or ``append``) of the successful requests.  What a table held before its
+    last overwrite is lost anyway, so each table is written once: with the rows
+    from that request on, or, without one, by adding all rows to what it holds.
+    """
+    turn = F.struct("requested_at", "request_id")
+    restart = F.max(F.when(F.col("mode") == "overwrite", turn)).over(Window.partitionBy("table_name"))
+    lasting = choices.withColumn("restart", restart).where(F.col("restart").isNull() | (turn >= F.col("restart")))
+    loads = materialize(lasting.select("request_id", "table_name", F.col("restart").isNotNull().alias("restarted")))
+    loaded = materialize(rows.join(loads, "request_id"))
+    # One row a table comes to the Spark driver: its name and whether it starts anew.
+    tables = loads.select("table_name", "restarted").distinct().orderBy("table_name").collect()
+    for name, restarted in tables:
+        table = VersionedTable(f"{folder}/{name}", name=name)
+        content = loaded.where(F.col("table_name") == name).drop("table_name", "restarted")
+        if restarted:
+            table.replace(spark, content)
+        else:
+            table.append(spark, content)
+    return [name for name, _ in tables]
+
+
+def weekly_tables(status: DataFrame) -> DataFrame:
+    """One table a week, named by its Monday (UTC): its first successful request overwrites it, later ones append."""
+    day = F.to_date(F.date_format(F.to_utc_timestamp("requested_at", F.current_timezone()), "yyyy-MM-dd"))
+    monday = F.date_format(F.date_trunc("week", day), "yyyyMMdd")
+    named = status.where("status = 'ok'").select(
+        "request_id", "requested_at", F.concat(F.lit(f"{COORDINATE_TABLE}_"), monday).alias("table_name"))
+    nth = F.row_number().over(Window.partitionBy("table_name").orderBy("requested_at", "request_id"))
+    return named.withColumn("mode", F.when(nth == 1, "overwrite").otherwise("append"))
+
+
+def upload_to_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coordinate uploads loaded into one table a week; all rows of these tables.
+
+    The outcome of every request, with the reason if it failed, is stored in ``requests``.
+    """
+    manifest, lines = _inputs(spark, source_dir)
+    out = out_dir or job_folder(spark, "upload_to_table")
+    request_status(manifest, lines).write.mode("overwrite").parquet(f"{out}/requests")
+    status = spark.read.parquet(f"{out}/requests")
+    rows = typed_coordinates(ingest_requests(manifest, lines, status))
+    names = write_uploads(spark, rows, weekly_tables(status), out)
+    result = spark.createDataFrame([], "table_name string, request_id long, station_no long, station_name string, latitude double, longitude double")
+    for name in names:
+        result = result.unionByName(spark.table(name).select(F.lit(name).alias("table_name"), "request_id", *PREVIEW_ORDER))
+    return result
 
 
 def load_count(spark: SparkSession, source_dir: str) -> DataFrame:
