@@ -1,12 +1,13 @@
 """Find passages of benchmark items in documents, even with some words replaced.
 
-A mask says which words of a twelve-word window count; the others may differ.
-Windows of documents and items whose masked hashes agree are hits.  Around
-each hit, the item is laid over the document word by word, and the document
-is reported if enough words agree within some stretch.
-
-Items are hashed at every word with every mask; a document's words take the
-masks in turn, so there is one hash a word however many masks there are.
+A mask says which words of a window count; the others may differ.  Windows of
+documents and items whose masked hashes agree are hits.  Around each hit, the
+item is laid over the document word by word, and the document is reported if
+enough words agree within some stretch.
+
+Documents and items are hashed at every word with every mask.  The masks are
+chosen so that, however a fifth of the words in a stretch of twelve to twenty
+is replaced, one of them still fits between the replaced words.
 """
 
 from __future__ import annotations
@@ -17,46 +18,35 @@ from pyspark.sql import functions as F
 from metrotally.llm.tables import ascii_lower, broadcast_ids, read_table, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
-MASKS = ["110111011011", "111001110111", "101101111101"]
-SPAN = len(MASKS[0])
+MASKS = ["1110111", "111000001011", "10110001011"]
+SHORTEST = 12  # words of an item that masks can find with a fifth of them replaced
 
 
 def words(text: Column) -> Column:
     return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SPACE), lambda w: w != "")
 
 
-def masked_hash(hashes: Column, at: Column, mask: str) -> Column:
-    return F.xxhash64(*(F.get(hashes, at + k) for k, bit in enumerate(mask) if bit == "1"))
-
-
-def starts(hashes: Column) -> Column:
-    """First words of all windows; none if the text is shorter than a window."""
-    return F.when(F.size(hashes) >= SPAN, F.sequence(F.lit(0), F.size(hashes) - SPAN)).otherwise(
-        F.array().cast("array<int>"))
-
-
-def item_seeds(items: DataFrame) -> DataFrame:
-    """(seed, item_id, item_at): where each masked hash comes first in each item."""
-    hashed = items.select("item_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    every = F.flatten(F.transform(starts(F.col("hashes")), lambda at: F.array(*(
-        F.struct(F.xxhash64(F.lit(k), masked_hash(F.col("hashes"), at, mask)).alias("seed"), at.alias("at"))
-        for k, mask in enumerate(MASKS)))))
-    return hashed.select("item_id", F.explode(every).alias("x")).groupBy(
-        F.col("x.seed").alias("seed"), "item_id").agg(F.min("x.at").alias("item_at"))
+def masked_hash(mask: str) -> Column:
+    """The hash of the window at word ``at`` of ``hashes``; null if it ends after the text."""
+    counted = (F.get("hashes", F.col("at") + k) for k, bit in enumerate(mask) if bit == "1")
+    return F.when(F.col("at") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *counted))
 
 
-def document_seeds(docs: DataFrame) -> DataFrame:
-    """(doc_id, doc_at, seed) for every window of every document."""
+def seeds(texts: DataFrame, name: str, masks: list[str]) -> DataFrame:
+    """(``name``, at, seed) for every window of every row of ``texts`` (``name``, words) with every mask."""
+    hashed = texts.select(name, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    # Without "outer", Spark would filter by the size of the hashes first, and split every text twice.
+    placed = hashed.select(name, "hashes", F.posexplode_outer("hashes").alias("at", "word"))
+    return placed.select(name, "at", F.explode(F.array(*map(masked_hash, masks))).alias("seed")).where("seed is not null")
 
-    def seed(hashes: Column, at: Column) -> Column:
-        by_mask = F.lit(None).cast("long")
-        for k, mask in enumerate(MASKS):
-            by_mask = F.when(at % len(MASKS) == k, F.xxhash64(F.lit(k), masked_hash(hashes, at, mask))).otherwise(by_mask)
-        return by_mask
 
-    hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    return hashed.select("doc_id", F.posexplode(F.transform(
-        starts(F.col("hashes")), lambda at: seed(F.col("hashes"), at))).alias("doc_at", "seed"))
+def find_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, shift): where words of items and documents agree; shift is the document's word below the item's first."""
+    known = broadcast_ids(stored(
+        seeds(items.where(F.size("words") >= SHORTEST), "item_id", MASKS).withColumnRenamed("at", "item_at").distinct(), "item-seeds"))
+    hits = seeds(texts, "doc_id", MASKS).join(known, "seed").select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    return hits
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, stretch: int = 20, percent: int = 80) -> DataFrame:
@@ -67,17 +57,15 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, stretch: int = 20, per
     ``percent`` of them equal the document's words at one alignment.  doc_at
     is the document's word below the item's first one, n_words how many words
     overlap there and n_equal how many agree; one row for each document and
-    item, with the best alignment.  Texts shorter than twelve words, null and
-    empty ones have no windows and are never found.  Rows without an id are
-    left out.
+    item, with the best alignment.  Every item with 80 per cent or more equal
+    words in a stretch of 20 is found; items of fewer than twelve words are not.
+    Rows without an id are left out.
     """
     known = stored(
         items.where("item_id is not null").groupBy("item_id", "text").agg(F.first(words(F.col("text"))).alias("words"))
         .select("item_id", "words"), "items")
-    seeds = broadcast_ids(stored(item_seeds(known), "item-seeds"))
-    hits = stored(
-        document_seeds(docs.where("doc_id is not null")).join(seeds, "seed")
-        .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
+    texts = docs.where("doc_id is not null").select("doc_id", words(F.col("text")).alias("words"))
+    hits = stored(find_hits(texts, known), "hits")
 
     ids = hits.select(F.col("doc_id").alias("hit_id")).distinct()
     texts = docs.join(broadcast_ids(stored(ids, "hit-documents")), F.col("doc_id") == F.col("hit_id"), "left_semi")

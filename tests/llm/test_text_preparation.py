@@ -120,6 +120,38 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1)}
 
 
+def test_benchmark_masks_fit_every_way_to_replace_a_fifth():
+    for size in range(benchmark_overlap.SHORTEST, 21):
+        windows = [{at + k for k, bit in enumerate(m) if bit == "1"} for m in benchmark_overlap.MASKS for at in range(size - len(m) + 1)]
+        assert all(any(w.isdisjoint(gone) for w in windows) for gone in itertools.combinations(range(size), size // 5))
+
+
+def test_benchmark_passages_equal_brute_force(spark):
+    draw = random.Random(11)
+    items = {i: prose(100 + i, n) for i, n in enumerate([12, 15, 19, 20, 33])}
+    items[8] = prose(200, 3) * 3 + prose(201, 20)
+    texts = []
+    for i, item in items.items():
+        for replaced in (0, 2, 3, 4, 4, 4, 4, 5):
+            at = draw.randint(0, max(len(item) - 20, 0))
+            part = item[at:at + 20]
+            for k in draw.sample(range(len(part)), min(replaced, len(part))):
+                part[k] = "other"
+            texts.append(prose(len(texts) + 300, draw.randint(0, 9)) + part + prose(len(texts) + 900, 9))
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in items.items():
+            width = min(20, len(item))
+            least = width * 80
+            for shift in range(1 - len(item), len(text)):
+                equal = [0 <= shift + k < len(text) and text[shift + k] == w for k, w in enumerate(item)]
+                if any(100 * sum(equal[k:k + width]) >= least for k in range(len(item) - width + 1)):
+                    expected.add((d, i))
+    known = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = benchmark_overlap.benchmark_overlaps(frame(spark, map(" ".join, texts)), known)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_mix_meets_quotas_with_overlapping_sources(spark):
     rows = [(i, 5 + i % 7, [["a"], ["b"], ["a", "b"], ["b", "a"], [None]][i % 5]) for i in range(2000)] + [(9999, 0, ["a"])]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
