@@ -7,7 +7,8 @@ enough words agree within some stretch.
 
 Documents and items are hashed at every word with every mask.  The masks are
 chosen so that, however a fifth of the words in a stretch of twelve to twenty
-is replaced, one of them still fits between the replaced words.
+is replaced, one of them still fits between the replaced words.  Items of
+fewer than twelve words are found by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -46,6 +47,12 @@ def find_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
         seeds(items.where(F.size("words") >= SHORTEST), "item_id", MASKS).withColumnRenamed("at", "item_at").distinct(), "item-seeds"))
     hits = seeds(texts, "doc_id", MASKS).join(known, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+
+    sizes = items.select(F.size("words").alias("n")).where(F.col("n").between(1, SHORTEST - 1)).distinct()
+    for n in sorted(r.n for r in sizes.collect()):  # fewer than SHORTEST rows
+        whole = stored(seeds(items.where(F.size("words") == n), "item_id", ["1" * n]).select("item_id", "seed"), "short-items")
+        hits = hits.union(seeds(texts, "doc_id", ["1" * n]).join(broadcast_ids(whole), "seed").groupBy("doc_id", "item_id").agg(
+            F.min("at").alias("shift")))
     return hits
 
 
@@ -58,7 +65,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, stretch: int = 20, per
     is the document's word below the item's first one, n_words how many words
     overlap there and n_equal how many agree; one row for each document and
     item, with the best alignment.  Every item with 80 per cent or more equal
-    words in a stretch of 20 is found; items of fewer than twelve words are not.
+    words in a stretch of 20 is found; items of fewer than twelve words only
+    where all their words are equal.  Texts without a word are never found.
     Rows without an id are left out.
     """
     known = stored(

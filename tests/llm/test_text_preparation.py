@@ -117,7 +117,7 @@ def test_benchmark_passages_survive_replaced_words(spark):
     texts = [" ".join(prose(8, 50) + item[5:35]), " ".join(changed).upper(), " ".join(prose(9, 300)), None, "", "few words"]
     items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "few words"), (None, "x")], "item_id long, text string")
     found = benchmark_overlap.benchmark_overlaps(frame(spark, texts), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (5, 3)}
 
 
 def test_benchmark_masks_fit_every_way_to_replace_a_fifth():
@@ -128,7 +128,7 @@ def test_benchmark_masks_fit_every_way_to_replace_a_fifth():
 
 def test_benchmark_passages_equal_brute_force(spark):
     draw = random.Random(11)
-    items = {i: prose(100 + i, n) for i, n in enumerate([12, 15, 19, 20, 33])}
+    items = {i: prose(100 + i, n) for i, n in enumerate([1, 4, 11, 12, 15, 19, 20, 33])}
     items[8] = prose(200, 3) * 3 + prose(201, 20)
     texts = []
     for i, item in items.items():
@@ -142,7 +142,7 @@ def test_benchmark_passages_equal_brute_force(spark):
     for d, text in enumerate(texts):
         for i, item in items.items():
             width = min(20, len(item))
-            least = width * 80
+            least = width * (80 if width >= 12 else 100)
             for shift in range(1 - len(item), len(text)):
                 equal = [0 <= shift + k < len(text) and text[shift + k] == w for k, w in enumerate(item)]
                 if any(100 * sum(equal[k:k + width]) >= least for k in range(len(item) - width + 1)):
