@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.llm.benchmark_overlap import benchmark_overlaps
-from metrotally.llm.language import held_out, identify, train
+from metrotally.llm.language import held_out, in_known_language, train
 from metrotally.llm.line_copies import drop_repeated_lines
 from metrotally.llm.mixing import mix, rotating_targets, sized
 from metrotally.llm.near_copies import near_copy_groups
@@ -26,9 +26,8 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents whose text is in some language: those with letters that one language explains best."""
-    model = train(docs.where(~held_out(F.col("doc_id"))))
-    return identify(docs, model).where("lang_pred != 'und' and score >= 0.5").select(*docs.columns)
+    """Keep documents whose text is in some language of the labelled ones, not in others or none."""
+    return in_known_language(docs, train(docs.where(~held_out(F.col("doc_id")))))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

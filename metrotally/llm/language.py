@@ -23,6 +23,7 @@ BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 MOST_LANGUAGES = 500
 CHUNK_CHARS = 1 << 19
+WORD_CHARS = 6  # about so many neighbouring characters are common or rare together
 LETTER = re.compile(r"[^\W\d_]")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -35,6 +36,12 @@ class LanguageModel:
     prior: np.ndarray
     weights: np.ndarray
 
+    def variance(self) -> dict[str, float]:
+        """How much the log-probability varies among the n-grams of each language."""
+        chance = np.exp(self.weights)
+        mean = (chance * self.weights).sum(axis=1)
+        return dict(zip(self.languages, ((chance * self.weights**2).sum(axis=1) - mean**2).tolist(), strict=True))
+
 
 def chunks(texts: list[str]) -> Iterator[list[str]]:
     """Runs of whole texts of about ``CHUNK_CHARS`` characters."""
@@ -99,8 +106,11 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
         languages, np.log(table[:, BUCKETS] / table[:, BUCKETS].sum()), np.log(grams / grams.sum(axis=1, keepdims=True)))
 
 
-def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """The most probable language of each text and its probability; ``und`` and 0 without letters."""
+def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The most probable language of each text, its probability and the text's fit; ``und`` and 0 without letters.
+
+    The fit is the mean log-probability of the text's n-grams in that language.
+    """
     grams, rows = ngram_buckets(texts)
     totals = np.empty((len(texts), len(model.languages)))
     for k, weights in enumerate(model.weights):
@@ -109,35 +119,63 @@ def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarra
     best = totals.argmax(axis=1)
     score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
     known = np.array([LETTER.search(t) is not None for t in texts])
-    return [model.languages[b] if ok else "und" for b, ok in zip(best, known, strict=True)], np.where(known, score, 0.0)
+    fit = (totals.max(axis=1) - model.prior[best]) / np.maximum(3 * (rows[:, 1] - rows[:, 0]), 1)
+    languages = [model.languages[b] if ok else "und" for b, ok in zip(best, known, strict=True)]
+    return languages, np.where(known, score, 0.0), np.where(known, fit, 0.0)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score to every row of ``docs``, from its whole text alone.
+    """Add lang_pred, score and lang_fit to every row of ``docs``, from its whole text alone.
 
-    A null text or one without letters gets ``und`` with score 0.  Columns of
-    these two names are replaced.
+    The score compares the known languages with each other; lang_fit, the mean
+    log-probability of an n-gram, tells how well the best one explains the
+    text.  A null text or one without letters gets ``und`` with 0 for both.
+    Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop("lang_pred", "score", "lang_fit")
     place = kept.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[str] = []
-            scores = [np.empty(0)]
+            scores, fits = [np.empty(0)], [np.empty(0)]
             for part in chunks([t or "" for t in batch.column(place).to_pylist()]):
-                languages, score = scored(shared.value, part)
+                languages, score, fit = scored(shared.value, part)
                 found += languages
                 scores.append(score)
+                fits.append(fit)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.string()), pa.array(np.concatenate(scores))],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, pa.array(found, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits))],
+                [*batch.schema.names, "lang_pred", "score", "lang_fit"])
 
-    schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "lang_fit": F.lit(0.0)}).schema
     return kept.mapInArrow(predict, schema)
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, deviations: float = 10) -> DataFrame:
+    """The rows of ``docs`` (lang, text) that one language of ``model`` explains best, and about as well as its other texts.
+
+    A text is out if its fit lies ``deviations`` standard deviations below the
+    mean of all documents labelled with the predicted language; at most one in
+    a hundred can lie ten away, however they are distributed.  Short texts, and
+    languages with few labelled documents, vary more and get more room, but no
+    text may be nearer to n-grams that the language never has than to that mean.
+    """
+    labelled = identify(docs.select("lang", "text").where("lang is not null"), model).where("lang = lang_pred")
+    usual = labelled.groupBy("lang").agg(
+        F.avg("lang_fit").alias("mean"), F.var_pop("lang_fit").alias("between"), F.count("*").alias("n")).collect()  # a row a language
+    within, unseen = model.variance(), dict(zip(model.languages, model.weights.min(axis=1).tolist(), strict=True))
+    limits = docs.sparkSession.createDataFrame(
+        [(r.lang, r.mean, r.between + within[r.lang] / r.n, within[r.lang], (r.mean + unseen[r.lang]) / 2) for r in usual],
+        "of string, mean double, between double, within double, halfway double")
+    words = F.greatest(F.char_length("text") / WORD_CHARS, F.lit(1))
+    lowest = F.greatest(limits["halfway"], limits["mean"] - deviations * F.sqrt(limits["between"] + limits["within"] / words))
+    found = identify(docs, model).where("lang_pred != 'und' and score >= 0.5")
+    judged = found.join(F.broadcast(limits), found["lang_pred"] == limits["of"], "left")
+    return judged.where(F.coalesce(found["lang_fit"] >= lowest, F.lit(True))).select(*(found[c] for c in docs.columns))
+
+
 def held_out(doc_id: F.Column) -> F.Column:
     """A fixed quarter of the documents, left out of training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

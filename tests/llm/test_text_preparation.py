@@ -69,6 +69,21 @@ def test_language_is_learnt_and_needs_letters(spark):
         language.train(docs.limit(0))
 
 
+def test_unknown_languages_and_junk_are_no_known_language(spark):
+    draw = random.Random(3)
+    other = str.maketrans("abcdefgh", "stuvwxyz")
+    rows = [(i, " ".join(prose(i, 60 if i % 10 else 2)), "a") for i in range(60)]
+    rows += [(i, " ".join(prose(i, 60)).translate(other), "b") for i in range(60, 120)]
+    rows += [(120, " ".join(prose(120, 60)).translate(str.maketrans("abcdefgh", "ijklmnop")), "c")]
+    odd = [
+        (200, " ".join(prose(200, 60)).translate(str.maketrans("abcdefgh", "αβγδεζηθ")), None),
+        (201, "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(200)), None),
+        (202, "".join(chr(draw.randint(33, 126)) for _ in range(300)), None), (203, None, None), (204, "12 !?", "a")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id < 200 and doc_id % 4 != 2"))
+    assert {r.doc_id for r in language.in_known_language(docs, model).collect()} == set(range(121))
+
+
 def test_secrets_equal_a_plain_search(spark):
     texts = [
         None, "", "é password = 'abcdefghijkl' x", "API_KEY:short", "token=aaaa token: bbbbbbbbbbbbbb",
