@@ -4,8 +4,8 @@ Fixed limits on, say, word length misjudge languages and sources that differ
 from the ones they were tuned on.  Here a document is compared with its own
 peers: quantile sketches summarise every measure per language and source, and
 a document is out when a measure lies far beyond the quartiles of its group.
-Sketches merge, so groups too small for limits of their own use those of the
-whole language or of all documents, without another pass over the texts.
+Sketches merge, so the limits of small groups lean on those of the whole
+language and of all documents, without another pass over the texts.
 """
 
 from __future__ import annotations
@@ -88,12 +88,13 @@ def ratios() -> dict[str, F.Column]:
 SLACK = {"word_length": 1.0, "symbols": 0.1, "repeats": 0.1, "repeated_lines": 0.02}
 
 
-def group_limits(measured: DataFrame, spread: float = 3.0, least: int = 200) -> DataFrame:
+def group_limits(measured: DataFrame, spread: float = 3.0, half: int = 200) -> DataFrame:
     """(lang, source, low_*, high_*) for every language and source.
 
-    Limits lie ``spread`` interquartile ranges beyond the quartiles.  A group
-    with fewer than ``least`` documents takes the limits of its language, or
-    of all documents if its language has too few as well.
+    Limits lie ``spread`` interquartile ranges beyond the quartiles.  They are
+    averaged with those of the language, and these with those of all
+    documents; a group's own count as much as the wider ones at ``half``
+    documents, and more the larger it is.  That only widens a group's own limits.
     """
     names = list(ratios())
     groups = stored(
@@ -107,15 +108,22 @@ def group_limits(measured: DataFrame, spread: float = 3.0, least: int = 200) ->
     languages = merged("lang").withColumnRenamed("lang", "of")
     wider = groups.select("lang", "source", F.struct("size", *names).alias("own")).join(
         languages, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(merged()))  # one row
-    use = F.when(F.col("own.size") >= least, F.col("own")).when(
-        F.col("whole_lang.size") >= least, F.col("whole_lang")).otherwise(F.col("whole"))
-    chosen = wider.select("lang", "source", use.alias("use"))
+
+    def limit(group: str, name: str, side: int) -> F.Column:
+        low, high = (F.kll_sketch_get_quantile_double(f"{group}.{name}", F.lit(q)) for q in (0.25, 0.75))
+        return (high if side > 0 else low) + side * F.greatest((high - low) * spread, F.lit(SLACK[name]))
+
+    def leaning(group: str, own: F.Column, wide: F.Column) -> F.Column:
+        size = F.col(f"{group}.size")
+        return (own * size + wide * half) / (size + half)
+
     limits = []
     for name in names:
-        low, high = (F.kll_sketch_get_quantile_double(f"use.{name}", F.lit(q)) for q in (0.25, 0.75))
-        room = F.greatest((high - low) * spread, F.lit(SLACK[name]))
-        limits += [(low - room).alias(f"low_{name}"), (high + room).alias(f"high_{name}")]
-    return chosen.select("lang", "source", *limits)
+        for side, prefix, wider_of in ((-1, "low", F.least), (1, "high", F.greatest)):
+            own, language, everything = (limit(group, name, side) for group in ("own", "whole_lang", "whole"))
+            blended = leaning("own", own, leaning("whole_lang", language, everything))
+            limits.append(wider_of(own, blended).alias(f"{prefix}_{name}"))
+    return wider.select("lang", "source", *limits)
 
 
 def judge(measured: DataFrame, fewest_words: int = 10, most_repeated: int = 20) -> DataFrame:
