@@ -19,10 +19,22 @@ from metrotally.llm.mixing import mix, rotating_targets, sized
 from metrotally.llm.near_copies import near_copy_groups
 from metrotally.llm.tables import WORD, broadcast_ids, read_table, stored
 
+ROW = "_row_number"
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``ids``; rows without doc_id stay."""
-    return docs.join(broadcast_ids(stored(ids.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(*docs.columns)
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of numbered ``docs`` whose number is not in ``rows``, without the numbers."""
+    return docs.join(broadcast_ids(stored(rows.select(ROW).distinct(), "dropped")), ROW, "left_anti").drop(ROW)
+
+
+def by_number(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of numbered ``docs``, with the number as doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,13 +49,23 @@ def first_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near copies."""
-    return without(docs, near_copy_groups(docs, width=5, percent=80).where("component_id != doc_id"))
+    """Keep one document of every group of near copies: the smallest doc_id, and one row of it.
+
+    Rows without doc_id come last.
+    """
+    rows = numbered(docs)
+    groups = near_copy_groups(by_number(rows), width=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id")
+    placed = stored(groups.join(rows.select(ROW, "doc_id"), ROW), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = placed.groupBy("component_id").agg(F.min(order)[ROW].alias("first"))
+    return without(rows, placed.join(first, "component_id").where(F.col(ROW) != F.col("first")))
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return without(docs, benchmark_overlaps(docs, read_table(spark, source_dir, "benchmark")))
+    rows = numbered(docs)
+    found = benchmark_overlaps(by_number(rows), read_table(spark, source_dir, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias(ROW)))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
