@@ -41,29 +41,36 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("r"), asc=False).alias("rules"))
 
 
-def spread_ranks(edges: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
+def spread_ranks(edges: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
     """Personalised PageRank of each kind: (kind, host, rank).
 
     ``edges`` has (kind, from, to, share), the shares of a host adding up to
-    1; ``seeds`` has (kind, host, rank), adding up to 1 for each kind.
+    1; ``seeds`` has (kind, host, rank), adding up to 1 for each kind.  Ends
+    when a round reaches no new host and changes no rank by more than
+    ``tolerance`` of itself.
     """
-    base = seeds.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
+    none = F.lit(0.0)
+    base = seeds.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"), none.alias("before"))
     ranks = seeds
-    for _ in range(rounds):
-        passed = edges.join(ranks.withColumnRenamed("host", "from"), ["kind", "from"]).select(
-            "kind", F.col("to").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = stored(passed.union(base).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
-    return ranks
+    while True:
+        passed = edges.join(ranks.select("kind", F.col("host").alias("from"), "rank"), ["kind", "from"]).select(
+            "kind", F.col("to").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"), none.alias("before"))
+        before = ranks.select("kind", "host", none.alias("rank"), F.col("rank").alias("before"))
+        ranks = stored(passed.union(base).union(before).groupBy("kind", "host").agg(
+            F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
+        if ranks.where(F.abs(F.col("rank") - F.col("before")) > F.col("rank") * tolerance).isEmpty():
+            return ranks.select("kind", "host", "rank")
 
 
 def judge_pages(
-    pages: DataFrame, links: DataFrame, rules: DataFrame, rounds: int = 8, damping: float = 0.7
+    pages: DataFrame, links: DataFrame, rules: DataFrame, tolerance: float = 1e-3, damping: float = 0.7
 ) -> DataFrame:
     """Add host, path, rule and verdict (allow or block) to every row of ``pages`` (page_id, url).
 
     ``rules`` has host, path and verdict; the longest fitting one wins, and
     block wins over allow for the same text.  ``links`` has from_url and
-    to_url.  Pages of hosts that neither trust nor distrust reaches are
+    to_url.  Distrust prevails where it exceeds trust by more than
+    ``tolerance`` of it, however small both are.  Pages of hosts that neither trust nor distrust reaches are
     allowed, as are null urls and those without a host.
     """
     host, path = host_and_path(F.col("url"))
@@ -86,10 +93,12 @@ def judge_pages(
     out = both.groupBy("kind", "from").agg(F.sum("links").alias("out"))
     edges = stored(both.join(out, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("out")).alias("share")), "edges")
 
-    ranks = spread_ranks(edges, seeds, rounds, damping)
-    signed = F.when(F.col("kind") == "block", F.col("rank")).otherwise(-F.col("rank"))
+    ranks = spread_ranks(edges, seeds, tolerance, damping)
+    trust, distrust = (F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(name)
+                       for kind, name in (("allow", "trust"), ("block", "distrust")))
     distrusted = stored(
-        ranks.groupBy("host").agg(F.sum(signed).alias("distrust")).where("distrust > 1e-12").select("host", F.lit("block").alias("company")),
+        ranks.groupBy("host").agg(trust, distrust).where(F.col("distrust") > F.col("trust") * (1 + tolerance)).select(
+            "host", F.lit("block").alias("company")),
         "distrusted")
     return ruled.join(broadcast_ids(distrusted, 500_000), "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "company", F.lit("allow")).alias("verdict"))
