@@ -1,4 +1,9 @@
-"""Recognise whole licence texts whatever their case, punctuation or copyright lines."""
+"""Recognise whole licence texts whatever their case, punctuation, line breaks or copyright notices.
+
+A notice ends with a holder's name, and running text does not show where a
+name ends.  A document with notices is therefore read in several ways, one for
+every length of the name, and is a licence if one of them is.
+"""
 
 from __future__ import annotations
 
@@ -22,12 +27,21 @@ EQUIVALENT = {
     "copyright owner": "copyright holder",
     "https": "http",
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©|all rights reserved)(?=[^\p{L}]).*$"
+SIGN = r"(?:\(c\)|©)"
+YEAR = r"[\[<{(]?\b(?:(?:19|20)\d\d|yyyy|year)\b[\]>})]?"
+YEARS = rf"{YEAR}(?:\s*[-–,]\s*(?:{YEAR}|present\b))*"
+#: How a notice starts: "copyright" with a sign or a year, or a sign with a year.
+NOTICE = rf"(?i)(?:\bcopyright\s*{SIGN}(?:\s*{YEARS})?|\bcopyright\s+{YEARS}|{SIGN}\s*{YEARS})"
+RESERVED = r"(?i)\ball\s+rights\s+reserved\b\.?"
+NAME_WORDS = 12
+#: A notice whose name ends with its line.
+NOTICE_LINE = rf"(?m){NOTICE}\S*(?:[^\S\n]+\S+){{0,{NAME_WORDS}}}?[^\S\n]*$"
+MARK = "copyrightnotice"
 
 
 def canonical(text: Column) -> Column:
-    """The words of a licence: lower case, without copyright lines and punctuation, in one spelling."""
-    plain = F.regexp_replace(F.concat(F.coalesce(text, F.lit("")), F.lit("\n")), COPYRIGHT_LINE, "")
+    """The words of a licence: lower case, without punctuation, in one spelling, ``MARK`` for the start of a notice."""
+    plain = F.regexp_replace(F.regexp_replace(text, RESERVED, " "), NOTICE, f" {MARK} ")
     plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
     either = "|".join(EQUIVALENT)
     spelled = plain
@@ -36,16 +50,46 @@ def canonical(text: Column) -> Column:
     return F.when(plain.rlike(rf"\b({either})\b"), spelled).otherwise(plain)
 
 
+def without_notices(words: Column) -> Column:
+    """``words`` without their notices, once for every length of the holders' names."""
+    return F.when(words.contains(MARK), F.transform(F.sequence(F.lit(0), F.lit(NAME_WORDS)), lambda n: F.trim(F.regexp_replace(
+        words, F.concat(F.lit(rf" ?\b{MARK}\b(?: (?!{MARK}\b)\S+){{0,"), n.cast("string"), F.lit("}")), F.lit(""))))).otherwise(F.array(words))
+
+
+def readings(texts: DataFrame, name: str, wrapped: bool) -> DataFrame:
+    """(``name``, digests, reading) for each row of ``texts`` (``name``, text).
+
+    ``digests`` has every way to read the text, and ``reading`` is one digest for them all.
+    With ``wrapped``, the end of a line may also lie within a name.
+    """
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), RESERVED, " ")
+    rows = texts.select(name, text.alias("text"))
+    by_line = canonical(F.regexp_replace("text", NOTICE_LINE, " "))
+    ways = without_notices(F.col("by_line"))
+    if wrapped:
+        ways = F.when(F.col("text").rlike(NOTICE), F.concat(ways, without_notices(canonical(F.col("text"))))).otherwise(ways)
+    found = rows.withColumn("by_line", by_line).select(name, F.filter(ways, lambda w: w != "").alias("ways"))
+    digests = found.select(name, F.transform(F.array_distinct("ways"), lambda w: F.sha2(w, 256)).alias("digests"))
+    return digests.select(name, "digests", F.when(F.size("digests") > 1, F.sha2(F.array_join("digests", " "), 256)).otherwise(
+        F.get("digests", F.lit(0))).alias("reading"))
+
+
 def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """(doc_id, license_id) for every row of ``docs``; null unless its whole text is a known licence.
 
     ``licenses`` has license_id and text.  Of licences with the same canonical
-    text, the smallest id counts.  Texts without a letter or digit, null and
+    text, the smallest id counts.  A licence's own notices should end with
+    their line: where one runs on into the text, the first words after it may
+    count as part of the name, and texts that lack them match too.  Texts without a letter or digit, null and
     empty ones never match.
     """
-    words = canonical(F.col("text"))
     known = stored(
-        licenses.where("license_id is not null").select("license_id", words.alias("words")).where("words != ''")
-        .groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("license_id").alias("license_id")), "licenses")
-    return docs.select("doc_id", F.sha2(words, 256).alias("digest")).join(
-        broadcast_ids(known, 500_000), "digest", "left").select("doc_id", "license_id")
+        readings(licenses.where("license_id is not null"), "license_id", wrapped=False)
+        .select("license_id", F.explode("digests").alias("digest")).groupBy("digest").agg(F.min("license_id").alias("license_id")),
+        "licenses")
+    with_notice = readings(docs.where(F.col("text").rlike(NOTICE)), "doc_id", wrapped=True).where("size(digests) > 1")
+    several = with_notice.select("reading", F.explode("digests").alias("digest")).join(broadcast_ids(known, 500_000), "digest").groupBy(
+        F.col("reading").alias("digest")).agg(F.min("license_id").alias("license_id"))
+    found = stored(known.union(several), "found-licenses")
+    return readings(docs, "doc_id", wrapped=True).select("doc_id", F.col("reading").alias("digest")).join(
+        broadcast_ids(found, 500_000), "digest", "left").select("doc_id", "license_id")
