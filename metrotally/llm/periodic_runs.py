@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotally.llm.shingles import BASE, BYTE_TERMS, mix, text_chunks, word_hashes
+from metrotally.llm.shingles import BASE, BYTE_TERMS, mix, sequence_names, text_chunks, word_hashes
 
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 FOUND = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
@@ -76,18 +76,10 @@ def lyndon_lengths(words: np.ndarray) -> np.ndarray:
 
 
 class Extensions:
-    """How far equal words go on from two places, to the right or to the left.
-
-    Level k numbers the different sequences of 2**k words.
-    """
+    """How far equal words go on from two places, to the right or to the left."""
 
     def __init__(self, words: np.ndarray, longest: int):
-        self.levels = [words]
-        while 1 << len(self.levels) <= longest:
-            last, step = self.levels[-1], 1 << (len(self.levels) - 1)
-            ahead = np.concatenate([last[step:], np.zeros(min(step, len(last)), dtype=np.int64)])
-            pairs = last * (last.max(initial=0) + 1) + ahead
-            self.levels.append(np.unique(pairs, return_inverse=True)[1])
+        self.levels = sequence_names(words, longest)
 
     def right(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Number of equal words from places ``a`` < ``b`` on."""

@@ -93,3 +93,17 @@ def shingle_hashes(raw: np.ndarray, offsets: np.ndarray, width: int) -> Iterator
             yield whole
         else:
             yield np.empty(0, dtype=np.uint64)
+
+
+def sequence_names(words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Numbers for the sequences of 1, 2, 4, ... up to ``longest`` words from each place, equal where the words are.
+
+    ``words`` are small numbers.  The numbers sort as the sequences do; beyond
+    the end, words count as 0.
+    """
+    names = [words.astype(np.int32)]
+    while 2 << (len(names) - 1) <= longest:
+        last, step = names[-1].astype(np.int64), 1 << (len(names) - 1)
+        ahead = np.concatenate([last[step:], np.zeros(min(step, len(last)), dtype=np.int64)])
+        names.append(np.unique(last * (last.max(initial=0) + 1) + ahead, return_inverse=True)[1].astype(np.int32))
+    return names
