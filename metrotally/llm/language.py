@@ -2,13 +2,12 @@
 
 Training sums how often each language uses each of ``BUCKETS`` n-gram hashes,
 over all labelled documents; the matrix of log-probabilities (languages x
-buckets) is the whole model and goes to every task.  Its size depends on the
-number of languages alone, of which there may be ``MOST_LANGUAGES``.
+buckets) is the whole model and goes to every task.  It has at most 2**25
+entries: 65,536 buckets for up to 512 languages, fewer for more.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,14 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotally.llm.tables import read_table
+from metrotally.llm.tables import read_table, stored
 
-BUCKET_BITS = 16
-BUCKETS = 1 << BUCKET_BITS
-MOST_LANGUAGES = 500
-CHUNK_CHARS = 1 << 19
+MOST_BITS = 16
+MATRIX_BITS = 25
+CHUNK_BYTES = 1 << 19
 WORD_CHARS = 6  # about so many neighbouring characters are common or rare together
-LETTER = re.compile(r"[^\W\d_]")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -35,28 +32,30 @@ class LanguageModel:
     languages: list[str]
     prior: np.ndarray
     weights: np.ndarray
+    bits: int
 
     def variance(self) -> dict[str, float]:
         """How much the log-probability varies among the n-grams of each language."""
-        chance = np.exp(self.weights)
-        mean = (chance * self.weights).sum(axis=1)
-        return dict(zip(self.languages, ((chance * self.weights**2).sum(axis=1) - mean**2).tolist(), strict=True))
-
-
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of whole texts of about ``CHUNK_CHARS`` characters."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > CHUNK_CHARS:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
-def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        found = {}
+        for language, row in zip(self.languages, self.weights, strict=True):
+            weights = row.astype(np.float64)
+            found[language] = float(np.average(weights**2, weights=np.exp(weights)) - np.average(weights, weights=np.exp(weights)) ** 2)
+        return found
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices whose texts, in column ``text``, have about ``CHUNK_BYTES``; texts stay whole."""
+    for batch in batches:
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends, first = np.cumsum(sizes, dtype=np.int64), 0
+        while first < len(batch):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def ngram_buckets(texts: list[str], bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Buckets of all 1-, 2- and 3-grams by first character, and each text's [start, end) among them.
 
     Two spaces after each text keep its n-grams free of the next text.
@@ -68,42 +67,41 @@ def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     grams, rolled = [], np.zeros(len(code) - 2, dtype=np.uint64)
     for k in range(3):
         rolled = rolled + (code[k:len(code) - 2 + k] + np.uint64(1)) * FACTORS[k]
-        grams.append((((rolled ^ (rolled >> np.uint64(29))) * FACTORS[1]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
+        grams.append((((rolled ^ (rolled >> np.uint64(29))) * FACTORS[1]) >> np.uint64(64 - bits)).astype(np.uint16))
     return grams, np.column_stack([ends - sizes, ends])
 
 
 def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
-    """Fit on all rows of ``labelled`` (lang, text) that have both; at least one is needed."""
+    """Fit on all rows of ``labelled`` (lang, text) that have both; without any, the model knows no language."""
+    rows = labelled.select("lang", "text").where("lang is not null and text is not null")
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())  # a row a language
+    bits = min(MOST_BITS, MATRIX_BITS - max(len(languages) - 1, 0).bit_length())
+    buckets = 1 << bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             by_language: dict[str, list[str]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 by_language.setdefault(lang, []).append(text)
             for lang, texts in by_language.items():
-                total = totals.setdefault(lang, np.zeros(BUCKETS + 1, dtype=np.int64))
-                total[BUCKETS] += len(texts)
-                for part in chunks(texts):
-                    for grams in ngram_buckets(part)[0]:
-                        total[:BUCKETS] += np.bincount(grams, minlength=BUCKETS)
+                total = totals.setdefault(lang, np.zeros(buckets + 1, dtype=np.int64))
+                total[buckets] += len(texts)
+                for grams in ngram_buckets(texts, bits)[0]:
+                    total[:buckets] += np.bincount(grams, minlength=buckets)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])], ["lang", "bucket", "n"])
 
-    rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    languages = sorted(r.lang for r in rows.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect())
-    if not 1 <= len(languages) <= MOST_LANGUAGES:
-        raise ValueError(f"labelled rows must name 1 to {MOST_LANGUAGES} languages, not {len(languages)}")
     counted = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(
-        F.sum("n").alias("n")).toArrow()  # at most MOST_LANGUAGES x (BUCKETS + 1) rows
-    table = np.zeros((len(languages), BUCKETS + 1))
+        F.sum("n").alias("n")).toArrow()  # no more rows than the matrix has entries
+    table = np.zeros((len(languages), buckets + 1))
     row = np.searchsorted(np.array(languages, dtype=object), counted["lang"].to_numpy(zero_copy_only=False))
     table[row, counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    grams = table[:, :BUCKETS] + smoothing
-    return LanguageModel(
-        languages, np.log(table[:, BUCKETS] / table[:, BUCKETS].sum()), np.log(grams / grams.sum(axis=1, keepdims=True)))
+    grams = table[:, :buckets] + smoothing
+    weights = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
+    return LanguageModel(languages, np.log(table[:, buckets] / max(table[:, buckets].sum(), 1)), weights, bits)
 
 
 def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -111,14 +109,16 @@ def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarra
 
     The fit is the mean log-probability of the text's n-grams in that language.
     """
-    grams, rows = ngram_buckets(texts)
+    if not model.languages:
+        return ["und"] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+    grams, rows = ngram_buckets(texts, model.bits)
     totals = np.empty((len(texts), len(model.languages)))
     for k, weights in enumerate(model.weights):
         by_place = weights[grams[0]] + weights[grams[1]] + weights[grams[2]]
-        totals[:, k] = model.prior[k] + np.add.reduceat(by_place, rows.ravel())[::2]
+        totals[:, k] = model.prior[k] + np.add.reduceat(by_place, rows.ravel(), dtype=np.float64)[::2]
     best = totals.argmax(axis=1)
     score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-    known = np.array([LETTER.search(t) is not None for t in texts])
+    known = np.array([any(map(str.isalpha, t)) for t in texts])
     fit = (totals.max(axis=1) - model.prior[best]) / np.maximum(3 * (rows[:, 1] - rows[:, 0]), 1)
     languages = [model.languages[b] if ok else "und" for b, ok in zip(best, known, strict=True)]
     return languages, np.where(known, score, 0.0), np.where(known, fit, 0.0)
@@ -129,7 +129,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score compares the known languages with each other; lang_fit, the mean
     log-probability of an n-gram, tells how well the best one explains the
-    text.  A null text or one without letters gets ``und`` with 0 for both.
+    text.  A null text or one without letters gets ``und`` with 0 for both, and
+    so does every text if the model knows no language.
     Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -137,16 +138,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     place = kept.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[str] = []
-            scores, fits = [np.empty(0)], [np.empty(0)]
-            for part in chunks([t or "" for t in batch.column(place).to_pylist()]):
-                languages, score, fit = scored(shared.value, part)
-                found += languages
-                scores.append(score)
-                fits.append(fit)
+        for batch in small_batches(batches, place):
+            languages, score, fit = scored(shared.value, [t or "" for t in batch.column(place).to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits))],
+                [*batch.columns, pa.array(languages, pa.string()), pa.array(score), pa.array(fit)],
                 [*batch.schema.names, "lang_pred", "score", "lang_fit"])
 
     schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "lang_fit": F.lit(0.0)}).schema
@@ -162,18 +157,19 @@ def in_known_language(docs: DataFrame, model: LanguageModel, deviations: float =
     languages with few labelled documents, vary more and get more room, but no
     text may be nearer to n-grams that the language never has than to that mean.
     """
-    labelled = identify(docs.select("lang", "text").where("lang is not null"), model).where("lang = lang_pred")
-    usual = labelled.groupBy("lang").agg(
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    read = stored(identify(docs.select(others, "text", "lang"), model), "languages")
+    usual = read.where("lang = lang_pred").groupBy("lang").agg(
         F.avg("lang_fit").alias("mean"), F.var_pop("lang_fit").alias("between"), F.count("*").alias("n")).collect()  # a row a language
     within, unseen = model.variance(), dict(zip(model.languages, model.weights.min(axis=1).tolist(), strict=True))
     limits = docs.sparkSession.createDataFrame(
         [(r.lang, r.mean, r.between + within[r.lang] / r.n, within[r.lang], (r.mean + unseen[r.lang]) / 2) for r in usual],
-        "of string, mean double, between double, within double, halfway double")
+        "lang_pred string, mean double, between double, within double, halfway double")
     words = F.greatest(F.char_length("text") / WORD_CHARS, F.lit(1))
-    lowest = F.greatest(limits["halfway"], limits["mean"] - deviations * F.sqrt(limits["between"] + limits["within"] / words))
-    found = identify(docs, model).where("lang_pred != 'und' and score >= 0.5")
-    judged = found.join(F.broadcast(limits), found["lang_pred"] == limits["of"], "left")
-    return judged.where(F.coalesce(found["lang_fit"] >= lowest, F.lit(True))).select(*(found[c] for c in docs.columns))
+    lowest = F.greatest("halfway", F.col("mean") - deviations * F.sqrt(F.col("between") + F.col("within") / words))
+    judged = read.where("lang_pred != 'und' and score >= 0.5").join(F.broadcast(limits), "lang_pred", "left")
+    return judged.where(F.coalesce(F.col("lang_fit") >= lowest, F.lit(True))).select(
+        *(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
 
 
 def held_out(doc_id: F.Column) -> F.Column:

@@ -24,3 +24,14 @@ def test_licenses_match_at_any_width_and_on_one_line(spark):
             matched.discard(len(texts) + 1)
         assert matched == set(range(len(texts)))
         assert len(found) == len(texts + others)
+
+
+def test_names_of_any_length_end_where_a_licence_begins(spark):
+    name = "The Board of the United Makers and Menders of Clocks Bells and Small Wheels Ltd"
+    known = "Maker Licence\n\nCopyright (c) 2001 Nobody\n\n" + BODY
+    titled = [f"Maker License\nCopyright (c) 2019 {name}\nCopyright 2020 B. Nobody\n", f"MAKER LICENCE (c) 2020 {name} "]
+    texts = [t + BODY for t in titled] + [known + "\n(c) 2020 Somebody else"]
+    others = [titled[0] + BODY.split(" ", 8)[8], BODY, known + " Copyright 2020 " + "word " * 60, titled[0] + "word " * 60 + BODY]
+    docs = spark.createDataFrame(enumerate(texts + others), "doc_id long, text string")
+    found = licenses.find_licenses(docs, spark.createDataFrame([(7, known), (9, known)], "license_id long, text string")).collect()
+    assert {r.doc_id: r.license_id for r in found} == {i: 7 if i < len(texts) else None for i in range(len(texts + others))}

@@ -65,8 +65,15 @@ def test_language_is_learnt_and_needs_letters(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs.union(odd), model).collect()}
     assert all(found[i][0] == lang for i, _, lang in rows)
     assert [found[i] for i in (90, 91, 92)] == [("und", 0.0)] * 3
-    with pytest.raises(ValueError, match="languages"):
-        language.train(docs.limit(0))
+    assert {r.doc_id: r.lang_pred for r in language.identify(odd, model).collect()} == dict.fromkeys((90, 91, 92), "und")
+    none = language.train(docs.limit(0))
+    assert {(r.lang_pred, r.score) for r in language.identify(docs, none).collect()} == {("und", 0.0)}
+    assert language.in_known_language(docs, none).count() == language.in_known_language(docs.limit(0), model).count() == 0
+
+
+def test_digits_and_fractions_are_no_letters():
+    model = language.LanguageModel(["a"], language.np.zeros(1), language.np.zeros((1, 1 << 16), dtype="float32"), 16)
+    assert language.scored(model, ["² ½ Ⅳ 12", "ª", "語", ""])[0] == ["und", "a", "a", "und"]
 
 
 def test_unknown_languages_and_junk_are_no_known_language(spark):
