@@ -8,10 +8,11 @@ parsed in parallel by whatever tasks hold its lines.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after a comma: a "-enclosed field (doubled quotes inside) that
-# ends at a comma or the line end, or else any run of non-comma characters.
+# One field after a comma: an enclosure (doubled quotes inside) and whatever
+# follows it up to the next comma, or else any run of non-comma characters.  A
+# quote that is never closed encloses nothing.
 # Possessive groups: a backtracking one needs stack for every character.
-_FIELD = r'("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+_FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def _col(c) -> Column:

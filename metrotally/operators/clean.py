@@ -46,7 +46,7 @@ def typed_columns(file_prefix: str = "ridership_") -> list[Column]:
         F.col("line_no"),
         year_after(F.col("file_name"), file_prefix).alias("file_year"),
         parse_service_date(clean_key("service_date")).alias("service_date"),
-        lenient_int(clean_key("station_no")).alias("station_no"),
+        lenient_int(clean_key("station_no"), exponent=False).alias("station_no"),
         clean_key("station_name").alias("station_name"),
         clean_key("direction").alias("direction"),
         *[count_to_bigint(b).alias(b) for b in BAND_COLUMNS],
@@ -54,18 +54,25 @@ def typed_columns(file_prefix: str = "ridership_") -> list[Column]:
     ]
 
 
-def one_copy_per_line(rows: DataFrame) -> DataFrame:
+def one_copy_per_line(rows: DataFrame, part: str | None = None) -> DataFrame:
     """Distinct lines of ``ridership_rows``, each with ``copies``, how often it was delivered.
 
     Copies are normally identical.  When they are not, the one with the most
     non-NULL columns counts, then the greatest by its columns in table order,
-    so the choice never depends on partitioning or arrival order.
+    so the choice never depends on partitioning or arrival order.  Lines with
+    the same value of ``part``, a function of the line's key, come out together.
     """
-    payload = [c for c in rows.columns if c not in LINE_KEY]
+    if part is not None:
+        return _one_copy(rows, [part, *LINE_KEY], rows.repartition(part))
+    return _one_copy(rows, LINE_KEY, rows.repartition(*LINE_KEY))
+
+
+def _one_copy(rows: DataFrame, key: list[str], placed: DataFrame) -> DataFrame:
+    payload = [c for c in rows.columns if c not in key]
     filled = sum(F.col(c).isNotNull().cast("int") for c in payload)
     best = F.max(F.struct(filled.alias("_filled"), *payload)).alias("_best")
-    lines = rows.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(best, F.count(F.lit(1)).alias("copies"))
-    return lines.select(*LINE_KEY, *[F.col(f"_best.{c}").alias(c) for c in payload], "copies")
+    lines = placed.groupBy(*key).agg(best, F.count(F.lit(1)).alias("copies"))
+    return lines.select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload], "copies")
 
 
 def clean_records(rows: DataFrame) -> DataFrame:

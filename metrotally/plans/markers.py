@@ -12,6 +12,7 @@ broadcasts a side only once its measured size is under the threshold.
 from __future__ import annotations
 
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -218,17 +219,19 @@ def map_from_files(spark: SparkSession, ridership_path: str, upload_path: str, m
         *SUMMARY_KEYS, "riders", "lat", "lng")
 
 
+def service_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The summary with the column names that the service's statements use."""
+    return _summary(spark, source_dir).select(
+        F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME), "band", "riders")
+
+
 def service_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The summary and coordinate tables, with the column names that the service's statements use."""
-    summary = _summary(spark, source_dir).select(
-        F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME),
-        "band", "riders",
-    )
     coords = coordinate_rows(spark, source_dir).select(
         F.col("station_no").alias(KO_STATION_NO), F.col("station_name").alias(KO_STATION_NAME),
         F.col("latitude").alias(KO_LATITUDE), F.col("longitude").alias(KO_LONGITUDE),
     )
-    return {SUMMARY_TABLE: summary, COORDINATE_TABLE: coords}
+    return {SUMMARY_TABLE: service_summary(spark, source_dir), COORDINATE_TABLE: coords}
 
 
 def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,15 +239,17 @@ def sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_select(spark, MAP_QUERY, service_tables(spark, source_dir)).toDF("station_name", "latitude", "longitude")
 
 
-def run_select(spark: SparkSession, statement: str, tables: dict[str, DataFrame]) -> DataFrame:
+def run_select(spark: SparkSession, statement: str, tables: dict[str, DataFrame], values: dict[str, Any] | None = None) -> DataFrame:
     """Run a caller's SELECT over ``tables``, whose names it uses like those of any table.
 
     The names hold for this statement alone, so tables and views of the same
-    name that the caller has stay as they are.
+    name that the caller has stay as they are.  ``:name`` in the statement
+    stands for the entry ``name`` of ``values``.  Spark binds it after parsing,
+    so no text in a value can become part of the statement.
     """
     text = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     names = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
-    return spark.sql(f"WITH {names} (\n{text}\n)", **tables)
+    return spark.sql(f"WITH {names} (\n{text}\n)", args=values, **tables)
 
 
 def select_records(spark: SparkSession, statements: list[str], tables: dict[str, DataFrame]) -> DataFrame:
@@ -272,6 +277,24 @@ def caller_select(spark: SparkSession, source_dir: str, statements: list[str] =
     return select_records(spark, statements, tables)
 
 
+# How often a name occurs from a station number on, and its riders.
+STATION_SEARCH = (
+    f"select :name as name, count(*) as n, sum(riders) as riders from {SUMMARY_TABLE} "
+    f"where `{KO_STATION_NAME}` = :name and `{KO_STATION_NO}` >= :lowest")
+# Typed texts: plain names, one with a trailing ideographic space, two that try to change the statement, and none.
+SEARCHES = [("한가람", 1), ("한가람", 151), ("한가람\u3000", 1), ("한가람' or '1'='1", 1), ("\\' or `역명` <> \":lowest\" -- ", 0), (None, 0)]
+
+
+def bound_select(spark: SparkSession, source_dir: str, searches: list[tuple[str | None, int]] = SEARCHES) -> DataFrame:
+    """Answer station searches by one statement that takes name and lowest number as bound values."""
+    tables = {SUMMARY_TABLE: materialize(service_summary(spark, source_dir))}
+    found = [
+        run_select(spark, STATION_SEARCH, tables, {"name": name, "lowest": lowest}).select(
+            F.lit(n).alias("search_no"), F.col("name").cast("string"), "n", "riders")
+        for n, (name, lowest) in enumerate(searches, 1)]
+    return reduce(DataFrame.unionAll, found)
+
+
 def marker_records(spark: SparkSession, source_dir: str, prefix: str = MARKER_PREFIX) -> DataFrame:
     """The map query's rows as markers: gap-free id, position, title and the original fields."""
     rows = sql_query(spark, source_dir)

@@ -479,17 +479,18 @@ _APPEND_COLUMNS = ["file_name", "line_no", "service_date", "station_no", "direct
 
 
 def bulk_append(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the clean records to a table in batches of one file, in file order.
+    """Append the clean records to a table in batches of one file; returns the whole table.
 
-    Each record carries ``batch_no``, the 1-based position of its file.  The
-    batches go to the table in one append; earlier contents are never replaced.
+    A file that is delivered again replaces its own batch, so a repeated
+    append changes nothing, and batches of other files stay.  ``batch_no`` is
+    the 1-based position of a record's file among all files in the table.
     """
-    from metrotally.plans.tables import append_rows, batch_numbers
+    from metrotally.plans.tables import append_batches, batch_numbers
 
     out = out_dir or job_folder(spark, "appended_records")
     records = clean_records(_rows(spark, source_dir)).select(*_APPEND_COLUMNS)
-    append_rows(batch_numbers(records, "file_name", "batch_no"), out)
-    return spark.read.parquet(out).select("batch_no", *_APPEND_COLUMNS)
+    append_batches(records, out, "file_name")
+    return batch_numbers(spark.read.schema(records.schema).parquet(out), "file_name", "batch_no").select("batch_no", *_APPEND_COLUMNS)
 
 
 BULK_APPEND_SQL = f"""

@@ -13,6 +13,8 @@ location points at immutable, fully written versions:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +45,9 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if spark.catalog.tableExists(self.name) and self.partition_columns(spark) != (partition_by or []):
+            # Only the entry goes: the files of earlier versions are not the catalog's.
+            spark.sql(f"DROP TABLE {self.name}")
         if spark.catalog.tableExists(self.name):
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
             known = {c.lower() for c in spark.table(self.name).columns}
@@ -56,12 +61,28 @@ class VersionedTable:
             spark.sql(f"MSCK REPAIR TABLE {self.name}")
         return self.version
 
-    def append(self, spark: SparkSession, df: DataFrame) -> None:
-        """Add rows to the table's present version, or start the table with them."""
-        if spark.catalog.tableExists(self.name):
-            df.select(*spark.table(self.name).columns).write.insertInto(self.name)
+    def partition_columns(self, spark: SparkSession) -> list[str]:
+        return [c.name for c in spark.catalog.listColumns(self.name) if c.isPartition]
+
+    def append_batches(self, spark: SparkSession, df: DataFrame, batch: str) -> None:
+        """Add rows to the table, each value of ``batch`` as one batch.
+
+        A batch that is sent again replaces its earlier rows instead of
+        doubling them; all other rows stay, also those without a batch.  A
+        table that was not kept in batches so far is first written as one.
+        """
+        if spark.catalog.tableExists(self.name) and self.partition_columns(spark) != [batch]:
+            held = self.read(spark)
+            if batch in held.columns:
+                held = held.join(df.select(batch).distinct(), batch, "left_anti")
+            self.replace(spark, held.unionByName(df, allowMissingColumns=True), [batch])
+        elif spark.catalog.tableExists(self.name):
+            missing = [F.lit(None).alias(c) for c in spark.table(self.name).columns if c not in df.columns]
+            rows = df.select("*", *missing).select(*spark.table(self.name).columns)
+            with dynamic_overwrite(spark):
+                rows.write.insertInto(self.name, overwrite=True)
         else:
-            self.replace(spark, df)
+            self.replace(spark, df, [batch])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
@@ -77,12 +98,30 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to the table at ``path``; earlier batches are never replaced."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+@contextmanager
+def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Let an overwriting insert replace only the partitions it has rows for."""
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path``; earlier rows are never replaced."""
+    df.write.mode("append").parquet(path)
+
+
+def append_batches(df: DataFrame, path: str, batch: str) -> None:
+    """Append rows to the table at ``path``, each value of ``batch`` as one batch in a partition of its own.
+
+    A batch that is sent again takes the place of its earlier rows; all other
+    batches stay.  Gathering a batch first keeps its files few.
+    """
+    df.hint("rebalance", F.col(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        batch).parquet(path)
 
 
 def batch_numbers(df: DataFrame, batch_col: str, name: str) -> DataFrame:
@@ -135,12 +174,8 @@ class YearTable:
         """
         columns = [f.name for f in spark.table(self.name).schema.fields]
         ordered = df.select(*columns)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        with dynamic_overwrite(spark):
+            ordered.write.insertInto(self.name, overwrite=True)
         return self.row_counts(spark)
 
     def truncate_year(self, spark: SparkSession, year: int) -> None:

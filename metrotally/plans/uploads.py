@@ -24,9 +24,10 @@ from metrotally.functions import grouped_to_bigint, grouped_to_double, null_if_t
 from metrotally.plans.tables import VersionedTable
 from metrotally.sources.tables import read_table
 from metrotally.sources.uploads import (
-    decoded_upload_lines,
+    header_positions,
     infer_column_types,
     null_token_fields,
+    parsed_uploads,
     stripped_headers,
     upload_fields,
 )
@@ -51,19 +52,16 @@ def unsafe_path(c="file_name"):
 
 
 def data_lines(upload_lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, one row per (file, line)."""
-    decoded = decoded_upload_lines(upload_lines)
-    return decoded.where((F.col("line_no") != 1) & (F.col("text") != "")).select(
-        "file_name", "line_no", "bad_bytes"
-    )
+    """Non-blank lines after the header, with their fields."""
+    return parsed_uploads(upload_lines).where((F.col("line_no") != 1) & ~F.col("blank")).select(
+        "file_name", "line_no", "bad_bytes", "fields")
 
 
 def file_checks(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """Per (request, file): safety, presence, unknown source columns, duplicate targets."""
     present = upload_lines.select("file_name").distinct().withColumn("present", F.lit(True))
-    headers = stripped_headers(upload_lines).select(
-        "file_name", F.col("header").alias("source_col")
-    ).distinct().withColumn("known", F.lit(True))
+    headers = header_positions(parsed_uploads(upload_lines)).select(
+        "file_name", F.col("header").alias("source_col"), F.lit(True).alias("known"))
     pairs = manifest.join(headers, ["file_name", "source_col"], "left")
     target_uses = Window.partitionBy("request_id", "file_name", "target_col")
     pairs = pairs.withColumn("_uses", F.count(F.lit(1)).over(target_uses))
@@ -83,6 +81,7 @@ def file_checks(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
 
 def request_status(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """One row per request: status, first failing reason, files loaded and skipped, rows."""
+    upload_lines = parsed_uploads(upload_lines)
     checks = file_checks(manifest, upload_lines)
     lines = data_lines(upload_lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
     checks = checks.join(lines, "file_name", "left")
@@ -115,39 +114,33 @@ def mapped_values(manifest: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """Per request, file, data line and mapping pair: the text of the mapped
     source field (NULL when a short line lacks it).  Pairs whose source the
     header lacks give no rows."""
-    headers = stripped_headers(upload_lines).groupBy("file_name", F.col("header").alias("source_col")) \
-        .agg(F.min("position").alias("field_no"))
+    upload_lines = parsed_uploads(upload_lines)
+    headers = header_positions(upload_lines).withColumnRenamed("header", "source_col")
     # Mapping pairs are request metadata: broadcast them after a size check.
     pairs = broadcast_if_small(manifest.join(headers, ["file_name", "source_col"]))
-    lines = data_lines(upload_lines).select("file_name", "line_no")
-    fields = upload_fields(upload_lines).select("file_name", "line_no", "field_no", "value")
-    return (
-        pairs.join(lines, "file_name")
-        .join(fields, ["file_name", "line_no", "field_no"], "left")
-        .select("request_id", "file_name", "line_no", "pair_no", "source_col", "target_col", "value")
-    )
+    return pairs.join(data_lines(upload_lines), "file_name").select(
+        "request_id", "file_name", "line_no", "pair_no", "source_col", "target_col",
+        F.get("fields", F.col("position")).alias("value"))
 
 
 def ingest_requests(manifest: DataFrame, upload_lines: DataFrame,
                     status: DataFrame | None = None) -> DataFrame:
     """Rows of every successful request: one per data line of each present file,
-    with the four coordinate targets as text (NULL when the file does not map them)."""
-    status = status if status is not None else request_status(manifest, upload_lines)
+    with the four coordinate targets as text (NULL when the file does not map them).
+
+    A file's mapping becomes the positions of its four source fields, so every
+    line is read once and never shuffled.
+    """
+    upload_lines = parsed_uploads(upload_lines)
+    status = status if status is not None else materialize(request_status(manifest, upload_lines))
     ok = status.where(F.col("status") == "ok").select("request_id")
-    files = (
-        manifest.select("request_id", "file_name").distinct()
-        .join(ok, "request_id", "left_semi")
-        .where(~unsafe_path())
-    )
-    lines = broadcast_if_small(files).join(data_lines(upload_lines), "file_name")
-    values = mapped_values(manifest.join(ok, "request_id", "left_semi"), upload_lines)
-    pivoted = values.groupBy("request_id", "file_name", "line_no").agg(
-        *[F.max(F.when(F.col("target_col") == ko, F.col("value"))).alias(en)
-          for ko, en in COORDINATE_TARGETS]
-    )
-    return lines.join(pivoted, ["request_id", "file_name", "line_no"], "left").select(
+    headers = header_positions(upload_lines).withColumnRenamed("header", "source_col")
+    pairs = manifest.join(ok, "request_id", "left_semi").where(~unsafe_path()).join(headers, ["file_name", "source_col"], "left")
+    files = pairs.groupBy("request_id", "file_name").agg(
+        *[F.max(F.when(F.col("target_col") == ko, F.col("position"))).alias(en) for ko, en in COORDINATE_TARGETS])
+    return broadcast_if_small(materialize(files)).join(data_lines(upload_lines), "file_name").select(
         "request_id", "file_name", F.col("line_no").cast("int").alias("line_no"),
-        *[en for _, en in COORDINATE_TARGETS], "bad_bytes",
+        *[F.get("fields", F.col(en)).alias(en) for _, en in COORDINATE_TARGETS], "bad_bytes",
     )
 
 
@@ -177,7 +170,8 @@ def last_successful(status: DataFrame) -> DataFrame:
 def coordinate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The coordinate table as the upload requests leave it, without writing it."""
     manifest, lines = _inputs(spark, source_dir)
-    status = request_status(manifest, lines)
+    lines = parsed_uploads(lines)
+    status = materialize(request_status(manifest, lines))
     typed = typed_coordinates(ingest_requests(manifest, lines, status))
     return typed.join(last_successful(status), "request_id", "left_semi").select(
         "station_no", "station_name", "latitude", "longitude"
@@ -218,13 +212,14 @@ def run_requests(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out
     undecodable bytes next to the table, then reads the table back and
     counts it.
     """
-    status = request_status(manifest, lines)
+    lines = parsed_uploads(lines)
+    status = materialize(request_status(manifest, lines))
     status.write.mode("overwrite").parquet(f"{out}/requests")
     checks = file_checks(manifest, lines)
     checks.where(~F.col("unsafe") & ~F.col("present")).select("request_id", "file_name") \
         .write.mode("overwrite").parquet(f"{out}/skipped_files")
     ingested = ingest_requests(manifest, lines, status)
-    last = last_successful(status)
+    last = materialize(last_successful(status))
     chosen = ingested.join(last, "request_id", "left_semi")
     chosen.where("bad_bytes").select("request_id", "file_name", "line_no") \
         .write.mode("overwrite").parquet(f"{out}/undecodable_lines")
@@ -303,7 +298,8 @@ def select_mapped_split(manifest: DataFrame, upload_lines: DataFrame) -> tuple[D
     A (request, file) whose pairs name a column the file lacks gives no rows
     and appears in the failures with the unknown names.
     """
-    checks = file_checks(manifest, upload_lines)
+    upload_lines = parsed_uploads(upload_lines)
+    checks = materialize(file_checks(manifest, upload_lines))
     usable = checks.where(~F.col("unsafe") & F.col("present"))
     failed = usable.where(F.col("has_unknown")).select("request_id", "file_name", "unknown_columns")
     good = usable.where(~F.col("has_unknown")).select("request_id", "file_name")
@@ -333,7 +329,8 @@ def manifest_ingest(spark: SparkSession, source_dir: str, out_dir: str | None =
     skipped) next to the result.
     """
     manifest, lines = _inputs(spark, source_dir)
-    status = request_status(manifest, lines)
+    lines = parsed_uploads(lines)
+    status = materialize(request_status(manifest, lines))
     out = out_dir or job_folder(spark, "manifest_ingest")
     status.write.mode("overwrite").parquet(f"{out}/requests")
     file_checks(manifest, lines).where(~F.col("unsafe") & ~F.col("present")) \
@@ -348,16 +345,17 @@ def upload_request_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coordinate_append(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every successful request's rows appended to the coordinate table, tagged by request.
+    """Append every successful request's rows to the coordinate table, tagged by request; returns these rows.
 
-    The table starts from an empty version, so another run gives the same rows.
+    What the table held before stays.  A request is a batch, so running the
+    same requests again adds nothing.
     """
     manifest, lines = _inputs(spark, source_dir)
     table = VersionedTable(f"{out_dir or job_folder(spark, 'coordinate_append')}/table", name=COORDINATE_TABLE)
-    rows = typed_coordinates(ingest_requests(manifest, lines))
-    table.replace(spark, spark.createDataFrame([], rows.schema))
-    table.append(spark, rows)
-    return table.read(spark).select("request_id", *PREVIEW_ORDER)
+    lines = parsed_uploads(lines)
+    table.append_batches(spark, typed_coordinates(ingest_requests(manifest, lines)), "request_id")
+    requests = broadcast_if_small(manifest.select("request_id").distinct())
+    return table.read(spark).join(requests, "request_id", "left_semi").select("request_id", *PREVIEW_ORDER)
 
 
 def write_uploads(spark: SparkSession, rows: DataFrame, choices: DataFrame, folder: str) -> list[str]:
@@ -367,6 +365,7 @@ def write_uploads(spark: SparkSession, rows: DataFrame, choices: DataFrame, fold
     or ``append``) of the successful requests.  What a table held before its
     last overwrite is lost anyway, so each table is written once: with the rows
     from that request on, or, without one, by adding all rows to what it holds.
+    A request that is appended again replaces its own rows.
     """
     turn = F.struct("requested_at", "request_id")
     restart = F.max(F.when(F.col("mode") == "overwrite", turn)).over(Window.partitionBy("table_name"))
@@ -381,7 +380,7 @@ def write_uploads(spark: SparkSession, rows: DataFrame, choices: DataFrame, fold
         if restarted:
             table.replace(spark, content)
         else:
-            table.append(spark, content)
+            table.append_batches(spark, content, "request_id")
     return [name for name, _ in tables]
 
 
@@ -402,6 +401,7 @@ def upload_to_table(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     manifest, lines = _inputs(spark, source_dir)
     out = out_dir or job_folder(spark, "upload_to_table")
+    lines = parsed_uploads(lines)
     request_status(manifest, lines).write.mode("overwrite").parquet(f"{out}/requests")
     status = spark.read.parquet(f"{out}/requests")
     rows = typed_coordinates(ingest_requests(manifest, lines, status))

@@ -80,7 +80,7 @@ def load_flagged(lines: DataFrame) -> DataFrame:
         year_after(F.col("file_name"), "subway_").alias("year"),
         "file_name", "line_no",
         clean_key(raw["service_date"]).alias("service_date"),
-        lenient_int(clean_key(raw["station_no"])).alias("station_no"),
+        lenient_int(clean_key(raw["station_no"]), exponent=False).alias("station_no"),
         clean_key(raw["station_name"]).alias("station_name"),
         clean_key(raw["direction"]).alias("direction"),
         *[strip_quotes(strip_separators(raw[b])).alias(b) for b in BAND_COLUMNS],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metrotally.functions import null_if_token, split_csv_fields, strip_padding, unquote_field
 from metrotally.functions.numbers import is_boolean_text, is_grouped_decimal, is_grouped_integer
+from metrotally.workspace import materialize
 
 UPLOAD_CHARSET = "MS949"
 REPLACEMENT_CHAR = "�"
@@ -54,6 +55,25 @@ def _split(decoded: DataFrame) -> DataFrame:
     )
 
 
+def parsed_uploads(upload_lines: DataFrame) -> DataFrame:
+    """Every line decoded and split once: (file_name, line_no, blank, bad_bytes, fields), stored for all that follows.
+
+    Lines that are parsed already are returned as they are.
+    """
+    if "fields" in upload_lines.columns:
+        return upload_lines
+    raw_fields = split_csv_fields(F.col("text"), skip_spaces=True)
+    return materialize(decoded_upload_lines(upload_lines).select(
+        "file_name", "line_no", (F.col("text") == "").alias("blank"), "bad_bytes",
+        F.transform(raw_fields, unquote_field).alias("fields")))
+
+
+def header_positions(parsed: DataFrame) -> DataFrame:
+    """(file_name, header, position) of parsed uploads: where each header name, without padding, first stands."""
+    names = parsed.where(F.col("line_no") == 1).select("file_name", F.posexplode("fields").alias("position", "name"))
+    return names.groupBy("file_name", strip_padding("name").alias("header")).agg(F.min("position").alias("position"))
+
+
 def upload_headers(upload_lines: DataFrame) -> DataFrame:
     """Header fields (line 1) of each file exactly as decoded, padding kept."""
     decoded = decoded_upload_lines(upload_lines).where(F.col("line_no") == 1)

@@ -75,6 +75,14 @@ def test_grouped_numbers(spark):
     assert _apply(spark, values, grouped_to_double) == [1234.0, -7.0, 3.0, None, 1234.5, None, None]
 
 
+def test_commas_inside_enclosures_do_not_split(spark):
+    long_text = "x," * 50_000
+    lines = ['"a,b" ,c', '"a,b"x,"c""d,e"\t,f', '"a,b', 'a"b,c"', '"a,b" "c,d",e', f'1,"{long_text}" ,2']
+    assert _apply(spark, lines, split_csv_fields) == [
+        ['"a,b" ', "c"], ['"a,b"x', '"c""d,e"\t', "f"], ['"a', "b"], ['a"b', 'c"'], ['"a,b" "c', 'd"', "e"],
+        ["1", f'"{long_text}" ', "2"]]
+
+
 def test_csv_fields(spark):
     lines = ['a,b,"c,d",,"x""y"', "a", "a,", '"a"x,b', 'x, "q,r", s']
     fields = _apply(spark, lines, split_csv_fields)
