@@ -1,28 +1,31 @@
 """Streaming ingestion, running daily totals and late-record dropping.
 
 Lines may arrive in any batch and more than once, and a later copy of a line
-may be better than the one already counted.  So each batch stores its raw
-lines under its batch id and then derives the tables of the file years it
-touched anew, from all lines stored for those years and with the rules of the
-batch cleaning.  A replayed batch replaces its own lines; there is no state
-besides the stored lines and the stream's own progress.
+may be better than the one already counted.  The lines of a file are therefore
+kept in parts of ``PART_LINES`` line numbers, each holding the best copy so far
+of every line.  A batch merges its lines into the parts it touches and derives
+only their share of the result anew, with the rules of the batch cleaning.
+
+A merged part is a new version, written next to the earlier ones.  A batch
+reads the versions from before it, so one that breaks off can run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from metrotally.functions import year_after
-from metrotally.operators.clean import RECORD_COLUMNS, clean_records, named_stations, one_copy_per_line, riders_of
-from metrotally.operators.sequence import prior_max
+from metrotally.functions import clean_key, parse_service_date, year_after
+from metrotally.operators.clean import RECORD_COLUMNS, named_stations, one_copy_per_line, riders_of, typed_columns
 from metrotally.plans.records_sql import CLEAN_RECORDS_SQL, RIDERS_SQL, STATION_RECORDS_SQL
 from metrotally.plans.tables import read_if_exists
 from metrotally.sources.tables import TABLES
-from metrotally.workspace import checkpoint_root, job_folder, materialize
+from metrotally.workspace import broadcast_if_small, job_folder
 
+PART_LINES = 1 << 16
 DAY_KEYS = ["station_no", "service_date", "direction"]
 NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,22 +45,58 @@ def run_batches(rows: DataFrame, out: str, apply: Callable[[DataFrame, int], Non
         availableNow=True).start().awaitTermination()
 
 
-def keep_by_year(spark: SparkSession, rows: DataFrame, out: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Keep ``derive(clean records)`` of all lines ever streamed, one part a file year; returns the table."""
-    stored = f"{out}/lines"
+def merged_lines(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Merge the raw lines of ``batch`` into the parts they belong to; returns these parts' lines.
+
+    ``out/parts`` says which version of a part each batch left.
+    """
+    spark = batch.sparkSession
+    place = F.xxhash64("file_name", F.floor(F.col("line_no") / PART_LINES))
+    lines = batch.withColumn("part", place)
+    versions = read_if_exists(spark, f"{out}/parts")
+    if versions is not None:
+        latest = versions.where(F.col("version") < batch_id).groupBy("part").agg(F.max("version").alias("version"))
+        # A row for each part that the batch touches comes to the Spark driver, to read these parts only.
+        touched = latest.join(lines.select("part").distinct(), "part").collect()
+        if touched:
+            paths = [f"{out}/lines/version={r.version}/part={r.part}" for r in touched]
+            earlier = spark.read.schema(f"{TABLES['ridership_rows']}, version bigint, part bigint").option(
+                "basePath", f"{out}/lines").parquet(*paths)
+            lines = lines.unionByName(earlier.drop("version"))
+    one_copy_per_line(lines, "part").drop("copies").write.mode("overwrite").partitionBy("part").parquet(
+        f"{out}/lines/version={batch_id}")
+    return spark.read.schema(f"{TABLES['ridership_rows']}, part bigint").parquet(f"{out}/lines/version={batch_id}")
+
+
+def keep_by_part(spark: SparkSession, rows: DataFrame, out: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``derive(clean records)`` of all lines ever streamed, partitioned by file year and part; returns the table.
+
+    ``derive`` gets records with their ``part`` and returns rows with
+    ``file_year`` and ``part``, each from records of that part alone.
+    """
+
+    def derived(lines: DataFrame) -> DataFrame:
+        return derive(lines.select(*typed_columns(), "part").where(F.col("service_date").isNotNull()))
+
+    schema = derived(spark.createDataFrame([], f"{TABLES['ridership_rows']}, part bigint")).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = one_copy_per_line(batch).drop("copies").withColumn("file_year", year_after(F.col("file_name"), "ridership_"))
-        lines.write.mode("overwrite").partitionBy("file_year").parquet(f"{stored}/batch={batch_id}")
-        every = spark.read.schema(f"{TABLES['ridership_rows']}, batch bigint, file_year int").parquet(stored)
-        # One row a year, read from the names of the partitions.
-        for year, in every.where(F.col("batch") == batch_id).select("file_year").distinct().collect():
-            of_year = every.where(F.col("file_year").eqNullSafe(year)).drop("batch", "file_year")
-            derive(clean_records(of_year)).drop("file_year").write.mode("overwrite").parquet(
-                f"{out}/table/file_year={NO_YEAR if year is None else year}")
+        lines = merged_lines(batch, batch_id, out)
+        dated = parse_service_date(clean_key("service_date")).isNotNull()
+        parts = lines.groupBy("part", year_after(F.col("file_name"), "ridership_").alias("file_year")).agg(F.max(dated).alias("filled"))
+        derived(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "file_year", "part").parquet(f"{out}/table")
+        parts.write.mode("overwrite").parquet(f"{out}/parts/version={batch_id}")
+        # Overwriting by partition leaves those that have no rows any more.
+        for r in batch.sparkSession.read.parquet(f"{out}/parts/version={batch_id}").where("not filled").collect():
+            year = NO_YEAR if r.file_year is None else r.file_year
+            none = batch.sparkSession.createDataFrame([], StructType([f for f in schema if f.name not in ("file_year", "part")]))
+            none.write.mode("overwrite").parquet(f"{out}/table/file_year={year}/part={r.part}")
 
     run_batches(rows, out, apply)
-    return spark.read.parquet(f"{out}/table")
+    if read_if_exists(spark, f"{out}/table") is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/table")
 
 
 def ridership_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -65,12 +104,12 @@ def ridership_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str |
     """Ingest ridership lines as a stream into the clean year table; returns the table."""
     rows = stream_rows(spark, source_dir, files_per_batch=files_per_batch)
     out = out_dir or job_folder(spark, "stream_ingest")
-    return keep_by_year(spark, rows, out, lambda records: records).select(*RECORD_COLUMNS)
+    return keep_by_part(spark, rows, out, lambda records: records).select(*RECORD_COLUMNS)
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
-    """Riders and records per station, date and direction."""
-    return named_stations(records).groupBy(*DAY_KEYS).agg(
+    """Riders and records per station, date and direction of each part."""
+    return named_stations(records).groupBy("file_year", "part", *DAY_KEYS).agg(
         F.sum(riders_of()).alias("riders"), F.count(F.lit(1)).alias("records"))
 
 
@@ -78,12 +117,11 @@ def stream_daily_totals(spark: SparkSession, source_dir: str, out_dir: str | Non
                         files_per_batch: int | None = None) -> DataFrame:
     """Maintain daily riders per station and direction from a stream of lines.
 
-    Totals are kept per file year; a date that several years' files mention
-    is added up on reading.
+    Totals are kept per part of a file and added up on reading.
     """
     rows = stream_rows(spark, source_dir, files_per_batch=files_per_batch)
     out = out_dir or job_folder(spark, "stream_daily_totals")
-    return keep_by_year(spark, rows, out, daily_totals).groupBy(*DAY_KEYS).agg(
+    return keep_by_part(spark, rows, out, daily_totals).groupBy(*DAY_KEYS).agg(
         F.sum("riders").alias("riders"), F.sum("records").alias("records"))
 
 
@@ -92,36 +130,22 @@ def stream_late_drop(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Daily riders per station and direction over the streamed records that are not late.
 
     Late means dated over ``max_lag_days`` before the latest date of the
-    file's earlier lines.  Lines must arrive in line order within a file; one
-    at or before the last line of an earlier batch is a repeat and dropped.
-    Every batch leaves each file's latest date and line for the next ones.
-    Late records are written to their own table as the report of dropped lines.
+    file's earlier lines.  Each part keeps that date within itself, and the
+    latest dates of the parts before it join in on reading, so a better copy
+    of an early line also counts for all later ones.  Late records are written
+    to ``dropped`` as the report.
     """
     out = out_dir or job_folder(spark, "stream_late_drop")
-    checkpoint_root(spark)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        records = clean_records(batch).select("file_name", "line_no", *DAY_KEYS, riders_of().alias("riders"))
-        progress = read_if_exists(batch.sparkSession, f"{out}/progress")
-        if progress is None:
-            records = records.withColumn("max_date", F.lit(None).cast("date"))
-        else:
-            reached = progress.where(F.col("batch") < batch_id).groupBy("file_name").agg(
-                F.max("max_date").alias("max_date"), F.max("max_line").alias("max_line"))
-            records = records.join(reached, "file_name", "left").where(
-                F.col("max_line").isNull() | (F.col("line_no") > F.col("max_line"))).drop("max_line")
-        records = materialize(records)
-        placed = prior_max(records, "file_name", "line_no", "service_date", "earlier")
-        lag = F.datediff(F.greatest("earlier", "max_date"), "service_date")
-        flagged = placed.withColumn("late", F.coalesce(lag > max_lag_days, F.lit(False))).drop("earlier", "max_date")
-        flagged.where(~F.col("late")).write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
-        flagged.where("late").write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
-        records.groupBy("file_name").agg(
-            F.max("service_date").alias("max_date"), F.max("line_no").alias("max_line")
-        ).write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
-
-    run_batches(stream_rows(spark, source_dir, files_per_batch=files_per_batch), out, apply)
-    return named_stations(spark.read.parquet(f"{out}/kept")).groupBy(*DAY_KEYS).agg(
+    before = Window.partitionBy("part").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    kept = keep_by_part(spark, stream_rows(spark, source_dir, files_per_batch=files_per_batch), out, lambda records: records.select(
+        "file_year", "part", "file_name", "line_no", *DAY_KEYS, riders_of().alias("riders"), F.max("service_date").over(before).alias("earlier")))
+    parts = kept.groupBy("file_name", "part").agg(F.min("line_no").alias("first"), F.max("service_date").alias("latest"))
+    in_file = Window.partitionBy("file_name").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    reached = broadcast_if_small(parts.select("part", F.max("latest").over(in_file).alias("reached")))
+    lag = F.datediff(F.greatest("earlier", "reached"), "service_date")
+    flagged = kept.join(reached, "part").withColumn("late", F.coalesce(lag > max_lag_days, F.lit(False)))
+    flagged.where("late").select("file_name", "line_no", *DAY_KEYS, "riders").write.mode("overwrite").parquet(f"{out}/dropped")
+    return named_stations(flagged.where("not late")).groupBy(*DAY_KEYS).agg(
         F.sum("riders").alias("riders"), F.count(F.lit(1)).alias("records"))
 
 

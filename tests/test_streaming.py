@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrotally.plans import analytics, records
-from metrotally.sources.tables import read_table
+from metrotally.sources.tables import TABLES, read_table
 from metrotally.streaming import ridership as S
 
 
@@ -71,3 +71,43 @@ def test_late_drop_matches_batch_report(spark, request, tmp_path, which):
     assert _bag(result) == _bag(expected)
     dropped = result.sparkSession.read.parquet(str(tmp_path / "out" / "dropped"))
     assert dropped.count() == late.count()
+
+
+def _deliver(spark, inbox: Path, n: int, lines: list[tuple]) -> None:
+    """Write made-up lines (file, line, date, station, riders) as one more input file."""
+    blank = dict.fromkeys(spark.createDataFrame([], TABLES["ridership_rows"]).columns)
+    rows = [blank | {"file_name": f, "line_no": i, "service_date": day, "station_no": no, "direction": "x", "b05_06": riders}
+            for f, i, day, no, riders in lines]
+    staged = inbox.parent / f"staged-{n}"
+    spark.createDataFrame(rows, TABLES["ridership_rows"]).coalesce(1).write.parquet(str(staged))
+    shutil.copy(next(staged.glob("part-*.parquet")), inbox / f"ridership_rows_{n}.parquet")
+
+
+def test_better_late_copies_replace_and_remove_lines(spark, tmp_path):
+    far = S.PART_LINES * 3
+    batches = [
+        [("ridership_2015_a", 2, "2015-01-01", "7", None), ("ridership_2015_a", far, "2015-01-02", "7", "5"), ("other", 2, "2015-01-01", "8", "1")],
+        [("ridership_2015_a", 2, "2015-03-01", "7", "9"), ("ridership_2016_a", 2, "2016-01-01", "7", "4")],
+        [("other", 2, "xx", "8", "1"), ("ridership_2015_a", far, "2015-01-02", None, "5")],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for n, lines in enumerate(batches):
+        _deliver(spark, inbox, n, lines)
+        found = {job.__name__: _bag(job(spark, str(inbox), out_dir=str(tmp_path / job.__name__), files_per_batch=1))
+                 for job in (S.ridership_stream_ingest, S.stream_daily_totals, S.stream_late_drop)}
+        every = tmp_path / f"all-{n}"
+        every.mkdir()
+        spark.read.parquet(str(inbox)).write.parquet(str(every / "ridership_rows.parquet"))
+        assert found["ridership_stream_ingest"] == _bag(records.ridership_clean(spark, str(every)))
+        assert found["stream_daily_totals"] == _bag(analytics.station_daily_totals(spark, str(every)))
+        late = spark.read.parquet(str(tmp_path / "stream_late_drop" / "dropped"))
+        assert [r.line_no for r in late.collect()] == ([far] if n else [])
+    first_part = [p for p in (tmp_path / "ridership_stream_ingest" / "lines" / "version=1").iterdir() if p.name.startswith("part=")]
+    assert len(first_part) == 2  # the far part of the file was not touched
+
+
+def test_streams_of_empty_tables_have_no_rows(spark, tmp_path):
+    _deliver(spark, tmp_path, 0, [])
+    for job in (S.ridership_stream_ingest, S.stream_daily_totals, S.stream_late_drop):
+        assert job(spark, str(tmp_path), out_dir=str(tmp_path / job.__name__)).count() == 0
