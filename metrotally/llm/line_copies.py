@@ -86,12 +86,13 @@ def drop_seen_lines(docs: DataFrame, runs: list[Run], least: int = 10) -> tuple[
     text = text_lines(F.col("text"))
     left = F.when(F.col("keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(
         F.array_join(F.filter(text, lambda line, at: F.element_at("keep", at + 1)), "\n"))
-    kept = docs.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))).withColumn(
-        "version", F.xxhash64("text")).join(flags, ["doc", "version"], "left")
-    dropped = F.coalesce(F.size(F.filter("keep", lambda k: ~k)), F.lit(0))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    kept = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in others)).alias("others"), "text", F.xxhash64("text").alias("version"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")).join(flags, ["doc", "version"], "left")
+    dropped = F.coalesce(F.size(F.filter("keep", lambda k: ~k)), F.lit(0))
     result = kept.select(
-        *others, left.alias("text"), F.size(text).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
+        *(F.col("others").getField(c).alias(c) for c in others), left.alias("text"), F.size(text).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
     return result, compacted(docs.sparkSession, [*runs, run])
 
 

@@ -101,7 +101,8 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], passes: int = 2, seed:
     beforehand and lie at the start of the line, largest first, or at its end,
     largest last.
     """
-    drawn = docs.withColumn("pattern", F.array_sort(F.array_distinct("sources"))).withColumn(
+    others = [c for c in docs.columns if c not in ("doc_id", "size", "sources")]
+    drawn = docs.select("doc_id", "size", "sources", F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("others")).withColumn("pattern", F.array_sort(F.array_distinct("sources"))).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id"))
     totals = drawn.groupBy("pattern").agg(F.sum("size")).limit(MOST_PATTERNS + 1).collect()
     if len(totals) > MOST_PATTERNS:
@@ -119,7 +120,10 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], passes: int = 2, seed:
         begin = ends.get((pattern, k), 0.0)
         ends[pattern, k] = begin + flow[pattern, k, source]
         stretches[pattern].append((begin, ends[pattern, k], source))
-    part = {p: max((e / n for (q, _), e in ends.items() if q == p and e < n - 1e-6), default=0.0) for p, n in patterns.items()}
+    part = dict.fromkeys(patterns, 0.0)
+    for (pattern, _), end in ends.items():
+        if end < patterns[pattern] - 1e-6:
+            part[pattern] = max(part[pattern], end / patterns[pattern])
     kind = docs.schema["sources"].dataType.elementType.simpleString()
     plan = docs.sparkSession.createDataFrame(
         [(list(p), n, part[p], stretches[p]) for p, n in patterns.items()],
@@ -138,7 +142,8 @@ def mix(docs: DataFrame, targets: Callable[[dict], dict], passes: int = 2, seed:
     middle = F.col("start") + F.col("upto") - F.col("size") / 2
     uses = F.filter("stretches", lambda s: (s["begin"] <= middle) & (middle < s["end"]) & (F.col("size") > 0))
     laid = placed.withColumn("upto", F.sum("size").over(within)).join(starts, ["pattern", "cell"])
-    return laid.withColumn("used_for", F.transform(uses, lambda s: s["source"])).select(*docs.columns, "used_for")
+    return laid.withColumn("used_for", F.transform(uses, lambda s: s["source"])).select(
+        *(F.col("others").getField(c).alias(c) if c in others else F.col(c) for c in docs.columns if c != "used_for"), "used_for")
 
 
 def rotating_targets(sizes: dict, weights: tuple = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> dict:

@@ -174,6 +174,14 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_columns_with_names_of_inner_steps_stay(spark):
+    names = ["doc", "version", "keep", "whole", "others", "tokens", "part", "stretches", "start", "pattern", "draw", "cell", "upto", "a.b"]
+    docs = spark.createDataFrame([(i, "a line that repeats", 4, ["s"], *names) for i in range(3)], "doc_id long, text string, size long, sources array<string>, "
+                                 + ", ".join(f"`{n}` string" for n in names))
+    for found in (line_copies.drop_repeated_lines(docs, 2), mixing.mix(docs, lambda sizes: sizes)):
+        assert [tuple(r) for r in found.select(*(f"`{n}`" for n in names)).collect()] == [tuple(names)] * 3
+
+
 def test_mix_meets_quotas_with_overlapping_sources(spark):
     rows = [(i, 5 + i % 7, [["a"], ["b"], ["a", "b"], ["b", "a"], [None]][i % 5]) for i in range(2000)] + [(9999, 0, ["a"])]
     docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
