@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotally.llm.tables import read_table, stored
+from metrotally.llm.tables import broadcast_ids, read_table, stored
 
 MOST_BITS = 16
 MATRIX_BITS = 25
@@ -157,19 +157,22 @@ def in_known_language(docs: DataFrame, model: LanguageModel, deviations: float =
     languages with few labelled documents, vary more and get more room, but no
     text may be nearer to n-grams that the language never has than to that mean.
     """
-    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
-    read = stored(identify(docs.select(others, "text", "lang"), model), "languages")
+    hashes = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    read = stored(identify(docs.select("text", "lang"), model).select(
+        hashes[0].alias("h1"), hashes[1].alias("h2"), F.char_length("text").alias("n_chars"), "lang", "lang_pred", "score", "lang_fit"), "languages")
     usual = read.where("lang = lang_pred").groupBy("lang").agg(
         F.avg("lang_fit").alias("mean"), F.var_pop("lang_fit").alias("between"), F.count("*").alias("n")).collect()  # a row a language
     within, unseen = model.variance(), dict(zip(model.languages, model.weights.min(axis=1).tolist(), strict=True))
     limits = docs.sparkSession.createDataFrame(
         [(r.lang, r.mean, r.between + within[r.lang] / r.n, within[r.lang], (r.mean + unseen[r.lang]) / 2) for r in usual],
         "lang_pred string, mean double, between double, within double, halfway double")
-    words = F.greatest(F.char_length("text") / WORD_CHARS, F.lit(1))
+    words = F.greatest(F.col("n_chars") / WORD_CHARS, F.lit(1))
     lowest = F.greatest("halfway", F.col("mean") - deviations * F.sqrt(F.col("between") + F.col("within") / words))
-    judged = read.where("lang_pred != 'und' and score >= 0.5").join(F.broadcast(limits), "lang_pred", "left")
-    return judged.where(F.coalesce(F.col("lang_fit") >= lowest, F.lit(True))).select(
-        *(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
+    fits = F.expr("lang_pred != 'und' and score >= 0.5") & F.coalesce(F.col("lang_fit") >= lowest, F.lit(True))
+    # The verdict follows from the text alone, so the few texts that are out tell which rows go.
+    out = stored(read.join(F.broadcast(limits), "lang_pred", "left").where(~fits).select("h1", "h2").distinct(), "unknown-texts")
+    text = docs["text"]
+    return docs.join(broadcast_ids(out), (F.xxhash64(text) == out["h1"]) & (F.xxhash64(F.lit(1), text) == out["h2"]), "left_anti")
 
 
 def held_out(doc_id: F.Column) -> F.Column:

@@ -92,7 +92,8 @@ def drop_seen_lines(docs: DataFrame, runs: list[Run], least: int = 10) -> tuple[
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")).join(flags, ["doc", "version"], "left")
     dropped = F.coalesce(F.size(F.filter("keep", lambda k: ~k)), F.lit(0))
     result = kept.select(
-        *(F.col("others").getField(c).alias(c) for c in others), left.alias("text"), F.size(text).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
+        "others", left.alias("text"), F.size(text).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped")).select(
+        *(F.col("others").getField(c).alias(c) for c in others), "text", "n_lines", "n_dropped")
     return result, compacted(docs.sparkSession, [*runs, run])
 
 
