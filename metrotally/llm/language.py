@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metrotally.llm.tables import broadcast_ids, read_table, stored
 
@@ -124,28 +125,29 @@ def scored(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarra
     return languages, np.where(known, score, 0.0), np.where(known, fit, 0.0)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, with_text: bool = True) -> DataFrame:
     """Add lang_pred, score and lang_fit to every row of ``docs``, from its whole text alone.
 
     The score compares the known languages with each other; lang_fit, the mean
     log-probability of an n-gram, tells how well the best one explains the
     text.  A null text or one without letters gets ``und`` with 0 for both, and
     so does every text if the model knows no language.
-    Columns of these names are replaced.
+    Columns of these names are replaced.  Without ``with_text``, the text stays out of the result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("lang_pred", "score", "lang_fit")
     place = kept.columns.index("text")
+    passed = [k for k, c in enumerate(kept.columns) if with_text or c != "text"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, place):
             languages, score, fit = scored(shared.value, [t or "" for t in batch.column(place).to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages, pa.string()), pa.array(score), pa.array(fit)],
-                [*batch.schema.names, "lang_pred", "score", "lang_fit"])
+                [*(batch.column(k) for k in passed), pa.array(languages, pa.string()), pa.array(score), pa.array(fit)],
+                [*(batch.schema.names[k] for k in passed), "lang_pred", "score", "lang_fit"])
 
     schema = kept.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "lang_fit": F.lit(0.0)}).schema
-    return kept.mapInArrow(predict, schema)
+    return kept.mapInArrow(predict, StructType([f for f in schema if with_text or f.name != "text"]))
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, deviations: float = 10) -> DataFrame:
@@ -158,8 +160,8 @@ def in_known_language(docs: DataFrame, model: LanguageModel, deviations: float =
     text may be nearer to n-grams that the language never has than to that mean.
     """
     hashes = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
-    read = stored(identify(docs.select("text", "lang"), model).select(
-        hashes[0].alias("h1"), hashes[1].alias("h2"), F.char_length("text").alias("n_chars"), "lang", "lang_pred", "score", "lang_fit"), "languages")
+    read = stored(identify(docs.select(
+        "text", "lang", hashes[0].alias("h1"), hashes[1].alias("h2"), F.char_length("text").alias("n_chars")), model, with_text=False), "languages")
     usual = read.where("lang = lang_pred").groupBy("lang").agg(
         F.avg("lang_fit").alias("mean"), F.var_pop("lang_fit").alias("between"), F.count("*").alias("n")).collect()  # a row a language
     within, unseen = model.variance(), dict(zip(model.languages, model.weights.min(axis=1).tolist(), strict=True))
