@@ -114,7 +114,8 @@ class SummaryStore:
         """Merge the records' parts that are not merged yet; returns the summary."""
         done = self.merged_parts(spark)
         if done is not None:
-            records = records.join(done, self.part, "left_anti")
+            merged = done.withColumnRenamed(self.part, "merged_part")
+            records = records.join(merged, records[self.part].eqNullSafe(merged["merged_part"]), "left_anti")
         contribution = materialize(timeband_summary(records, [self.part]))
         contribution.write.mode("append").partitionBy(self.part).parquet(self.contributions)
         return self.refresh(spark)

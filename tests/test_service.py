@@ -54,6 +54,9 @@ def test_a_delivery_without_records_empties_its_part(spark, scratch):
     assert {r.riders for r in store.merge(spark, records).collect()} == {11}
     assert {r.riders for r in store.merge(spark, records).collect()} == {11}
     assert {r.riders for r in store.replace_part(spark, 2016, records.where("false")).collect()} == {1}
+    without_year = spark.createDataFrame([(None, 1, "a", *[100] * 20)], records.schema)
+    for _ in range(2):
+        assert {r.riders for r in store.merge(spark, without_year).collect()} == {101}
 
 
 def test_uploads_reach_the_chosen_tables(spark, scratch):
