@@ -35,7 +35,7 @@ def visit(part: Column) -> Column:
     """What a part becomes: its text or placeholder, and an attachment's type, uri and tokens."""
     attachment = "struct<type:string,uri:string,tokens:bigint>"
     found = F.struct(
-        escape(F.coalesce(part["text"], F.lit(""))).alias("text"), F.lit(None).cast(attachment).alias("attachment"))
+        F.coalesce(part["text"], F.lit("")).alias("text"), F.lit(None).cast(attachment).alias("attachment"))
     for kind, (placeholder, tokens) in ATTACHMENTS.items():
         expanded = F.ceil(F.coalesce(part["units"], F.lit(1.0)) * tokens).cast("long")
         found = F.when(part["type"] == kind, F.struct(
@@ -45,6 +45,24 @@ def visit(part: Column) -> Column:
     return found
 
 
+def written(visited: Column) -> Column:
+    """The texts and placeholders of ``visited`` parts in a row.
+
+    Texts without a placeholder between them are escaped together, so none of
+    them can start a control string that the next one ends.
+    """
+    def add(state: Column, part: Column) -> Column:
+        text = part["attachment"].isNull()
+        return F.struct(
+            F.when(text, state["done"]).otherwise(F.concat(state["done"], escape(state["open"]), part["text"])).alias("done"),
+            F.when(text, F.concat(state["open"], part["text"])).otherwise("").alias("open"))
+
+    several = F.aggregate(
+        visited, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), add, lambda state: F.concat(state["done"], escape(state["open"])))
+    single = F.get(visited, F.lit(0))
+    return F.when((F.size(visited) == 1) & single["attachment"].isNull(), escape(single["text"])).otherwise(several)
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row a conversation from rows of (conv_id, turn, role, parts).
 
@@ -60,13 +78,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     answer = role == "assistant"
     flat = turns.select(
         "conv_id", "turn", role.alias("role"), answer.alias("answer"),
-        F.array_join(F.transform(seen, lambda v: v["text"]), "").alias("text"),
+        written(seen).alias("text"),
         F.filter(F.transform(seen, lambda v: v["attachment"]), lambda a: a.isNotNull()).alias("attachments"))
     marks = [F.when(F.col("answer"), a).otherwise(c) for a, c in zip(ANSWER, CONTEXT, strict=True)]
     head = F.concat(marks[0], escape(F.col("role")), F.lit(SAYS))
-    written = flat.withColumn("piece", F.concat(head, "text", marks[1])).withColumn("head", F.char_length(head))
+    pieces = flat.withColumn("piece", F.concat(head, "text", marks[1])).withColumn("head", F.char_length(head))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", F.to_json("attachments"))
-    placed = written.withColumn("place", F.row_number().over(order)).withColumn(
+    placed = pieces.withColumn("place", F.row_number().over(order)).withColumn(
         "end", F.sum(F.char_length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     start = F.col("end") - F.char_length("piece") + F.col("head")
     span = F.struct(start.alias("start"), (start + F.char_length("text")).alias("end"))
