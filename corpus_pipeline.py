@@ -62,10 +62,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    rows = numbered(docs)
-    found = benchmark_overlaps(by_number(rows), read_table(spark, source_dir, "benchmark"))
-    return without(rows, found.select(F.col("doc_id").alias(ROW)))
+    """Drop documents that hold passages of benchmark items.
+
+    The verdict follows from the text alone, so two hashes of it tell which
+    rows go, and no numbered copy of the documents is stored.
+    """
+    hashes = [F.xxhash64(docs["text"]), F.xxhash64(F.lit(1), docs["text"])]
+    by_text = docs.select(F.struct(hashes[0].alias("h1"), hashes[1].alias("h2")).alias("doc_id"), "text")
+    found = benchmark_overlaps(by_text, read_table(spark, source_dir, "benchmark"))
+    out = stored(found.select("doc_id.h1", "doc_id.h2").distinct(), "benchmark-texts")
+    return docs.join(broadcast_ids(out), (hashes[0] == out["h1"]) & (hashes[1] == out["h2"]), "left_anti")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
