@@ -11,6 +11,7 @@ broadcasts a side only once its measured size is under the threshold.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from typing import Any
 
@@ -35,6 +36,7 @@ from metrotally.workspace import job_folder, materialize, ship_by_value
 
 MARKER_PREFIX = "subway-"
 SUMMARY_KEYS = ["station_no", "station_name", "band"]
+SUMMARY_SCHEMA = "station_no int, station_name string, band string, riders bigint"
 # Catalog name of the summary table the map query reads.
 SUMMARY_TABLE = "station_timeband_summary"
 
@@ -94,45 +96,119 @@ GROUP BY 1, 2, 3
 class SummaryStore:
     """The summary kept current part by part, a part being a file or a file year.
 
-    Each part's contribution is stored in its own partition of a
-    contributions table; merging writes only the partitions of new parts,
-    so a file merged twice counts once.  The summary table is then replaced
-    by the sum of all contributions.
+    ``ledger`` holds what every change added to each part, ``sums`` the summary
+    in buckets of stations.  A change writes its signed rows and the new sums of
+    the buckets that they touch, each in a folder of its own; one small file in
+    ``log`` then makes both count.  A change that breaks off before leaves
+    nothing but unused files, and no change reads earlier ones of other parts.
+    Assumes a single writer at a time.
     """
 
+    BUCKETS = 32
+
     def __init__(self, folder: str, part: str = "file_name"):
         self.folder = folder.rstrip("/")
         self.part = part
-        self.contributions = f"{self.folder}/contributions"
-        self.summary = VersionedTable(f"{self.folder}/summary", name=SUMMARY_TABLE)
 
-    def merged_parts(self, spark: SparkSession) -> DataFrame | None:
-        current = read_if_exists(spark, self.contributions)
-        return None if current is None else current.select(self.part).distinct()
+    def log(self, spark: SparkSession) -> DataFrame | None:
+        """(change, folder, bucket, filled): the buckets that every finished change wrote."""
+        return read_if_exists(spark, f"{self.folder}/log")
+
+    def ledger(self, spark: SparkSession) -> DataFrame | None:
+        """The signed rows of all finished changes, by part."""
+        log = self.log(spark)
+        if log is None:
+            return None
+        changes = [r.folder for r in log.select("folder").distinct().collect()]  # a row a change
+        root = f"{self.folder}/ledger"
+        return spark.read.option("basePath", root).parquet(*(f"{root}/change={c}" for c in changes))
+
+    def buckets(self, spark: SparkSession) -> dict[int, str]:
+        """Where the current sums of each bucket with rows lie."""
+        log = self.log(spark)
+        if log is None:
+            return {}
+        latest = log.groupBy("bucket").agg(F.max_by(F.struct("folder", "filled"), "change").alias("last")).select("bucket", "last.*")
+        return {r.bucket: f"{self.folder}/sums/{r.folder}/bucket={r.bucket}" for r in latest.collect() if r.filled}
 
     def merge(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """Merge the records' parts that are not merged yet; returns the summary."""
-        done = self.merged_parts(spark)
-        if done is not None:
-            merged = done.withColumnRenamed(self.part, "merged_part")
+        """Add the records' parts that are not merged yet; returns the summary."""
+        ledger = self.ledger(spark)
+        if ledger is not None:
+            merged = ledger.select(F.col(self.part).alias("merged_part")).distinct()
             records = records.join(merged, records[self.part].eqNullSafe(merged["merged_part"]), "left_anti")
-        contribution = materialize(timeband_summary(records, [self.part]))
-        contribution.write.mode("append").partitionBy(self.part).parquet(self.contributions)
-        return self.refresh(spark)
+        return self.change(spark, self.signed(timeband_summary(records, [self.part])))
 
     def replace_part(self, spark: SparkSession, value: int | str, records: DataFrame) -> DataFrame:
         """Let ``records`` stand for everything merged before as part ``value``; returns the summary."""
-        materialize(timeband_summary(records)).write.mode("overwrite").parquet(f"{self.contributions}/{self.part}={value}")
-        return self.refresh(spark)
-
-    def refresh(self, spark: SparkSession) -> DataFrame:
-        """Replace the summary table by the sum of all contributions."""
-        all_rows = spark.read.parquet(self.contributions)
-        total = all_rows.groupBy("station_no", "station_name", "band").agg(
-            F.sum("riders").alias("riders")
-        )
-        self.summary.replace(spark, total)
-        return self.summary.read(spark)
+        rows, ledger = self.signed(timeband_summary(records)), self.ledger(spark)
+        if ledger is not None:
+            held = ledger.where(F.col(self.part) == value)
+            rows = rows.unionByName(held.select(*SUMMARY_KEYS, *((-F.col(c)).alias(c) for c in self.COUNTS)))
+        net = self.total(rows).where("parts != 0 or counted != 0 or riders != 0")
+        return self.change(spark, net.withColumn(self.part, F.lit(value)))
+
+    COUNTS = ["riders", "counted", "parts"]
+
+    @staticmethod
+    def signed(summary: DataFrame) -> DataFrame:
+        """Summary rows with how many parts have them, and how many of these with riders."""
+        return summary.withColumns({"counted": F.col("riders").isNotNull().cast("long"), "parts": F.lit(1).cast("long")})
+
+    def total(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SUMMARY_KEYS).agg(*(F.sum(c).alias(c) for c in self.COUNTS))
+
+    def change(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Add signed rows to the ledger and to the buckets of their stations; returns the summary."""
+        name = uuid.uuid4().hex
+        path = f"{self.folder}/ledger/change={name}"
+        rows.write.partitionBy(self.part).parquet(path)
+        written = read_if_exists(spark, path)
+        if written is not None:
+            bucket = F.pmod(F.xxhash64("station_no"), F.lit(self.BUCKETS)).cast("int")
+            touched = [r.bucket for r in written.select(bucket.alias("bucket")).distinct().collect()]  # at most BUCKETS rows
+            current = self.buckets(spark)
+            sums = written.select(*SUMMARY_KEYS, *self.COUNTS)
+            before = [current[b] for b in touched if b in current]
+            if before:
+                sums = sums.unionByName(spark.read.parquet(*before))
+            self.total(sums).where("parts > 0").withColumn("riders", F.when(F.col("counted") > 0, F.col("riders"))).withColumn(
+                "bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.folder}/sums/{name}")
+            stored = read_if_exists(spark, f"{self.folder}/sums/{name}")
+            filled = set() if stored is None else {r.bucket for r in stored.select("bucket").distinct().collect()}
+            log = self.log(spark)
+            number = 1 if log is None else log.agg(F.max("change")).first()[0] + 1
+            spark.createDataFrame(
+                [(number, name, b, b in filled) for b in touched], "change int, folder string, bucket int, filled boolean",
+            ).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
+        self.publish(spark)
+        return self.read(spark)
+
+    def publish(self, spark: SparkSession) -> None:
+        """Point the partitions of the catalog's summary table at the current buckets."""
+        table = VersionedTable(self.folder, name=SUMMARY_TABLE)
+        if spark.catalog.tableExists(SUMMARY_TABLE) and table.partition_columns(spark) != ["bucket"]:
+            spark.sql(f"DROP TABLE {SUMMARY_TABLE}")  # only the entry: its files are not the catalog's
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {SUMMARY_TABLE} ({SUMMARY_SCHEMA}, bucket int) USING parquet "
+                  f"PARTITIONED BY (bucket) LOCATION '{self.folder}/sums'")
+        current = self.buckets(spark)
+        known = {int(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {SUMMARY_TABLE}").collect()}
+        for b in sorted(known | set(current)):
+            partition = f"PARTITION (bucket={b})"
+            if b not in current:
+                spark.sql(f"ALTER TABLE {SUMMARY_TABLE} DROP {partition}")
+            elif b in known:
+                spark.sql(f"ALTER TABLE {SUMMARY_TABLE} {partition} SET LOCATION '{current[b]}'")
+            else:
+                spark.sql(f"ALTER TABLE {SUMMARY_TABLE} ADD {partition} LOCATION '{current[b]}'")
+        spark.catalog.refreshTable(SUMMARY_TABLE)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The summary as it is now; later changes leave the returned rows alone."""
+        current = self.buckets(spark)
+        if not current:
+            return spark.createDataFrame([], SUMMARY_SCHEMA)
+        return spark.read.parquet(*current.values()).select(*SUMMARY_KEYS, "riders")
 
 
 def summary_merge(spark: SparkSession, source_dir: str, folder: str | None = None,
@@ -145,7 +221,7 @@ def summary_merge(spark: SparkSession, source_dir: str, folder: str | None = Non
     first = [r.file_name for r in
              rows.select("file_name").distinct().orderBy("file_name").limit(repeat_first).collect()]
     store.merge(spark, clean_records(rows.where(F.col("file_name").isin(first))))
-    return store.summary.read(spark).select("station_no", "station_name", "band", "riders")
+    return store.read(spark)
 
 
 SUMMARY_MERGE_SQL = SUMMARY_TABLE_REFRESH_SQL
@@ -155,8 +231,8 @@ def year_correction_refresh(spark: SparkSession, source_dir: str, folder: str |
                             year: int = 2016) -> DataFrame:
     """Replace one file year of the stored records by its newly delivered files and update the summary.
 
-    Only that year's partition of the records and of the summary's
-    contributions is written again.
+    Only that year's partition of the records is written again; the summary
+    takes the difference between the old and the new records.
     """
     out = folder or job_folder(spark, "year_correction")
     write_clean_records(clean_records(_rows(spark, source_dir)), f"{out}/records")

@@ -134,3 +134,35 @@ def test_lines_of_uploaded_files(spark):
     rows.append(("a.csv", 9, b"\xff\xff," + "4호선,9".encode("cp949")))
     found = network.stations_of_lines(spark.createDataFrame(rows, "file_name string, line_no int, raw binary"))
     assert sorted(map(tuple, found.collect())) == [("1호선", 6), ("1호선", 1001), ("2호선", 1001)]
+
+
+def test_summary_changes_equal_a_rebuild_and_touch_only_their_stations(spark, scratch):
+    store = markers.SummaryStore(f"{scratch}/s", part="file_year")
+    columns = ", ".join(f"{b} long" for b in markers.BAND_COLUMNS)
+    schema = f"file_year int, station_no int, station_name string, {columns}"
+
+    def frame(rows):
+        return spark.createDataFrame([(y, no, name, *[n] * 20) for y, no, name, n in rows], schema)
+
+    def rebuilt(rows):
+        return Counter(map(tuple, markers.timeband_summary(frame(rows)).collect()))
+
+    years = {2015: [(2015, no, f"s{no}", no) for no in range(40)] + [(2015, 7, None, 3)], 2016: [(2016, 1, "s1", None), (2016, 90, "new", None)]}
+    for rows in years.values():
+        store.merge(spark, frame(rows))
+    assert Counter(map(tuple, store.read(spark).collect())) == rebuilt(sum(years.values(), []))
+    before = store.buckets(spark)
+    years[2016] = [(2016, 1, "s1", 5)]
+    found = store.replace_part(spark, 2016, frame(years[2016]))
+    assert Counter(map(tuple, found.collect())) == rebuilt(sum(years.values(), []))
+    assert Counter(map(tuple, spark.table(markers.SUMMARY_TABLE).drop("bucket").collect())) == rebuilt(sum(years.values(), []))
+    assert sum(before.get(b) != path for b, path in store.buckets(spark).items()) <= 2
+
+    # A change that broke off before its log entry does not count.
+    markers.SummaryStore.signed(markers.timeband_summary(frame([(2017, 1, "s1", 1)]), ["file_year"])).write.partitionBy(
+        "file_year").parquet(f"{scratch}/s/ledger/change=broken")
+    years[2017] = [(2017, 2, "s2", 4)]
+    assert Counter(map(tuple, store.merge(spark, frame(years[2017])).collect())) == rebuilt(sum(years.values(), []))
+    for year in years:
+        left = store.replace_part(spark, year, frame([]))
+    assert left.count() == spark.table(markers.SUMMARY_TABLE).count() == 0
