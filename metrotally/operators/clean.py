@@ -157,8 +157,3 @@ def trim_key_spaces(rows: DataFrame) -> DataFrame:
 def strip_band_separators(rows: DataFrame) -> DataFrame:
     """Band fields without grouping commas, still text."""
     return rows.select("file_name", "line_no", *[strip_separators(b).alias(b) for b in BAND_COLUMNS])
-
-
-def remove_band_quotes(table: DataFrame) -> DataFrame:
-    """Bands without leftover double quotes; every other column unchanged."""
-    return table.withColumns({b: strip_quotes(b) for b in BAND_COLUMNS})

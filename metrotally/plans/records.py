@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS
-from metrotally.functions import leading_number, lenient_int
+from metrotally.functions import leading_number, lenient_int, year_after
 from metrotally.functions.text import strip_quotes as strip_quotes_expr
 from metrotally.functions.text import strip_separators as strip_separators_expr
 from metrotally.operators.clean import (
@@ -23,7 +23,6 @@ from metrotally.operators.clean import (
     load_transform as load_transform_op,
     one_copy_per_line,
     records_of,
-    remove_band_quotes,
     riders_of,
     strip_band_separators,
     strip_key_quotes,
@@ -319,18 +318,21 @@ FROM ridership_rows
 
 
 def update_columns(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the load-transformed lines, then rewrite their bands without quotes.
+    """Store the load-transformed lines by file year, then take the quotes out of their bands.
 
-    The stored table is replaced through ``replace_table``: the new version
-    is written in full before the table points at it, so a failed run
-    leaves the earlier version readable.
+    Only years that hold such quotes are written again, each in full before
+    the table points at it, so a failed run leaves the earlier rows readable.
+    The files of replaced years go at the end, since only this job read them.
     """
     from metrotally.plans.tables import VersionedTable
 
+    loaded = load_transform_op(_spread_rows(spark, source_dir))
+    year = F.coalesce(year_after(F.col("file_name"), "subway_"), F.lit(0))
     table = VersionedTable(out_dir or job_folder(spark, "loaded_lines"))
-    table.replace(spark, load_transform_op(_spread_rows(spark, source_dir)))
-    table.replace(spark, remove_band_quotes(table.read(spark)))
-    return table.read(spark)
+    table.replace(spark, loaded.withColumn("file_year", year).hint("rebalance", F.col("file_year")), ["file_year"])
+    table.update(spark, {band: strip_quotes_expr(band) for band in BAND_COLUMNS})
+    table.remove_replaced(spark, after_seconds=0)
+    return table.read(spark).select(*loaded.columns)
 
 
 UPDATE_COLUMNS_SQL = f"""

@@ -6,18 +6,23 @@ location points at immutable, fully written versions:
 
 * ``VersionedTable.replace`` writes a complete new version, then points the
   table at it.  A failed write leaves the table on its previous version.
+* ``VersionedTable.update`` does the same for single partitions, and only for
+  those in which a value changes.
 * ``YearTable`` is a table partitioned by year; loading years replaces only
   their partitions, and single years can be emptied or dropped.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.operators.indexing import dense_index
@@ -35,17 +40,24 @@ class VersionedTable:
         self.folder = folder.rstrip("/")
         self.name = name or _new_table_name("metrotally")
         self.version = 0
+        # Folders that this object wrote: those in use by partition (None: all others), and those replaced, with the time.
+        self.in_use: dict[int | None, str] = {}
+        self.replaced: list[tuple[float, str]] = []
 
-    def replace(self, spark: SparkSession, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and point the table at it."""
+    def _new_version(self) -> str:
         self.version += 1
         # A name of its own, so that a later process can replace the table in the same folder.
-        path = f"{self.folder}/{_new_table_name(f'v{self.version:05d}')}"
+        return f"{self.folder}/{_new_table_name(f'v{self.version:05d}')}"
+
+    def replace(self, spark: SparkSession, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version and point the table at it."""
+        path = self._new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if spark.catalog.tableExists(self.name) and self.partition_columns(spark) != (partition_by or []):
+        if spark.catalog.tableExists(self.name) and (partition_by or self.partition_columns(spark)):
+            # Partitions keep their own places, so they are entered anew.
             # Only the entry goes: the files of earlier versions are not the catalog's.
             spark.sql(f"DROP TABLE {self.name}")
         if spark.catalog.tableExists(self.name):
@@ -59,8 +71,50 @@ class VersionedTable:
             spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {self.name}")
+        self.replaced += [(time.time(), folder) for folder in self.in_use.values()]
+        self.in_use = {None: path}
         return self.version
 
+    def update(self, spark: SparkSession, changes: dict[str, Column]) -> list[int]:
+        """Set columns to new values in all rows of a table partitioned by one whole-number column.
+
+        Partitions in which no value changes are not written again.  Each other
+        one is written in full before the table points at it, so a failed
+        update leaves every row readable, and running it again completes it.
+        Returns the partitions written.
+        """
+        [key] = self.partition_columns(spark)
+        held = self.read(spark)
+        changed = reduce(or_, (~F.col(name).eqNullSafe(value) for name, value in changes.items()))
+        touched = sorted(row[0] for row in held.where(changed).select(key).distinct().collect())
+        if not touched:
+            return []
+        path = self._new_version()
+        rows = held.where(F.col(key).isin(touched)).withColumns(changes)
+        rows.hint("rebalance", F.col(key)).write.partitionBy(key).parquet(path)
+        for value in touched:
+            spark.sql(f"ALTER TABLE {self.name} PARTITION ({key}={value}) SET LOCATION '{path}/{key}={value}'")
+            if value in self.in_use:
+                self.replaced.append((time.time(), self.in_use[value]))
+            elif None in self.in_use:
+                self.replaced.append((time.time(), f"{self.in_use[None]}/{key}={value}"))
+            self.in_use[value] = f"{path}/{key}={value}"
+        spark.catalog.refreshTable(self.name)
+        return touched
+
+    def remove_replaced(self, spark: SparkSession, after_seconds: float) -> int:
+        """Delete what this object wrote and replaced at least ``after_seconds`` ago; returns the number of folders.
+
+        Readers that opened the table earlier have that long to finish.  What
+        other processes wrote stays.
+        """
+        due = [folder for at, folder in self.replaced if time.time() - at >= after_seconds]
+        for folder in due:
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        self.replaced = [(at, folder) for at, folder in self.replaced if folder not in due]
+        return len(due)
+
     def partition_columns(self, spark: SparkSession) -> list[str]:
         return [c.name for c in spark.catalog.listColumns(self.name) if c.isPartition]
 
@@ -167,16 +221,22 @@ class YearTable:
             f"PARTITIONED BY (year) LOCATION '{self.folder}'"
         )
 
-    def load_years(self, spark: SparkSession, df: DataFrame) -> DataFrame:
-        """Replace the partitions of the years present in ``df``; other years stay.
+    def load_years(self, spark: SparkSession, df: DataFrame, years: list[int | None]) -> dict[int | None, int]:
+        """Replace the partitions of ``years`` that have rows in ``df``; other years stay.
 
-        Returns the rows written per year.
+        A year's rows are gathered into files of the session's advisory
+        partition size, however many tasks read them.  Returns the rows written
+        per year, counted by the tasks that write them.
         """
         columns = [f.name for f in spark.table(self.name).schema.fields]
-        ordered = df.select(*columns)
+        if not years:
+            return {}
+        counts = [F.count_if(F.col("year").eqNullSafe(F.lit(year))).alias(f"n{i}") for i, year in enumerate(years)]
+        written = Observation()
         with dynamic_overwrite(spark):
-            ordered.write.insertInto(self.name, overwrite=True)
-        return self.row_counts(spark)
+            df.select(*columns).hint("rebalance", F.col("year")).observe(written, *counts).write.insertInto(
+                self.name, overwrite=True)
+        return {year: written.get[f"n{i}"] for i, year in enumerate(years) if written.get.get(f"n{i}")}
 
     def truncate_year(self, spark: SparkSession, year: int) -> None:
         """Empty one year; the schema and the other years stay."""

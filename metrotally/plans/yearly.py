@@ -4,8 +4,8 @@ Lines are parsed by position, cleaned during the load (keys unquoted and
 trimmed, lenient station numbers, counts without commas or quotes) and
 written into a table partitioned by year.  Loading a year replaces only
 that year's partition, so reloading never doubles rows and never touches
-other years.  The whole load is one scan and one write per year set; the
-only shuffle is the small join with the per-file header counts.
+other years.  The only shuffle gathers the rows of a year, so that files
+follow the amount of data and not the number of tasks.
 """
 
 from __future__ import annotations
@@ -105,21 +105,15 @@ def load_into(spark: SparkSession, table: YearTable, lines: DataFrame,
     Rows written per year are counted while writing and kept as a report
     beside the table (``reports/load-<n>``); the report is returned.
     """
-    rows = load_flagged(lines)
+    of_file = year_after(F.col("file_name"), "subway_")
     if years is not None:
-        rows = rows.where(F.col("year").isin([int(y) for y in years]))
-    table.load_years(spark, rows)
-    # The loaded partitions were replaced whole, so their counts are the rows written.
-    loaded_years = lines.select(year_after(F.col("file_name"), "subway_").alias("year")).distinct()
-    written = (
-        table.read(spark).join(loaded_years, "year", "left_semi")
-        .groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
-    )
-    if years is not None:
-        written = written.where(F.col("year").isin([int(y) for y in years]))
+        lines = lines.where(of_file.isin([int(y) for y in years]))
+    found = [row[0] for row in lines.select(of_file).distinct().collect()]
+    written = table.load_years(spark, load_flagged(lines), found)
     table.loads += 1
     report = f"{table.folder.rsplit('/', 1)[0]}/reports/load-{table.loads}"
-    written.write.mode("overwrite").parquet(report)
+    spark.createDataFrame(list(written.items()), "year int, rows_written long").coalesce(1).write.mode(
+        "overwrite").parquet(report)
     return spark.read.parquet(report)
 
 

@@ -6,8 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS
-from metrotally.functions import clean_key
-from metrotally.operators.clean import clean_records, remove_band_quotes
+from metrotally.functions import clean_key, strip_quotes
+from metrotally.operators.clean import clean_records
 from metrotally.plans import analytics as A
 from metrotally.plans import markers as M
 from metrotally.plans import records as R
@@ -32,7 +32,7 @@ def test_cleaning_is_idempotent(spark, small_dir):
     twice = once.select(*[clean_key(c).alias(c) for c in once.columns])
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
     updated = R.update_columns(spark, small_dir)
-    again = remove_band_quotes(updated)
+    again = updated.withColumns({band: strip_quotes(band) for band in BAND_COLUMNS})
     assert Counter(map(tuple, updated.collect())) == Counter(map(tuple, again.collect()))
 
 

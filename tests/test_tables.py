@@ -90,3 +90,57 @@ def test_read_if_exists(spark, tmp_path):
     assert T.read_if_exists(spark, str(tmp_path / "nothing")) is None
     with pytest.raises(AnalysisException):
         spark.read.parquet(str(tmp_path / "nothing"))
+
+
+def test_update_writes_only_partitions_with_changes(spark, tmp_path):
+    table = T.VersionedTable(str(tmp_path / "t"))
+    rows = [(1, 2015, '4"'), (2, 2015, None), (3, 2016, "5"), (4, 2017, '"')]
+    table.replace(spark, spark.createDataFrame(rows, "id int, year int, riders string"), ["year"])
+    before = {r.id: r.file for r in table.read(spark).select("id", F.col("_metadata.file_path").alias("file")).collect()}
+    unquoted = {"riders": F.replace("riders", F.lit('"'), F.lit(""))}
+    assert table.update(spark, unquoted) == [2015, 2017]
+    after = {r.id: r for r in table.read(spark).select("*", F.col("_metadata.file_path").alias("file")).collect()}
+    assert {i: (r.year, r.riders) for i, r in after.items()} == {
+        1: (2015, "4"), 2: (2015, None), 3: (2016, "5"), 4: (2017, "")}
+    assert after[3].file == before[3] and after[1].file != before[1]
+    assert table.update(spark, unquoted) == []
+    assert table.remove_replaced(spark, after_seconds=3600) == 0
+    assert table.remove_replaced(spark, after_seconds=0) == 2
+    assert table.read(spark).count() == 4
+    assert not (tmp_path / "t" / before[1].split("/")[-3] / "year=2015").exists()
+
+
+def test_failed_update_leaves_every_row(spark, tmp_path):
+    table = T.VersionedTable(str(tmp_path / "t"))
+    table.replace(spark, spark.range(6).select("id", (F.col("id") % 2).cast("int").alias("half")), ["half"])
+    with pytest.raises(Exception, match="made to fail"):
+        table.update(spark, {"id": F.when(F.col("id") < 5, F.col("id") + 1).otherwise(F.raise_error(F.lit("made to fail")))})
+    assert sorted(r.id for r in table.read(spark).collect()) == list(range(6))
+
+
+def test_replacing_a_partitioned_table_replaces_its_partitions(spark, tmp_path):
+    table = T.VersionedTable(str(tmp_path / "t"))
+    for size in (6, 4):
+        table.replace(spark, spark.range(size).withColumn("part", F.lit(1)), ["part"])
+    assert table.read(spark).count() == 4
+    table.update(spark, {"id": F.col("id") + 10})
+    table.replace(spark, spark.range(3).withColumn("part", F.lit(1)), ["part"])
+    table.remove_replaced(spark, after_seconds=0)
+    assert sorted(r.id for r in table.read(spark).collect()) == [0, 1, 2]
+
+
+def test_year_load_gathers_a_year_and_counts_while_writing(spark, small_dir, tmp_path):
+    table = Y.build_year_table(spark, small_dir, folder=str(tmp_path / "years"))
+    files = {r.year: r.n for r in table.read(spark).groupBy("year").agg(
+        F.count_distinct("_metadata.file_path").alias("n")).collect()}
+    assert files and set(files.values()) == {1}
+    report = spark.read.parquet(str(tmp_path / "years" / "reports" / "load-1"))
+    assert {r.year: r.rows_written for r in report.collect()} == _counts(table.row_counts(spark))
+
+
+def test_year_load_of_header_lines_alone(spark, tmp_path):
+    lines = spark.createDataFrame([("subway_2015.csv", 1, "a,b")], "file_name string, line_no bigint, line string")
+    table = T.YearTable(str(tmp_path / "years" / "table"))
+    table.create_if_missing(spark, Y.YEAR_TABLE_DDL)
+    assert Y.load_into(spark, table, lines).count() == 0
+    assert Y.load_into(spark, table, lines.limit(0)).count() == 0
