@@ -4,17 +4,19 @@ Fixed limits on, say, word length misjudge languages and sources that differ
 from the ones they were tuned on.  Here a document is compared with its own
 peers: quantile sketches summarise every measure per language and source, and
 a document is out when a measure lies far beyond the quartiles of its group.
-Sketches merge, so the limits of small groups lean on those of the whole
-language and of all documents, without another pass over the texts.
+A sketch counts values by size class.  Sketches merge by adding counts, so the
+limits of small groups lean on those of the whole language and of all documents
+without another pass over the texts, and every run gives the same limits.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrotally.llm.shingles import BASE, BYTE_TERMS, IS_SEPARATOR, mix, text_chunks, word_hashes
@@ -88,6 +90,38 @@ def ratios() -> dict[str, F.Column]:
 SLACK = {"word_length": 1.0, "symbols": 0.1, "repeats": 0.1, "repeated_lines": 0.02}
 
 
+#: Each size class of a sketch reaches this much further than the one before, so a quartile is off by less.
+CLASS_WIDTH = 0.02
+
+
+def sketches(measured: DataFrame) -> DataFrame:
+    """Every measure of every language and source as counts by size class, with the least and greatest value of each."""
+    values = F.explode(F.create_map(*(part for name, ratio in ratios().items() for part in (F.lit(name), ratio))))
+    size_class = F.floor(F.log("value") / math.log(1 + CLASS_WIDTH))  # null for 0
+    return measured.select("lang", "source", values.alias("measure", "value")).groupBy(
+        "lang", "source", "measure", size_class.alias("size_class")
+    ).agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+
+
+def quartiles(counted: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` from merged sketches: size, and low_ and high_ quartile of every measure.
+
+    The low one is the least value of its size class and the high one the
+    greatest, so the true quartiles never lie outside.
+    """
+    merged = counted.groupBy(*keys, "measure", "size_class").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    # A window holds one row per size class, however many documents there are.
+    whole = Window.partitionBy(*keys, "measure")
+    placed = merged.withColumns({"upto": F.sum("n").over(whole.orderBy("size_class")), "size": F.sum("n").over(whole)})
+    found = []
+    for name in ratios():
+        for prefix, value, share in (("low", "least", 0.25), ("high", "greatest", 0.75)):
+            reached = (F.col("measure") == name) & (F.col("upto") >= F.col("size") * share)
+            found.append(F.min(F.when(reached, F.col(value))).alias(f"{prefix}_{name}"))
+    return placed.groupBy(*keys).agg(F.max("size").alias("size"), *found)
+
+
 def group_limits(measured: DataFrame, spread: float = 3.0, half: int = 200) -> DataFrame:
     """(lang, source, low_*, high_*) for every language and source.
 
@@ -97,20 +131,18 @@ def group_limits(measured: DataFrame, spread: float = 3.0, half: int = 200) -> D
     documents, and more the larger it is.  That only widens a group's own limits.
     """
     names = list(ratios())
-    groups = stored(
-        measured.groupBy("lang", "source").agg(
-            F.count("*").alias("size"), *(F.kll_sketch_agg_double(r).alias(n) for n, r in ratios().items())), "sketches")
+    counted = stored(sketches(measured), "sketches")
 
-    def merged(*keys: str) -> DataFrame:
-        together = groups.groupBy(*keys).agg(F.sum("size").alias("size"), *(F.kll_merge_agg_double(n).alias(n) for n in names))
-        return together.select(*keys, F.struct("size", *names).alias("_".join(["whole", *keys])))
+    def group(name: str, *keys: str) -> DataFrame:
+        found = quartiles(counted, *keys)
+        return found.select(*keys, F.struct(*(c for c in found.columns if c not in keys)).alias(name))
 
-    languages = merged("lang").withColumnRenamed("lang", "of")
-    wider = groups.select("lang", "source", F.struct("size", *names).alias("own")).join(
-        languages, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(merged()))  # one row
+    languages = group("whole_lang", "lang").withColumnRenamed("lang", "of")
+    wider = group("own", "lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("of"))).join(
+        F.broadcast(group("whole")))  # one row
 
     def limit(group: str, name: str, side: int) -> F.Column:
-        low, high = (F.kll_sketch_get_quantile_double(f"{group}.{name}", F.lit(q)) for q in (0.25, 0.75))
+        low, high = F.col(f"{group}.low_{name}"), F.col(f"{group}.high_{name}")
         return (high if side > 0 else low) + side * F.greatest((high - low) * spread, F.lit(SLACK[name]))
 
     def leaning(group: str, own: F.Column, wide: F.Column) -> F.Column:
