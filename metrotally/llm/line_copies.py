@@ -2,8 +2,8 @@
 
 The hashes of all lines seen so far lie in sorted runs.  Every batch of
 documents is merged against the runs: lines that no run holds are new and
-become a run of their own.  When a level has ``FANOUT`` runs, they are merged
-into one run of the next level, so the number of runs grows with the logarithm
+become a run of their own.  When a level has ``FANOUT`` runs, the next batch
+first merges them into one run of the next level, so the number of runs grows with the logarithm
 of the number of batches.  Runs are never changed, only replaced: a batch that
 fails can be added again, and the list of runs is all there is to keep.
 """
@@ -11,6 +11,7 @@ fails can be added again, and the list of runs is all there is to keep.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ KEY = ["h1", "h2"]
 
 @dataclass(frozen=True)
 class Run:
-    """Line hashes with the first document that holds each, sorted by hash, at ``path``."""
+    """Line hashes with the first document that holds each, at ``path``, in buckets sorted by hash."""
 
     level: int
     path: str
+    buckets: int
 
 
 def text_lines(text: Column) -> Column:
@@ -40,21 +42,44 @@ def line_key(line: Column) -> Column:
 
 
 def write_run(hashes: DataFrame, level: int) -> Run:
-    run = Run(level, job_folder(hashes.sparkSession, f"line-run-{level}"))
-    hashes.repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(run.path)
+    """Store hashes in as many buckets as shuffles have partitions, so that later batches merge with them where they lie."""
+    spark = hashes.sparkSession
+    run = Run(level, job_folder(spark, f"line-run-{level}"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashes.select(*KEY, "doc").write.bucketBy(run.buckets, *KEY).sortBy(*KEY).option("path", run.path).saveAsTable(table_name(run))
     return run
 
 
+def table_name(run: Run) -> str:
+    return f"line_run_{run.path.rsplit('-', 1)[1]}"
+
+
+def read_run(spark: SparkSession, run: Run) -> DataFrame:
+    """The rows of a run.  Spark knows its buckets from the catalog, where another session enters it anew."""
+    keys = ", ".join(KEY)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table_name(run)} (h1 BIGINT, h2 BIGINT, doc BIGINT) USING parquet "
+        f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {run.buckets} BUCKETS LOCATION '{run.path}'")
+    return spark.table(table_name(run))
+
+
 def compacted(spark: SparkSession, runs: list[Run]) -> list[Run]:
     """Merge every level that has ``FANOUT`` runs into one run of the next level."""
     for level in range(len(runs) + 1):
         full = [run for run in runs if run.level == level]
         if len(full) >= FANOUT:
-            merged = write_run(spark.read.parquet(*(run.path for run in full)), level + 1)
+            together = reduce(DataFrame.unionAll, (read_run(spark, run) for run in full))
+            merged = write_run(together.repartition(full[0].buckets, *KEY), level + 1)
             runs = [run for run in runs if run.level != level] + [merged]
     return runs
 
 
+def unseen(hashes: DataFrame, runs: list[Run]) -> DataFrame:
+    """Rows of ``hashes`` that no run holds.  Only ``hashes`` is shuffled, and once for all runs."""
+    for run in runs:
+        hashes = hashes.join(read_run(hashes.sparkSession, run).hint("merge"), KEY, "left_anti")
+    return hashes
+
+
 def drop_seen_lines(docs: DataFrame, runs: list[Run], least: int = 10) -> tuple[DataFrame, list[Run]]:
     """Drop the lines of ``docs`` that ``runs`` or a smaller doc_id of ``docs`` hold.
 
@@ -72,13 +97,11 @@ def drop_seen_lines(docs: DataFrame, runs: list[Run], least: int = 10) -> tuple[
         "doc", "version", "at", (F.char_length("key") >= least).alias("counts"),
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
-    new = lines.where("counts").groupBy(*KEY).agg(F.min("doc").alias("doc"))
-    if runs:
-        seen = docs.sparkSession.read.parquet(*(run.path for run in runs))
-        new = new.join(seen.hint("merge"), KEY, "left_anti")
-    run = write_run(new, 0)
+    runs = compacted(docs.sparkSession, runs)
+    run = write_run(unseen(lines.where("counts").groupBy(*KEY).agg(F.min("doc").alias("doc")), runs), 0)
 
-    first = docs.sparkSession.read.parquet(run.path).withColumn("first", F.lit(True))
+    # The document is part of the key, so that the copies of a frequent line spread over many tasks.
+    first = docs.sparkSession.read.schema("h1 long, h2 long, doc long").parquet(run.path).withColumn("first", F.lit(True))
     marked = lines.join(first, [*KEY, "doc"], "left").withColumn("keep", ~F.col("counts") | F.col("first").isNotNull())
     flags = marked.groupBy("doc", "version").agg(
         F.transform(F.array_sort(F.collect_set(F.struct("at", "keep"))), lambda x: x["keep"]).alias("keep"),
@@ -94,7 +117,7 @@ def drop_seen_lines(docs: DataFrame, runs: list[Run], least: int = 10) -> tuple[
     result = kept.select(
         "others", left.alias("text"), F.size(text).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped")).select(
         *(F.col("others").getField(c).alias(c) for c in others), "text", "n_lines", "n_dropped")
-    return result, compacted(docs.sparkSession, [*runs, run])
+    return result, [*runs, run]
 
 
 def drop_repeated_lines(docs: DataFrame, batches: int = 4, least: int = 10) -> DataFrame:
