@@ -322,6 +322,7 @@ def update_columns(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
     Only years that hold such quotes are written again, each in full before
     the table points at it, so a failed run leaves the earlier rows readable.
+    Every task writes the lines it read to their years; no line is shuffled.
     The files of replaced years go at the end, since only this job read them.
     """
     from metrotally.plans.tables import VersionedTable
@@ -329,7 +330,7 @@ def update_columns(spark: SparkSession, source_dir: str, out_dir: str | None = N
     loaded = load_transform_op(_spread_rows(spark, source_dir))
     year = F.coalesce(year_after(F.col("file_name"), "subway_"), F.lit(0))
     table = VersionedTable(out_dir or job_folder(spark, "loaded_lines"))
-    table.replace(spark, loaded.withColumn("file_year", year).hint("rebalance", F.col("file_year")), ["file_year"])
+    table.replace(spark, loaded.withColumn("file_year", year), ["file_year"])
     table.update(spark, {band: strip_quotes_expr(band) for band in BAND_COLUMNS})
     table.remove_replaced(spark, after_seconds=0)
     return table.read(spark).select(*loaded.columns)

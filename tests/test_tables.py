@@ -110,6 +110,21 @@ def test_update_writes_only_partitions_with_changes(spark, tmp_path):
     assert not (tmp_path / "t" / before[1].split("/")[-3] / "year=2015").exists()
 
 
+def test_update_keeps_rows_in_the_files_they_lie_in(spark, tmp_path):
+    table = T.VersionedTable(str(tmp_path / "t"))
+    rows = spark.range(12, numPartitions=3).select("id", (F.col("id") % 2).cast("int").alias("half"))
+    table.replace(spark, rows, ["half"])
+
+    def files():
+        held = table.read(spark).groupBy(F.col("_metadata.file_path")).agg(F.sort_array(F.collect_list(F.col("id") % 100)))
+        return sorted(r[1] for r in held.collect())
+
+    before = files()
+    assert len(before) == 6
+    assert table.update(spark, {"id": F.col("id") + 100}) == [0, 1]
+    assert files() == before
+
+
 def test_failed_update_leaves_every_row(spark, tmp_path):
     table = T.VersionedTable(str(tmp_path / "t"))
     table.replace(spark, spark.range(6).select("id", (F.col("id") % 2).cast("int").alias("half")), ["half"])
