@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metrotally.bands import BAND_COLUMNS, KO_LATITUDE, KO_LONGITUDE, KO_STATION_NAME, KO_STATION_NO
-from metrotally.operators.clean import clean_records, one_copy_per_line, station_records, typed_columns
+from metrotally.operators.clean import clean_records, one_copy_per_line, station_records, typed_lines
 from metrotally.operators.indexing import dense_index, prefixed_id
 from metrotally.operators.reshape import unpivot_bands
 from metrotally.operators import spread as spread_module
@@ -55,7 +55,7 @@ def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Clean records of yearly CSV lines, one per line number; these files have no published total."""
     fields = positional_fields(lines).withColumn("total", F.lit(None).cast("string"))
-    return one_copy_per_line(fields).select(*typed_columns("subway_")).where(F.col("service_date").isNotNull())
+    return typed_lines(one_copy_per_line(fields), file_prefix="subway_").where(F.col("service_date").isNotNull())
 
 
 def timeband_summary(records: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from metrotally.operators.clean import (
     strip_band_separators,
     strip_key_quotes,
     trim_key_spaces,
-    typed_columns,
+    typed_lines,
 )
 from metrotally.operators.indexing import dense_index as dense_index_op, prefixed_id as prefixed_id_op
 from metrotally.operators.reshape import unpivot_bands as unpivot_bands_op
@@ -203,8 +203,8 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
     any_bad_count = F.lit(False)
     for c in BAND_COLUMNS + ["total"]:
         any_bad_count = any_bad_count | F.coalesce(_bad_count(c), F.lit(False))
-    typed = one_copy_per_line(rows).select(
-        *typed_columns(), F.col("service_date").alias("raw_date"),
+    typed = typed_lines(
+        one_copy_per_line(rows), F.col("service_date").alias("raw_date"),
         F.col("station_no").alias("raw_station"), any_bad_count.alias("bad_count"),
     )
     reason = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrotally.functions import clean_key, parse_service_date, year_after
-from metrotally.operators.clean import RECORD_COLUMNS, named_stations, one_copy_per_line, riders_of, typed_columns
+from metrotally.operators.clean import RECORD_COLUMNS, named_stations, one_copy_per_line, riders_of, typed_lines
 from metrotally.plans.records_sql import CLEAN_RECORDS_SQL, RIDERS_SQL, STATION_RECORDS_SQL
 from metrotally.plans.tables import read_if_exists
 from metrotally.sources.tables import TABLES
@@ -76,7 +76,7 @@ def keep_by_part(spark: SparkSession, rows: DataFrame, out: str, derive: Callabl
     """
 
     def derived(lines: DataFrame) -> DataFrame:
-        return derive(lines.select(*typed_columns(), "part").where(F.col("service_date").isNotNull()))
+        return derive(typed_lines(lines, "part").where(F.col("service_date").isNotNull()))
 
     schema = derived(spark.createDataFrame([], f"{TABLES['ridership_rows']}, part bigint")).schema
 

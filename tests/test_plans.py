@@ -49,3 +49,15 @@ def test_cleaning_shuffles_raw_lines_once_before_deduplication(spark, small_dir)
     # One exchange on the line key (shared by the de-duplication), one for the totals.
     assert plan.count("Exchange (") == 2
     assert "hashpartitioning(file_name" in plan
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counts_of_a_line_share_one_expression(spark):
+    from metrotally.operators.clean import typed_lines
+    from metrotally.sources.tables import TABLES
+
+    lines = spark.createDataFrame([], TABLES["ridership_rows"])
+    assert _optimized(typed_lines(lines)).count("try_cast(") == 1
